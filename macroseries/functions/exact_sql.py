@@ -50,3 +50,47 @@ def mean_sql(sum_unscaled: str, count: str, scale: int, places: int) -> str:
     if places >= scale:
         return round_div(f"({sum_unscaled}) * {10 ** (places - scale)}", count)
     return round_div(sum_unscaled, f"({count}) * {10 ** (scale - places)}")
+
+
+# ---- text parsing, mirroring macroseries.functions.parse ------------------------------------
+
+_WS = r"[\t\n\x{0B}\f\r\x{85}\p{Z}\x{FEFF}]"
+NUMBER_RE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
+def strip_sql(expr: str) -> str:
+    """Remove edge white space of every kind."""
+    return f"regexp_replace({expr}, '^{_WS}+|{_WS}+$', '', 'g')"
+
+
+def is_number_sql(expr: str) -> str:
+    return f"coalesce(regexp_matches({strip_sql(expr)}, '{NUMBER_RE}'), false)"
+
+
+def number_sql(expr: str, precision: int, scale: int) -> tuple[str, str]:
+    """``(value, overflow)`` SQL for number text parsed into ``decimal(precision, scale)``."""
+    wide = f"(CASE WHEN {is_number_sql(expr)} THEN TRY_CAST({strip_sql(expr)} AS DECIMAL(38,{scale})) END)"
+    fits = f"({wide} IS NOT NULL AND abs({wide}) < {10 ** (precision - scale)})"
+    value = f"(CASE WHEN {fits} THEN CAST({wide} AS DECIMAL({precision},{scale})) END)"
+    overflow = f"({is_number_sql(expr)} AND NOT coalesce({fits}, false))"
+    return value, overflow
+
+
+def period_sql(expr: str) -> str:
+    """First day of the period named by the text, or null."""
+    s = f"upper({strip_sql(expr)})"
+    iso = f"""(CASE
+      WHEN regexp_matches({s}, '^[0-9]{{4}}$') THEN {s} || '-01-01'
+      WHEN regexp_matches({s}, '^[0-9]{{4}}Q[1-4]$') THEN substr({s}, 1, 4) || '-'
+           || lpad(CAST((CAST(substr({s}, 6, 1) AS INTEGER) - 1) * 3 + 1 AS VARCHAR), 2, '0') || '-01'
+      WHEN regexp_matches({s}, '^[0-9]{{4}}-(0[1-9]|1[0-2])$') THEN {s} || '-01'
+      WHEN regexp_matches({s}, '^[0-9]{{4}}M(0[1-9]|1[0-2])$') THEN substr({s}, 1, 4) || '-' || substr({s}, 6, 2) || '-01'
+      WHEN regexp_matches({s}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') THEN {s}
+    END)"""
+    return f"CAST(try_strptime({iso}, '%Y-%m-%d') AS DATE)"
+
+
+def stable_id_sql(*exprs: str) -> str:
+    """The key-derived id: first 15 hex digits of the MD5 of the '|'-joined key text."""
+    text = ", ".join(f"CAST({e} AS VARCHAR)" for e in exprs)
+    return f"CAST(('0x' || substr(md5(concat_ws('|', {text})), 1, 15)) AS BIGINT)"

@@ -55,7 +55,7 @@ def parse_period(text: Column) -> Column:
         .when(s.rlike(r"^[0-9]{4}M(0[1-9]|1[0-2])$"), F.concat(year, F.lit("-"), F.substring(s, 6, 2), F.lit("-01")))
         .when(s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), s)
     )
-    return F.try_to_date(iso, F.lit("yyyy-MM-dd"))
+    return F.try_to_date(iso, "yyyy-MM-dd")
 
 
 # English month names and their three-letter forms, as accepted in remittance CSV files.
@@ -86,7 +86,7 @@ def parse_year_month(year_text: Column, month_text: Column) -> Column:
     valid = year_num.between(1, 9999) & month_num.between(1, 12)
     iso = F.concat(F.lpad(year_num.cast("string"), 4, "0"), F.lit("-"),
                    F.lpad(month_num.cast("string"), 2, "0"), F.lit("-01"))
-    return F.when(valid, F.try_to_date(iso, F.lit("yyyy-MM-dd")))
+    return F.when(valid, F.try_to_date(iso, "yyyy-MM-dd"))
 
 
 def parse_year(year_text: Column) -> Column:

@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Java regex: Unicode white space (the (?U) flag widens \s to all of it), plus
-# the byte-order mark, at either end of the text.
-_EDGE_WHITESPACE = r"(?U)^[\s\x{FEFF}]+|[\s\x{FEFF}]+$"
+# Unicode white space (control white space, NEL and every separator in category Z)
+# plus the byte-order mark, at either end of the text.
+WHITESPACE_CLASS = r"[\t\n\x{0B}\f\r\x{85}\p{Z}\x{FEFF}]"
+_EDGE_WHITESPACE = f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
 
 
 def strip_whitespace(col: Column) -> Column:

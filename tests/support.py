@@ -59,6 +59,7 @@ def rows_of_sql(con, sql, columns=None):
 
 def assert_same_rows(actual, expected, limit=5):
     assert len(actual) == len(expected), f"row counts differ: {len(actual)} != {len(expected)}"
-    missing = [r for r in expected if r not in set(actual)]
-    extra = [r for r in actual if r not in set(expected)]
+    have, want = set(actual), set(expected)
+    missing = [r for r in expected if r not in have]
+    extra = [r for r in actual if r not in want]
     assert not missing and not extra, f"missing {missing[:limit]}\nextra {extra[:limit]}"
