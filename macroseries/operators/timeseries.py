@@ -57,7 +57,7 @@ def series_window(*order):
 
 def series_growth(staged: DataFrame) -> DataFrame:
     """Row-over-row change and percent growth of every staged series."""
-    prev = F.lag("value").over(series_window("period_date"))
+    prev = F.lag("value").over(series_window("period_date", "value"))
     with_prev = staged.select(*SERIES_KEY, "period_date", "value", prev.alias("prev_value"))
     change = (F.col("value") - F.col("prev_value")).cast("decimal(21,6)")
     return with_prev.select(
@@ -69,7 +69,7 @@ def series_growth(staged: DataFrame) -> DataFrame:
 
 def rolling_average(staged: DataFrame, rows: int = 3, places: int = 6) -> DataFrame:
     """Trailing mean of this row and up to ``rows - 1`` rows before it, per series."""
-    frame = series_window("period_date").rowsBetween(-(rows - 1), 0)
+    frame = series_window("period_date", "value").rowsBetween(-(rows - 1), 0)
     mean = F.round(F.avg("value").over(frame), places).cast(f"decimal(20,{places})")
     return staged.select(*SERIES_KEY, "period_date", "value", mean.alias(f"rolling_mean_{rows}"))
 
@@ -92,7 +92,7 @@ def latest_values(staged: DataFrame) -> DataFrame:
     ``row_number() <= 2`` lets Spark keep only two rows per series before the shuffle
     (a window group limit), so a long history is never moved whole.
     """
-    newest_first = Window.partitionBy(*SERIES_KEY).orderBy(F.col("period_date").desc())
+    newest_first = Window.partitionBy(*SERIES_KEY).orderBy(F.col("period_date").desc(), F.col("value").desc())
     top2 = staged.select(*SERIES_KEY, "period_date", "value", F.row_number().over(newest_first).alias("rn")).where(
         F.col("rn") <= 2
     )

@@ -23,6 +23,15 @@ def small_tables(data_dir) -> str:
     return os.path.join(data_dir, "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_tables(data_dir) -> str:
+    """Small copies of the tables with nulls, repeated rows and repeated keys."""
+    path = os.path.join(data_dir, "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd tables in TEST_DATA_DIR")
+    return path
+
+
 @pytest.fixture(scope="session")
 def tiny_tables(data_dir) -> str:
     return os.path.join(data_dir, "sf0.001")

@@ -36,6 +36,13 @@ def test_delivery_job_matches_reference_sql(spark, small_tables, job, sql):
     assert_same_rows(rows_of_spark(df), expected)
 
 
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_delivery_job_on_odd_tables(spark, odd_tables, job, sql):
+    df = job(spark, odd_tables)
+    expected = rows_of_sql(duck(odd_tables), sql, df.columns)
+    assert_same_rows(rows_of_spark(df), expected)
+
+
 def test_period_forms(spark):
     texts = ["2022", "2023Q2", "2023q2", " 2023Q2 ", "2023-06", "2023-06-01", "2024M01", " 2023q4 ",
              "2023Q5", "2023-13", "2020/01", "abcd", "", None, "2023-02-30", "2024m12"]

@@ -28,6 +28,13 @@ def test_mart_matches_reference_sql(spark, small_tables, job, sql):
     assert_same_rows(rows_of_spark(df), expected)
 
 
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_mart_on_odd_tables(spark, odd_tables, job, sql):
+    df = job(spark, odd_tables)
+    expected = rows_of_sql(duck(odd_tables), sql, df.columns)
+    assert_same_rows(rows_of_spark(df), expected)
+
+
 def _indicators(spark, rows):
     loaded = dt.datetime(2024, 1, 1)
     data = [
