@@ -202,3 +202,25 @@ def test_untidy_csv_lines(spark):
                                  I.csv_line_months, I.csv_line_amounts])
 def test_feed_reports_run(spark, small_tables, job):
     assert job(spark, small_tables).count() > 0
+
+
+def test_fetch_retries_then_keeps_the_answer(spark):
+    from macroseries.sources import fetch as fetch_ops
+
+    calls = {"n": 0}
+
+    def flaky(request, attempt):
+        # Made-up answers: the first two attempts fail, the third succeeds.
+        return (503, None, "busy") if attempt < 3 else (200, '[{"page":1,"pages":1},[]]', None)
+
+    reqs = spark.createDataFrame([("page", "PH", "NY.GDP.MKTP.CD", 1, "http://example.invalid")],
+                                 "request_kind string, country_code string, series_code string, page int, url string")
+    got = fetch_ops.fetch(reqs, flaky, min_wait=0, max_wait=0).collect()[0]
+    assert (got.http_status, got.attempts) == (200, 3)
+
+    def down(request, attempt):
+        calls["n"] += 1
+        return None, None, "timed out"
+
+    got = fetch_ops.fetch(reqs, down, min_wait=0, max_wait=0).collect()[0]
+    assert (got.http_status, got.attempts, got.error) == (None, 3, "timed out")
