@@ -38,7 +38,7 @@ from macroseries.schemas import (
     REMITTANCE_UPDATES,
     column_names,
 )
-from macroseries.sources.tables import new_run_folder, read_table, write_table
+from macroseries.sources.tables import new_run_folder, read_feed, read_table, write_table
 
 INDICATOR_DELIVERIES = "indicator_deliveries"
 REMITTANCE_DELIVERIES = "remittance_deliveries"
@@ -70,13 +70,14 @@ class UpsertResult:
 
 
 def merge_indicator_deliveries(raw: DataFrame, deliveries: DataFrame, load_time=None,
-                               stamp_from_delivery: bool = False) -> DataFrame:
+                               stamp_from_delivery: bool = False, checked: bool = False) -> DataFrame:
     """Merge valid indicator deliveries into ``raw`` (no write); adds ``_touched``.
 
     ``load_time`` stamps every touched row; with ``stamp_from_delivery`` each touched row
-    instead takes its winning delivery's time.
+    instead takes its winning delivery's time. ``checked`` says the deliveries already
+    carry their validation columns.
     """
-    valid = conformed_indicators(with_indicator_checks(deliveries))
+    valid = conformed_indicators(deliveries if checked else with_indicator_checks(deliveries))
     winners = latest_per_key(valid.drop("delivery_id"), INDICATOR_KEY, DELIVERY_ORDER)
     stamp = F.col("delivered_at") if stamp_from_delivery else F.lit(load_time).cast("timestamp")
     batch = winners.withColumn("loaded_at", stamp).drop(*DELIVERY_ORDER)
@@ -84,27 +85,31 @@ def merge_indicator_deliveries(raw: DataFrame, deliveries: DataFrame, load_time=
 
 
 def merge_remittance_deliveries(raw: DataFrame, deliveries: DataFrame, load_time=None,
-                                stamp_from_delivery: bool = False) -> DataFrame:
+                                stamp_from_delivery: bool = False, checked: bool = False) -> DataFrame:
     """Merge valid remittance deliveries into ``raw`` (no write); adds ``_touched``."""
-    valid = conformed_remittances(with_remittance_checks(deliveries))
+    valid = conformed_remittances(deliveries if checked else with_remittance_checks(deliveries))
     winners = latest_per_key(valid.drop("delivery_id"), REMITTANCE_KEY, DELIVERY_ORDER)
     stamp = F.col("delivered_at") if stamp_from_delivery else F.lit(load_time).cast("timestamp")
     batch = winners.withColumn("loaded_at", stamp).drop(*DELIVERY_ORDER)
     return upsert(raw, batch, REMITTANCE_KEY, REMITTANCE_UPDATES, column_names(RAW_REMITTANCE_COLUMNS))
 
 
+_PARSED = ("_code", "_period_date", "_value", "_usd", "_pct", "_count", "_country")
+
+
 def _upsert_job(spark, tables_dir, delivery_table, raw_table, ddl, checks, merge, load_time, folder):
-    deliveries = read_table(spark, tables_dir, delivery_table)
+    deliveries = read_feed(spark, tables_dir, delivery_table)
     raw = read_raw_or_empty(spark, tables_dir, raw_table, ddl)
-    load_time = load_time or latest_arrival(deliveries, "delivered_at")
+    load_time = load_time or latest_arrival(read_table(spark, tables_dir, delivery_table), "delivered_at")
     folder = folder or new_run_folder(spark, f"upsert_{delivery_table}")
-    rejected = checks(distinct_deliveries(deliveries)).where(F.size("errors") > 0).drop(
-        *[c for c in ("_code", "_period_date", "_value", "_usd", "_pct", "_count", "_country")]
-    )
+    # Parse and validate once; both the quarantine and the merge read the written result.
+    checked = write_table(checks(deliveries), f"{folder}/checked_{delivery_table}")
+    rejected = checked.where(F.size("errors") > 0).dropDuplicates(["delivery_id"]).drop(
+        *[c for c in _PARSED if c in checked.columns])
     rejected = write_table(rejected, f"{folder}/rejected_{delivery_table}")
-    merged = merge(raw, deliveries, load_time).drop("_touched")
+    merged = merge(raw, checked, load_time, checked=True).drop("_touched")
     table = write_table(merged, f"{folder}/{raw_table}")
-    return UpsertResult(table, deliveries.count(), rejected)
+    return UpsertResult(table, checked.count(), rejected)
 
 
 def upsert_indicator_deliveries(spark: SparkSession, tables_dir: str, load_time=None,
@@ -136,13 +141,13 @@ def upserted_raw_remittances(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def normalized_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each delivery's series code stripped of edge white space of every kind and upper-cased."""
-    d = distinct_deliveries(read_table(spark, tables_dir, INDICATOR_DELIVERIES))
+    d = distinct_deliveries(read_feed(spark, tables_dir, INDICATOR_DELIVERIES))
     return d.select("delivery_id", normalize_code(F.col("series_code")).alias("series_code"))
 
 
 def parsed_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each delivery's value text as ``decimal(20,6)`` with an overflow flag."""
-    d = distinct_deliveries(read_table(spark, tables_dir, INDICATOR_DELIVERIES))
+    d = distinct_deliveries(read_feed(spark, tables_dir, INDICATOR_DELIVERIES))
     value, overflow = parse_number(F.col("value"), 20, 6)
     return d.select("delivery_id", value.alias("value"), overflow.alias("overflow"))
 
@@ -151,7 +156,7 @@ def parsed_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Period text of both delivery tables as the period's first day, or null."""
     parts = []
     for name in (INDICATOR_DELIVERIES, REMITTANCE_DELIVERIES):
-        d = distinct_deliveries(read_table(spark, tables_dir, name).select("delivery_id", "period"))
+        d = distinct_deliveries(read_feed(spark, tables_dir, name).select("delivery_id", "period"))
         parts.append(d.select(F.lit(name).alias("table_name"), "delivery_id",
                               parse_period(F.col("period")).alias("period_date")))
     return parts[0].unionByName(parts[1])
@@ -159,19 +164,19 @@ def parsed_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def validated_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(delivery_id, valid, errors)`` for every distinct indicator delivery."""
-    d = distinct_deliveries(read_table(spark, tables_dir, INDICATOR_DELIVERIES))
+    d = distinct_deliveries(read_feed(spark, tables_dir, INDICATOR_DELIVERIES))
     return validation_report(with_indicator_checks(d))
 
 
 def validated_remittances(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(delivery_id, valid, errors)`` for every distinct remittance delivery."""
-    d = distinct_deliveries(read_table(spark, tables_dir, REMITTANCE_DELIVERIES))
+    d = distinct_deliveries(read_feed(spark, tables_dir, REMITTANCE_DELIVERIES))
     return validation_report(with_remittance_checks(d))
 
 
 def conformed_indicator_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid indicator deliveries as records of the raw table's schema (one per delivery)."""
-    d = distinct_deliveries(read_table(spark, tables_dir, INDICATOR_DELIVERIES))
+    d = distinct_deliveries(read_feed(spark, tables_dir, INDICATOR_DELIVERIES))
     return conformed_indicators(with_indicator_checks(d)).drop(*DELIVERY_ORDER)
 
 
@@ -179,7 +184,7 @@ def rejection_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected delivery rows per table, batch and reason, with the batch's size and first arrival."""
     parts = []
     for name, checks in ((INDICATOR_DELIVERIES, with_indicator_checks), (REMITTANCE_DELIVERIES, with_remittance_checks)):
-        checked = checks(distinct_deliveries(read_table(spark, tables_dir, name)))
+        checked = checks(distinct_deliveries(read_feed(spark, tables_dir, name)))
         batches = checked.groupBy("batch_id").agg(
             F.count(F.lit(1)).alias("batch_rows"), F.min("delivered_at").alias("delivered_at")
         )
@@ -199,7 +204,7 @@ def rejection_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def revision_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per indicator key: how many valid deliveries, when, and how the value moved from the
     first revision to the winning one."""
-    d = distinct_deliveries(read_table(spark, tables_dir, INDICATOR_DELIVERIES))
+    d = distinct_deliveries(read_feed(spark, tables_dir, INDICATOR_DELIVERIES))
     valid = conformed_indicators(with_indicator_checks(d))
     order = F.struct(*[F.col(c) for c in DELIVERY_ORDER])
     row = F.struct(F.col("delivered_at").alias("at"), F.col("value").alias("v"))
