@@ -45,12 +45,18 @@ def _catalogue(spark, tables_dir, source):
 # ---- indicator pages ----------------------------------------------------------------------
 
 
-def indicator_page_records(spark: SparkSession, tables_dir: str, start_year: int = DEFAULT_START_YEAR) -> DataFrame:
+def checked_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored indicator pages, parsed and marked usable or not."""
+    return pages.with_usability(read_feed(spark, tables_dir, "indicator_pages"))
+
+
+def indicator_page_records(spark: SparkSession, tables_dir: str, start_year: int = DEFAULT_START_YEAR,
+                           checked: DataFrame | None = None) -> DataFrame:
     """Annual indicator records from complete page series of catalogued, non-remittance codes.
 
     One row per series and year: a year fetched twice takes the latest fetch.
     """
-    checked = pages.with_usability(read_feed(spark, tables_dir, "indicator_pages"))
+    checked = checked if checked is not None else checked_pages(spark, tables_dir)
     cat = _catalogue(spark, tables_dir, "WORLD_BANK").where(~F.col("series_code").isin(*REMITTANCE_CODES))
     complete = pages.series_status(checked).where("complete").select(*pages.SERIES)
     pts = pages.points(checked, start_year).join(complete, list(pages.SERIES), "left_semi")
@@ -116,9 +122,10 @@ def period_spine(spark: SparkSession, tables_dir: str, start_year: int = DEFAULT
     return pts.select("country_code", F.col("year").alias("period_year")).distinct()
 
 
-def remittance_page_records(spark: SparkSession, tables_dir: str, start_year: int = DEFAULT_START_YEAR) -> DataFrame:
+def remittance_page_records(spark: SparkSession, tables_dir: str, start_year: int = DEFAULT_START_YEAR,
+                            checked: DataFrame | None = None) -> DataFrame:
     """Annual aggregate remittance records of entities whose two measures are both complete."""
-    checked = pages.with_usability(read_feed(spark, tables_dir, "indicator_pages"))
+    checked = checked if checked is not None else checked_pages(spark, tables_dir)
     status = pages.series_status(checked).where(F.col("indicator_code").isin(*REMITTANCE_CODES))
     ok = status.groupBy("country_code").agg(
         F.count_if("complete").alias("ok"), F.count(F.lit(1)).alias("n")
@@ -150,12 +157,18 @@ def ingest_remittance_pages(spark: SparkSession, tables_dir: str, start_year: in
 # ---- cubes ---------------------------------------------------------------------------------
 
 
-def cube_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """National-slice records of the latest usable data cube of each catalogued series."""
+def latest_cube_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The decoded national slice of the latest usable data cube of each catalogued series."""
     responses = read_feed(spark, tables_dir, "cube_responses")
     cat = _catalogue(spark, tables_dir, "PSA")
     latest = cubes.latest_usable_data(responses.join(cat.select("series_code"), "series_code", "left_semi"))
-    decoded = cubes.decode_cubes(latest)
+    return cubes.decode_cubes(latest)
+
+
+def cube_records(spark: SparkSession, tables_dir: str, decoded: DataFrame | None = None) -> DataFrame:
+    """National-slice records of the latest usable data cube of each catalogued series."""
+    cat = _catalogue(spark, tables_dir, "PSA")
+    decoded = decoded if decoded is not None else latest_cube_rows(spark, tables_dir)
     return decoded.join(cat, "series_code").select(
         F.lit("PSA").alias("source"), "series_code", "series_name", "period_date", "frequency",
         "value", "unit", "country_code", F.lit(None).cast("string").alias("notes"),
@@ -205,9 +218,10 @@ def ingest_remittance_csv(spark: SparkSession, tables_dir: str, start_year: int
 # ---- reports over the feeds ----------------------------------------------------------------
 
 
-def paged_outcomes(spark: SparkSession, tables_dir: str, start_year: int = DEFAULT_START_YEAR) -> DataFrame:
+def paged_outcomes(spark: SparkSession, tables_dir: str, start_year: int = DEFAULT_START_YEAR,
+                   checked: DataFrame | None = None) -> DataFrame:
     """Per fetched paged series of a catalogued code: records decoded, failure, failed attempts."""
-    checked = pages.with_usability(read_feed(spark, tables_dir, "indicator_pages"))
+    checked = checked if checked is not None else checked_pages(spark, tables_dir)
     cat = _catalogue(spark, tables_dir, "WORLD_BANK").select("series_code")
     status = pages.series_status(checked).join(cat, F.col("indicator_code") == F.col("series_code"), "left_semi")
     # Either remittance measure failing fails both.
@@ -228,17 +242,20 @@ def paged_outcomes(spark: SparkSession, tables_dir: str, start_year: int = DEFAU
     )
 
 
-def cube_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+def cube_outcomes(spark: SparkSession, tables_dir: str, decoded: DataFrame | None = None) -> DataFrame:
     """Per catalogued cube series: records decoded from its latest usable cube, failure, failed attempts."""
-    responses = read_feed(spark, tables_dir, "cube_responses")
+    responses = read_table(spark, tables_dir, "cube_responses").select(
+        "country_code", "series_code", "kind", "http_status", "body")
     cat = _catalogue(spark, tables_dir, "PSA").select("series_code")
     responses = responses.join(cat, "series_code", "left_semi")
     attempts = responses.groupBy("country_code", "series_code").agg(
         F.count_if(F.coalesce(F.col("http_status") != 200, F.lit(True))).alias("attempts_failed")
     )
-    latest = cubes.latest_usable_data(responses)
-    ok = latest.select("country_code", "series_code").distinct().withColumn("has_data", F.lit(True))
-    decoded = cubes.decode_cubes(latest).groupBy("country_code", "series_code").agg(F.count(F.lit(1)).alias("n"))
+    usable = (responses.where((F.col("kind") == "data") & F.coalesce(F.col("http_status") == 200, F.lit(False)))
+              .where(F.expr("try_variant_get(try_parse_json(body), '$', 'map<string,variant>') IS NOT NULL")))
+    ok = usable.select("country_code", "series_code").distinct().withColumn("has_data", F.lit(True))
+    decoded = decoded if decoded is not None else latest_cube_rows(spark, tables_dir)
+    decoded = decoded.groupBy("country_code", "series_code").agg(F.count(F.lit(1)).alias("n"))
     return attempts.join(ok, ["country_code", "series_code"], "left").join(
         decoded, ["country_code", "series_code"], "left"
     ).select(

@@ -59,7 +59,9 @@ def usable_page(row):
     return doc
 
 
-def test_decode_indicator_pages_matches_python(spark, small_tables):
+@pytest.mark.parametrize("which", ["small_tables", "odd_tables"])
+def test_decode_indicator_pages_matches_python(spark, request, which):
+    small_tables = request.getfixturevalue(which)
     expected = []
     for row in table(small_tables, "indicator_pages").itertuples():
         doc = usable_page(row)
@@ -78,7 +80,9 @@ def test_decode_indicator_pages_matches_python(spark, small_tables):
     assert_same_rows(got, sorted(expected, key=lambda r: tuple((x is None, str(type(x)), str(x)) for x in r)))
 
 
-def test_expand_pages_matches_python(spark, small_tables):
+@pytest.mark.parametrize("which", ["small_tables", "odd_tables"])
+def test_expand_pages_matches_python(spark, request, which):
+    small_tables = request.getfixturevalue(which)
     latest = {}
     for row in table(small_tables, "indicator_pages").itertuples():
         doc = usable_page(row)
@@ -125,7 +129,9 @@ def _cube_rows(row):
     return out
 
 
-def test_decode_jsonstat_matches_python(spark, small_tables):
+@pytest.mark.parametrize("which", ["small_tables", "odd_tables"])
+def test_decode_jsonstat_matches_python(spark, request, which):
+    small_tables = request.getfixturevalue(which)
     expected = []
     for row in table(small_tables, "cube_responses").itertuples():
         if row.kind != "data" or row.http_status != 200 or row.body is None:
@@ -175,7 +181,9 @@ def _csv_row(line, start_year):
     return period, usd, keep
 
 
-def test_read_monthly_csv_matches_python(spark, small_tables):
+@pytest.mark.parametrize("which", ["small_tables", "odd_tables"])
+def test_read_monthly_csv_matches_python(spark, request, which):
+    small_tables = request.getfixturevalue(which)
     expected = []
     for row in table(small_tables, "remittance_csv_lines").itertuples():
         period, usd, keep = _csv_row(row.line, 2000)
