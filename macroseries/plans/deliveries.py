@@ -38,7 +38,7 @@ from macroseries.schemas import (
     REMITTANCE_UPDATES,
     column_names,
 )
-from macroseries.sources.tables import new_run_folder, read_feed, read_table, write_table
+from macroseries.sources.tables import new_run_folder, read_feed, read_table, write_raw_table, write_table
 
 INDICATOR_DELIVERIES = "indicator_deliveries"
 REMITTANCE_DELIVERIES = "remittance_deliveries"
@@ -108,7 +108,7 @@ def _upsert_job(spark, tables_dir, delivery_table, raw_table, ddl, checks, merge
         *[c for c in _PARSED if c in checked.columns])
     rejected = write_table(rejected, f"{folder}/rejected_{delivery_table}")
     merged = merge(raw, checked, load_time, checked=True).drop("_touched")
-    table = write_table(merged, f"{folder}/{raw_table}")
+    table = write_raw_table(merged, f"{folder}/{raw_table}", raw_table)
     return UpsertResult(table, checked.count(), rejected)
 
 

@@ -30,7 +30,7 @@ from macroseries.schemas import (
     column_names,
 )
 from macroseries.sources import cubes, csv_lines, pages
-from macroseries.sources.tables import new_run_folder, read_feed, read_table, write_table
+from macroseries.sources.tables import new_run_folder, read_feed, read_table, write_raw_table, write_table
 
 DEFAULT_START_YEAR = 2000
 ALL_SOURCES = ("WORLD_BANK", "PSA", "BSP")
@@ -90,7 +90,7 @@ def ingest_indicator_pages(spark: SparkSession, tables_dir: str, start_year: int
     raw = read_raw_or_empty(spark, tables_dir, RAW_INDICATORS, RAW_INDICATOR_COLUMNS)
     records = indicator_page_records(spark, tables_dir, start_year)
     write_table(paged_outcomes(spark, tables_dir, start_year), f"{folder}/series_outcomes")
-    return write_table(merge_indicator_records(raw, records, load_time), f"{folder}/{RAW_INDICATORS}")
+    return write_raw_table(merge_indicator_records(raw, records, load_time), f"{folder}/{RAW_INDICATORS}", RAW_INDICATORS)
 
 
 # ---- remittance pages ----------------------------------------------------------------------
@@ -151,7 +151,7 @@ def ingest_remittance_pages(spark: SparkSession, tables_dir: str, start_year: in
     load_time = load_time or latest_arrival(feed, "fetched_at")
     raw = read_raw_or_empty(spark, tables_dir, RAW_REMITTANCES, RAW_REMITTANCE_COLUMNS)
     records = remittance_page_records(spark, tables_dir, start_year)
-    return write_table(merge_remittance_records(raw, records, load_time), f"{folder}/{RAW_REMITTANCES}")
+    return write_raw_table(merge_remittance_records(raw, records, load_time), f"{folder}/{RAW_REMITTANCES}", RAW_REMITTANCES)
 
 
 # ---- cubes ---------------------------------------------------------------------------------
@@ -182,7 +182,7 @@ def ingest_cube_series(spark: SparkSession, tables_dir: str, load_time=None, fol
     load_time = load_time or latest_arrival(feed, "fetched_at")
     raw = read_raw_or_empty(spark, tables_dir, RAW_INDICATORS, RAW_INDICATOR_COLUMNS)
     records = cube_records(spark, tables_dir)
-    return write_table(merge_indicator_records(raw, records, load_time), f"{folder}/{RAW_INDICATORS}")
+    return write_raw_table(merge_indicator_records(raw, records, load_time), f"{folder}/{RAW_INDICATORS}", RAW_INDICATORS)
 
 
 # ---- CSV files -----------------------------------------------------------------------------
@@ -212,7 +212,7 @@ def ingest_remittance_csv(spark: SparkSession, tables_dir: str, start_year: int
     load_time = load_time or latest_arrival(feed, "received_at")
     raw = read_raw_or_empty(spark, tables_dir, RAW_REMITTANCES, RAW_REMITTANCE_COLUMNS)
     records = csv_records(spark, tables_dir, start_year)
-    return write_table(merge_remittance_records(raw, records, load_time), f"{folder}/{RAW_REMITTANCES}")
+    return write_raw_table(merge_remittance_records(raw, records, load_time), f"{folder}/{RAW_REMITTANCES}", RAW_REMITTANCES)
 
 
 # ---- reports over the feeds ----------------------------------------------------------------

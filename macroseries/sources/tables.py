@@ -54,12 +54,27 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
 
 
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` and return the table read back, in the same column order."""
+    """Write ``df`` as Parquet at ``path`` and return the table read back, with the same
+    schema and column order (partition values are read with their written types)."""
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path).select(*df.columns)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+# Raw tables are split into one folder per source, which every mart filters on, and
+# sorted by entity, series and period inside each file so row-group statistics prune.
+RAW_LAYOUT = {
+    "raw_indicators": ("country_code", "series_code", "period_date"),
+    "raw_remittances": ("country_code", "period_date", "country_destination"),
+}
+
+
+def write_raw_table(df: DataFrame, path: str, name: str) -> DataFrame:
+    """Write a raw table version: partitioned by source, sorted within files by its key."""
+    ordered = df.sortWithinPartitions(*RAW_LAYOUT[name])
+    return write_table(ordered, path, partition_by=("source",))
 
 
 def committed_versions(spark: SparkSession, root: str) -> list[int]:
