@@ -232,3 +232,46 @@ def test_fetch_retries_then_keeps_the_answer(spark):
 
     got = fetch_ops.fetch(reqs, down, min_wait=0, max_wait=0).collect()[0]
     assert (got.http_status, got.attempts, got.error) == (None, 3, "timed out")
+
+
+PAGE_COLUMNS = ("fetch_id long, country_code string, indicator_code string, page int, per_page int, "
+                "fetched_at timestamp, http_status int, attempt int, body string, error string")
+
+
+def _page(fid, cc, code, page, pages, points, status=200, at=1):
+    meta = {"page": page, "pages": pages, "per_page": 2, "total": 4}
+    body = json.dumps([meta, points]) if points != "envelope" else json.dumps([{"message": [{"id": "120"}]}])
+    return (fid, cc, code, page, 2, dt.datetime(2024, 1, at), status, 1, body if status == 200 else None,
+            None if status == 200 else "failed")
+
+
+def test_page_edge_cases(spark):
+    from macroseries.sources import pages as P
+
+    # Made-up fetches: a complete two-page series, a series missing its second page, an error
+    # envelope, an empty series, a failed attempt, and points with odd dates and values.
+    rows = [
+        _page(1, "PH", "NY.GDP.MKTP.CD", 1, 2, [{"date": "2021", "value": 1.5}, {"date": "2019Q1", "value": 2}]),
+        _page(2, "PH", "NY.GDP.MKTP.CD", 2, 2, [{"date": "2020", "value": None}, {"date": "2018", "value": 1e40}]),
+        _page(3, "PH", "SL.UEM.TOTL.ZS", 1, 2, [{"date": "2021", "value": 3}]),
+        _page(4, "PH", "XX.UNKNOWN", 1, 1, "envelope"),
+        _page(5, "PH", "FP.CPI.TOTL.ZG", 1, 0, None),
+        _page(6, "QQ", "NY.GDP.MKTP.CD", 1, 1, None, status=503),
+        _page(7, "QQ", "NY.GDP.MKTP.CD", 1, 1, [{"date": "1999", "value": 7}, {"date": "2022", "value": 8}], at=2),
+    ]
+    checked = P.with_usability(spark.createDataFrame(rows, PAGE_COLUMNS))
+    status = {(r.country_code, r.indicator_code): (r.complete, r.attempts_failed)
+              for r in P.series_status(checked).collect()}
+    assert status[("PH", "NY.GDP.MKTP.CD")] == (True, 0)
+    assert status[("PH", "SL.UEM.TOTL.ZS")] == (False, 0)
+    assert status[("PH", "XX.UNKNOWN")][0] is False
+    assert status[("PH", "FP.CPI.TOTL.ZG")] == (True, 0)
+    assert status[("QQ", "NY.GDP.MKTP.CD")] == (True, 1)
+    decoded = {(r.country_code, r.series_code, r.period_date.year): r.value
+               for r in P.decode_indicator_pages(spark.createDataFrame(rows, PAGE_COLUMNS), 2000).collect()}
+    assert decoded == {("PH", "NY.GDP.MKTP.CD", 2021): Decimal("1.5"), ("PH", "SL.UEM.TOTL.ZS", 2021): Decimal(3),
+                       ("QQ", "NY.GDP.MKTP.CD", 2022): Decimal(8)}
+    present = {(r.country_code, r.indicator_code, r.year) for r in P.points(checked, 2000, 38, 0).collect()}
+    assert ("PH", "NY.GDP.MKTP.CD", 2018) in present
+    assert sorted(tuple(r) for r in P.expand_pages(checked).collect()) == [("PH", "NY.GDP.MKTP.CD", 2, 2),
+                                                                           ("PH", "SL.UEM.TOTL.ZS", 2, 2)]
