@@ -112,3 +112,43 @@ def latest_values(staged: DataFrame) -> DataFrame:
         (F.col("latest_value") - F.col("prev_value")).cast("decimal(21,6)").alias("change"),
         "rows",
     )
+
+
+# Step between consecutive periods of each frequency, in months.
+FREQUENCY_MONTHS = {"MONTHLY": 1, "QUARTERLY": 3, "ANNUAL": 12}
+
+
+def series_gaps(staged: DataFrame) -> DataFrame:
+    """Per series and frequency, the periods missing between its first and last observation.
+
+    Dates are aligned to the start of their period. The expected calendar of a series is
+    generated from its own first and last period, so the work per series is bounded by its
+    span, and a missing period is an expected one that no row observes.
+    """
+    step = F.create_map(*[x for k, v in FREQUENCY_MONTHS.items() for x in (F.lit(k), F.lit(v))])
+    months = step[F.col("frequency")]
+    aligned = staged.where(F.col("frequency").isin(*FREQUENCY_MONTHS)).select(
+        *SERIES_KEY, "frequency",
+        F.when(F.col("frequency") == "ANNUAL", F.trunc("period_date", "year"))
+        .when(F.col("frequency") == "QUARTERLY", F.trunc("period_date", "quarter"))
+        .otherwise(F.trunc("period_date", "month")).alias("period"),
+        months.alias("step"),
+    )
+    observed = aligned.select(*SERIES_KEY, "frequency", "period").distinct()
+    spans = aligned.groupBy(*SERIES_KEY, "frequency").agg(
+        F.min("period").alias("first_period"), F.max("period").alias("last_period"), F.first("step").alias("step")
+    )
+    expected = spans.select(
+        *SERIES_KEY, "frequency",
+        F.explode(F.expr("sequence(first_period, last_period, make_ym_interval(0, step))")).alias("period"),
+    )
+    missing = expected.join(observed, [*SERIES_KEY, "frequency", "period"], "left_anti").groupBy(
+        *SERIES_KEY, "frequency"
+    ).agg(F.count(F.lit(1)).alias("missing_periods"), F.min("period").alias("first_missing"))
+    counts = observed.groupBy(*SERIES_KEY, "frequency").agg(F.count(F.lit(1)).alias("observed_periods"))
+    return (
+        spans.join(counts, [*SERIES_KEY, "frequency"]).join(missing, [*SERIES_KEY, "frequency"], "left")
+        .select(*SERIES_KEY, "frequency", "first_period", "last_period", "observed_periods",
+                F.coalesce(F.col("missing_periods"), F.lit(0)).cast("bigint").alias("missing_periods"),
+                "first_missing")
+    )

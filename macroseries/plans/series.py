@@ -64,6 +64,11 @@ def latest_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     return timeseries.latest_values(_staged(spark, tables_dir))
 
 
+def series_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods missing inside each staged series' observed span, per entity and series."""
+    return timeseries.series_gaps(_staged(spark, tables_dir))
+
+
 # ---- reference SQL ---------------------------------------------------------------------------
 
 _COUNTRY = "CASE WHEN trim(country_code) = '' OR country_code IS NULL THEN 'PH' ELSE trim(country_code) END"
@@ -134,3 +139,27 @@ SELECT a.country_code, a.source, a.series_code, a.period_date AS latest_period,
 FROM r a LEFT JOIN r b ON a.country_code = b.country_code AND a.source = b.source AND a.series_code = b.series_code
                        AND b.rn = 2
 WHERE a.rn = 1"""
+
+SERIES_GAPS_SQL = f"""WITH {_STAGED},
+aligned AS (
+  SELECT country_code, source, series_code, frequency,
+         CAST(date_trunc(CASE frequency WHEN 'ANNUAL' THEN 'year' WHEN 'QUARTERLY' THEN 'quarter' ELSE 'month' END,
+                         period_date) AS DATE) AS period,
+         CASE frequency WHEN 'ANNUAL' THEN 12 WHEN 'QUARTERLY' THEN 3 ELSE 1 END AS step
+  FROM staged WHERE frequency IN ('MONTHLY', 'QUARTERLY', 'ANNUAL')),
+observed AS (SELECT DISTINCT country_code, source, series_code, frequency, period FROM aligned),
+spans AS (SELECT country_code, source, series_code, frequency, min(period) AS first_period, max(period) AS last_period,
+                 min(step) AS step FROM aligned GROUP BY ALL),
+expected AS (
+  SELECT country_code, source, series_code, frequency,
+         CAST(unnest(generate_series(CAST(first_period AS TIMESTAMP), CAST(last_period AS TIMESTAMP),
+                                     to_months(step))) AS DATE) AS period
+  FROM spans),
+missing AS (
+  SELECT e.country_code, e.source, e.series_code, e.frequency, count(*) AS missing_periods, min(e.period) AS first_missing
+  FROM expected e ANTI JOIN observed o USING (country_code, source, series_code, frequency, period) GROUP BY ALL),
+counts AS (SELECT country_code, source, series_code, frequency, count(*) AS observed_periods FROM observed GROUP BY ALL)
+SELECT s.country_code, s.source, s.series_code, s.frequency, s.first_period, s.last_period, c.observed_periods,
+       coalesce(m.missing_periods, 0) AS missing_periods, m.first_missing
+FROM spans s JOIN counts c USING (country_code, source, series_code, frequency)
+LEFT JOIN missing m USING (country_code, source, series_code, frequency)"""

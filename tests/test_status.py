@@ -22,6 +22,7 @@ CASES = [
     (series.series_growth, series.SERIES_GROWTH_SQL),
     (series.rolling_means, series.ROLLING_MEANS_SQL),
     (series.latest_values, series.LATEST_VALUES_SQL),
+    (series.series_gaps, series.SERIES_GAPS_SQL),
     (status.table_counts, status.TABLE_COUNTS_SQL),
     (status.indicator_freshness, status.INDICATOR_FRESHNESS_SQL),
     (status.remittance_freshness, status.REMITTANCE_FRESHNESS_SQL),
@@ -86,3 +87,14 @@ def test_ensure_and_reset_leave_rows_then_drop(spark, small_tables):
     assert swapped["raw_remittances"][0] > 0 and swapped["raw_remittances"][1] == 0
     with pytest.raises(ValueError):
         status.reset_raw(spark)
+
+
+def test_series_gaps_counts_missing_periods(spark):
+    from macroseries.operators.timeseries import series_gaps
+    rows = [("PH", "PSA", "CPI_ALL_ITEMS", "MONTHLY", dt.date(2023, m, 1), 2023, Decimal(1)) for m in (1, 2, 5, 6)]
+    rows += [("PH", "WORLD_BANK", "NY.GDP.MKTP.CD", "ANNUAL", dt.date(y, 1, 1), y, Decimal(1)) for y in (2019, 2020)]
+    staged = spark.createDataFrame(rows, "country_code string, source string, series_code string, frequency string, "
+                                         "period_date date, period_year int, value decimal(20,6)")
+    got = {r.series_code: (r.observed_periods, r.missing_periods, r.first_missing) for r in series_gaps(staged).collect()}
+    assert got["CPI_ALL_ITEMS"] == (4, 2, dt.date(2023, 3, 1))
+    assert got["NY.GDP.MKTP.CD"] == (2, 0, None)
