@@ -199,7 +199,8 @@ def reset_and_recreate(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- ad-hoc reads ------------------------------------------------------------------------------
 
 STATUS_QUERY = """SELECT country_code, series_code, series_name, max(period_date) AS latest_period, count(*) AS row_count
-FROM raw_indicators GROUP BY country_code, series_code, series_name"""
+FROM raw_indicators GROUP BY country_code, series_code, series_name
+ORDER BY country_code, series_code"""
 
 
 def register_views(spark: SparkSession, raw_ind: DataFrame, raw_rem: DataFrame, marts: marts_plan.Marts | None = None) -> None:
@@ -236,7 +237,8 @@ UNION ALL SELECT 'raw_remittances', count(*) FROM raw_remittances"""
 INDICATOR_FRESHNESS_SQL = STATUS_QUERY
 
 REMITTANCE_FRESHNESS_SQL = """SELECT country_code, source, frequency, max(period_date) AS latest_period, count(*) AS row_count
-FROM raw_remittances GROUP BY country_code, source, frequency"""
+FROM raw_remittances GROUP BY country_code, source, frequency
+ORDER BY country_code, source"""
 
 RAW_KEY_DUPLICATES_SQL = """SELECT 'raw_indicators' AS table_name,
   concat_ws('|', coalesce(source, ''), coalesce(series_code, ''), coalesce(CAST(period_date AS VARCHAR), ''),
