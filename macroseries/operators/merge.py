@@ -34,12 +34,21 @@ def latest_per_key(batch: DataFrame, key: Sequence[str], order: Sequence[str]) -
 
 
 def upsert(target: DataFrame, batch: DataFrame, key: Sequence[str], updates: Sequence[str],
-           columns: Sequence[str]) -> DataFrame:
+           columns: Sequence[str], only_sources: Sequence[str] | None = None) -> DataFrame:
     """Merge ``batch`` (one row per key, stored columns except ``id``) into ``target``.
 
     Returns the merged table with ``columns`` in order, plus a boolean ``_touched``
     marking rows the batch inserted or overwrote.
+
+    When every batch row has a source in ``only_sources`` (a feed loads one source), stored
+    rows of other sources cannot match: they pass through without joining or shuffling, and
+    on a table partitioned by source the joined side reads only the touched partitions.
     """
+    if only_sources is not None:
+        in_batch = F.col("source").isin(*only_sources)
+        passed = target.where(~F.coalesce(in_batch, F.lit(False))).select(*columns, F.lit(False).alias("_touched"))
+        merged = upsert(target.where(in_batch), batch, key, updates, columns)
+        return merged.unionByName(passed)
     t = target.select(*key, *[F.col(c).alias(f"t_{c}") for c in columns if c not in key]).withColumn("_t", F.lit(True))
     b_cols = [c for c in batch.columns if c not in key]
     b = batch.select(*key, *[F.col(c).alias(f"b_{c}") for c in b_cols]).withColumn("_b", F.lit(True))

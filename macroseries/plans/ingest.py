@@ -71,14 +71,18 @@ def indicator_page_records(spark: SparkSession, tables_dir: str, start_year: int
     )
 
 
-def merge_indicator_records(raw: DataFrame, records: DataFrame, load_time) -> DataFrame:
+def merge_indicator_records(raw: DataFrame, records: DataFrame, load_time, sources=None) -> DataFrame:
+    """Merge decoded feed records of ``sources`` into the raw indicator table."""
     batch = records.withColumn("loaded_at", F.lit(load_time).cast("timestamp"))
-    return upsert(raw, batch, INDICATOR_KEY, INDICATOR_UPDATES, column_names(RAW_INDICATOR_COLUMNS)).drop("_touched")
+    return upsert(raw, batch, INDICATOR_KEY, INDICATOR_UPDATES, column_names(RAW_INDICATOR_COLUMNS),
+                  only_sources=sources).drop("_touched")
 
 
-def merge_remittance_records(raw: DataFrame, records: DataFrame, load_time) -> DataFrame:
+def merge_remittance_records(raw: DataFrame, records: DataFrame, load_time, sources=None) -> DataFrame:
+    """Merge decoded feed records of ``sources`` into the raw remittance table."""
     batch = records.withColumn("loaded_at", F.lit(load_time).cast("timestamp"))
-    return upsert(raw, batch, REMITTANCE_KEY, REMITTANCE_UPDATES, column_names(RAW_REMITTANCE_COLUMNS)).drop("_touched")
+    return upsert(raw, batch, REMITTANCE_KEY, REMITTANCE_UPDATES, column_names(RAW_REMITTANCE_COLUMNS),
+                  only_sources=sources).drop("_touched")
 
 
 def ingest_indicator_pages(spark: SparkSession, tables_dir: str, start_year: int = DEFAULT_START_YEAR,
@@ -90,7 +94,8 @@ def ingest_indicator_pages(spark: SparkSession, tables_dir: str, start_year: int
     raw = read_raw_or_empty(spark, tables_dir, RAW_INDICATORS, RAW_INDICATOR_COLUMNS)
     records = indicator_page_records(spark, tables_dir, start_year)
     write_table(paged_outcomes(spark, tables_dir, start_year), f"{folder}/series_outcomes")
-    return write_raw_table(merge_indicator_records(raw, records, load_time), f"{folder}/{RAW_INDICATORS}", RAW_INDICATORS)
+    return write_raw_table(merge_indicator_records(raw, records, load_time, ("WORLD_BANK",)),
+                           f"{folder}/{RAW_INDICATORS}", RAW_INDICATORS)
 
 
 # ---- remittance pages ----------------------------------------------------------------------
@@ -151,7 +156,8 @@ def ingest_remittance_pages(spark: SparkSession, tables_dir: str, start_year: in
     load_time = load_time or latest_arrival(feed, "fetched_at")
     raw = read_raw_or_empty(spark, tables_dir, RAW_REMITTANCES, RAW_REMITTANCE_COLUMNS)
     records = remittance_page_records(spark, tables_dir, start_year)
-    return write_raw_table(merge_remittance_records(raw, records, load_time), f"{folder}/{RAW_REMITTANCES}", RAW_REMITTANCES)
+    return write_raw_table(merge_remittance_records(raw, records, load_time, ("WORLD_BANK",)),
+                           f"{folder}/{RAW_REMITTANCES}", RAW_REMITTANCES)
 
 
 # ---- cubes ---------------------------------------------------------------------------------
@@ -182,7 +188,8 @@ def ingest_cube_series(spark: SparkSession, tables_dir: str, load_time=None, fol
     load_time = load_time or latest_arrival(feed, "fetched_at")
     raw = read_raw_or_empty(spark, tables_dir, RAW_INDICATORS, RAW_INDICATOR_COLUMNS)
     records = cube_records(spark, tables_dir)
-    return write_raw_table(merge_indicator_records(raw, records, load_time), f"{folder}/{RAW_INDICATORS}", RAW_INDICATORS)
+    return write_raw_table(merge_indicator_records(raw, records, load_time, ("PSA",)),
+                           f"{folder}/{RAW_INDICATORS}", RAW_INDICATORS)
 
 
 # ---- CSV files -----------------------------------------------------------------------------
@@ -212,7 +219,8 @@ def ingest_remittance_csv(spark: SparkSession, tables_dir: str, start_year: int
     load_time = load_time or latest_arrival(feed, "received_at")
     raw = read_raw_or_empty(spark, tables_dir, RAW_REMITTANCES, RAW_REMITTANCE_COLUMNS)
     records = csv_records(spark, tables_dir, start_year)
-    return write_raw_table(merge_remittance_records(raw, records, load_time), f"{folder}/{RAW_REMITTANCES}", RAW_REMITTANCES)
+    return write_raw_table(merge_remittance_records(raw, records, load_time, ("BSP",)),
+                           f"{folder}/{RAW_REMITTANCES}", RAW_REMITTANCES)
 
 
 # ---- reports over the feeds ----------------------------------------------------------------
