@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macroseries.functions.parse import parse_millions
 from macroseries.operators.merge import upsert
 from macroseries.plans.deliveries import latest_arrival, read_raw_or_empty
 from macroseries.schemas import (

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from macroseries.functions.exact_sql import as_decimal, billions_sql, mean_sql, percent_sql, round_div, unscaled
 from macroseries.operators import staging, timeseries
