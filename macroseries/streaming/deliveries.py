@@ -10,10 +10,15 @@ revision (delivery time, batch, line) and a later micro-batch only replaces a ro
 with a newer revision. That makes applying a micro-batch idempotent: a replayed
 batch rewrites its own version from the same base and gives the same table. There
 is no watermark; a revision of any age applies.
+
+Each version is written bucketed and sorted by the key, so the next micro-batch's merge
+scans the stored table without shuffling it; only the (small) batch is shuffled into the
+table's buckets.
 """
 
 from __future__ import annotations
 
+import zlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -102,16 +107,41 @@ def apply_batch(state: DataFrame, deliveries: DataFrame, kind: DeliveryKind) ->
     return both.select(*out)
 
 
-def read_state(spark: SparkSession, table_root: str, before: int | None = None) -> DataFrame | None:
-    """The newest committed version of the stream's table (older than ``before``), or None."""
+def _version_table(table_root: str, version: int) -> str:
+    return f"delivery_state_{zlib.crc32(table_root.encode()):08x}_v{version}"
+
+
+def write_state(state: DataFrame, table_root: str, version: int, key, buckets: int) -> None:
+    """Write one version of the stream's table, bucketed and sorted by the key."""
+    (state.write.mode("overwrite").format("parquet").bucketBy(buckets, *key).sortBy(*key)
+     .option("path", f"{table_root}/v={version}").saveAsTable(_version_table(table_root, version)))
+
+
+def read_state(spark: SparkSession, table_root: str, before: int | None = None, key=None,
+               schema=None, buckets: int | None = None) -> DataFrame | None:
+    """The newest committed version of the stream's table (older than ``before``), or None.
+
+    A version written by an earlier session is registered again over its folder, with its
+    bucketing, so reads keep the co-partitioned layout.
+    """
     versions = [v for v in committed_versions(spark, table_root) if before is None or v < before]
     if not versions:
         return None
-    return spark.read.parquet(f"{table_root}/v={max(versions)}")
+    version = max(versions)
+    name = _version_table(table_root, version)
+    if not spark.catalog.tableExists(name):
+        if key is None or schema is None or buckets is None:
+            return spark.read.parquet(f"{table_root}/v={version}")
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        keys = ", ".join(f"`{k}`" for k in key)
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet CLUSTERED BY ({keys}) SORTED BY ({keys}) "
+                  f"INTO {buckets} BUCKETS LOCATION '{table_root}/v={version}'")
+    return spark.table(name)
 
 
 def stream_deliveries(spark: SparkSession, landing: str, initial_raw: DataFrame, table_root: str,
-                      checkpoint: str, kind: DeliveryKind, files_per_batch: int = 1) -> DataFrame:
+                      checkpoint: str, kind: DeliveryKind, files_per_batch: int = 1,
+                      buckets: int | None = None) -> DataFrame:
     """Run the delivery stream over every file in ``landing`` until it is consumed; return
     the final raw table.
 
@@ -121,13 +151,13 @@ def stream_deliveries(spark: SparkSession, landing: str, initial_raw: DataFrame,
     """
     schema = spark.read.parquet(landing).schema
     seed = with_revision(initial_raw.select(*kind.columns))
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        state = read_state(spark, table_root, before=batch_id)
+        state = read_state(spark, table_root, before=batch_id, key=kind.key, schema=seed.schema, buckets=buckets)
         if state is None:
             state = seed
-        merged = apply_batch(state, batch, kind)
-        merged.write.mode("overwrite").parquet(f"{table_root}/v={batch_id}")
+        write_state(apply_batch(state, batch, kind), table_root, batch_id, kind.key, buckets)
 
     query = (
         spark.readStream.schema(schema)
@@ -139,7 +169,7 @@ def stream_deliveries(spark: SparkSession, landing: str, initial_raw: DataFrame,
         .start()
     )
     query.awaitTermination()
-    final = read_state(spark, table_root)
+    final = read_state(spark, table_root, key=kind.key, schema=seed.schema, buckets=buckets)
     if final is None:
         final = seed
     return final.select(*kind.columns)
