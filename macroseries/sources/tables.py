@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,18 +64,25 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
-# Raw tables are split into one folder per source, which every mart filters on, and
-# sorted by entity, series and period inside each file so row-group statistics prune.
+# Raw tables are bucketed by their key, so a later merge into a written version shuffles
+# only the incoming batch, and sorted by the key with source first, so the source filter of
+# every mart prunes row groups by their statistics.
 RAW_LAYOUT = {
-    "raw_indicators": ("country_code", "series_code", "period_date"),
-    "raw_remittances": ("country_code", "period_date", "country_destination"),
+    "raw_indicators": ("source", "series_code", "period_date", "country_code"),
+    "raw_remittances": ("source", "period_date", "country_destination", "country_code"),
 }
 
 
-def write_raw_table(df: DataFrame, path: str, name: str) -> DataFrame:
-    """Write a raw table version: partitioned by source, sorted within files by its key."""
-    ordered = df.sortWithinPartitions(*RAW_LAYOUT[name])
-    return write_table(ordered, path, partition_by=("source",))
+def write_raw_table(df: DataFrame, path: str, name: str, buckets: int | None = None) -> DataFrame:
+    """Write a raw table version at ``path``, bucketed and sorted by its key, and register it
+    in the catalog so reads keep that layout."""
+    spark = df.sparkSession
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    table = f"{name}_{zlib.crc32(path.encode()):08x}"
+    (df.write.mode("overwrite").format("parquet")
+     .bucketBy(buckets, *RAW_LAYOUT[name]).sortBy(*RAW_LAYOUT[name])
+     .option("path", path).saveAsTable(table))
+    return spark.table(table).select(*df.columns)
 
 
 def committed_versions(spark: SparkSession, root: str) -> list[int]:
