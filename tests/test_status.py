@@ -98,3 +98,31 @@ def test_series_gaps_counts_missing_periods(spark):
     got = {r.series_code: (r.observed_periods, r.missing_periods, r.first_missing) for r in series_gaps(staged).collect()}
     assert got["CPI_ALL_ITEMS"] == (4, 2, dt.date(2023, 3, 1))
     assert got["NY.GDP.MKTP.CD"] == (2, 0, None)
+
+
+def test_indicator_type_rules(spark):
+    from pyspark.sql import functions as F
+
+    from macroseries.operators.staging import indicator_type
+    codes = ["SL.UEM.TOTL.ZS", "GDP_CPI", "BX.TRF.PWKR.DT.GD.ZS", "fp.cpi.totl.zg", "LFS_UNEMP_RATE", " ny.gdp.mktp.cd"]
+    got = {r.c: r.t for r in spark.createDataFrame([(c,) for c in codes], "c string")
+           .select("c", indicator_type(F.col("c")).alias("t")).collect()}
+    assert got == {"SL.UEM.TOTL.ZS": "employment", "GDP_CPI": "gdp", "BX.TRF.PWKR.DT.GD.ZS": "other",
+                   "fp.cpi.totl.zg": "cpi", "LFS_UNEMP_RATE": "employment", " ny.gdp.mktp.cd": "gdp"}
+
+
+def test_percent_only_year_stays_and_fails_not_null(spark):
+    from macroseries.plans import marts
+    loaded = dt.datetime(2024, 1, 1)
+    rem = spark.createDataFrame(
+        [(1, "WORLD_BANK", dt.date(2022, 1, 1), "ANNUAL", None, Decimal("8.5"), "ALL", None, None, loaded, "PH"),
+         (2, "WORLD_BANK", dt.date(2023, 1, 1), "ANNUAL", Decimal("100"), None, " ", None, None, loaded, "PH")],
+        "id bigint, source string, period_date date, frequency string, remittance_usd decimal(20,2), "
+        "remittance_pct_gdp decimal(10,4), country_destination string, ofw_count int, notes string, "
+        "loaded_at timestamp, country_code string")
+    ind = spark.createDataFrame([], RAW_INDICATOR_COLUMNS)
+    built = marts.build_marts(ind, rem)
+    assert built.remittance_trend.count() == 2
+    report = {(r.table_name, r.column_name, r.check_name): r.failures
+              for r in status.quality_checks(ind, rem, built).collect()}
+    assert report[("remittance_trend", "remittance_usd", "not_null")] == 1
