@@ -42,7 +42,7 @@ def upsert(target: DataFrame, batch: DataFrame, key: Sequence[str], updates: Seq
 
     When every batch row has a source in ``only_sources`` (a feed loads one source), stored
     rows of other sources cannot match: they pass through without joining or shuffling, and
-    on a table partitioned by source the joined side reads only the touched partitions.
+    the source filter on the joined side is pushed to the scan.
     """
     if only_sources is not None:
         in_batch = F.col("source").isin(*only_sources)
