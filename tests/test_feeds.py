@@ -275,3 +275,23 @@ def test_page_edge_cases(spark):
     assert ("PH", "NY.GDP.MKTP.CD", 2018) in present
     assert sorted(tuple(r) for r in P.expand_pages(checked).collect()) == [("PH", "NY.GDP.MKTP.CD", 2, 2),
                                                                            ("PH", "SL.UEM.TOTL.ZS", 2, 2)]
+
+
+def test_cube_data_request_asks_for_the_national_slice(spark):
+    from macroseries.sources import fetch as fetch_ops
+
+    # A made-up metadata response: two geography codes, one commodity, two months.
+    body = json.dumps({"dataset": {"dimension": {
+        "id": ["Geolocation", "Commodity", "Time"], "size": [2, 1, 2],
+        "Geolocation": {"category": {"index": {"0": 0, "1": 1}}},
+        "Commodity": {"category": {"index": {"A": 0}}},
+        "Time": {"category": {"index": {"2024M01": 0, "2024M02": 1}}}}}})
+    meta = spark.createDataFrame(
+        [("cube_metadata", "PH", "CPI_ALL_ITEMS", "DB/X.px", "u", None, 200, body, None, 1, dt.datetime(2024, 1, 1))],
+        "request_kind string, country_code string, series_code string, table_path string, url string, payload string, "
+        "http_status int, body string, error string, attempts int, fetched_at timestamp")
+    req = fetch_ops.cube_data_requests(meta).collect()[0]
+    payload = json.loads(req.payload)
+    assert payload["response"] == {"format": "json-stat"}
+    assert [(q["code"], q["selection"]["values"]) for q in payload["query"]] == [
+        ("Geolocation", ["0"]), ("Commodity", ["A"]), ("Time", ["2024M01", "2024M02"])]
