@@ -37,8 +37,3 @@ def percent_change(change: Column, base: Column, places: int = 2) -> Column:
 def percent_share(part: Column, whole: Column, places: int = 2) -> Column:
     """``round(part / whole * 100, places)`` as a double; null when either is null or whole is 0."""
     return percent_change(part, whole, places)
-
-
-def round_mean(col: Column, places: int) -> Column:
-    """Mean of a decimal column rounded half away from zero, as ``decimal(20, places)``."""
-    return F.round(F.avg(col), places).cast(f"decimal(20,{places})")

@@ -89,11 +89,6 @@ def parse_year_month(year_text: Column, month_text: Column) -> Column:
     return F.when(valid, F.try_to_date(iso, "yyyy-MM-dd"))
 
 
-def parse_year(year_text: Column) -> Column:
-    """Integer year of a CSV year field, or null."""
-    year = F.trim(year_text)
-    return F.when(year.rlike(INTEGER_PATTERN), year.try_cast("int"))
-
 
 # Split on commas that are outside double quotes (an even number of quotes follows).
 _CSV_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'

@@ -32,19 +32,6 @@ from macroseries.sources.tables import new_run_folder, read_table, write_table
 ENTITY = "country_code"
 MART_NAMES = ("gdp_trend", "cpi_trend", "remittance_trend", "economic_dashboard")
 
-GDP_TREND_COLUMNS = (
-    "country_code", "period_year", "period_date", "gdp_usd", "gdp_usd_bn", "gdp_growth_pct",
-    "gdp_per_capita_usd", "prev_gdp_usd", "gdp_yoy_change_usd", "gdp_yoy_pct_computed",
-)
-CPI_TREND_COLUMNS = (
-    "country_code", "period_date", "period_year", "period_month", "cpi_index", "inflation_pct",
-    "inflation_pct_wb", "period_label", "prev_cpi_index", "cpi_mom_change", "cpi_mom_pct",
-)
-REMITTANCE_TREND_COLUMNS = (
-    "country_code", "period_year", "period_date", "source", "remittance_usd", "remittance_usd_bn",
-    "remittance_pct_gdp", "ofw_count", "period_label", "prev_remittance_usd", "remittance_3yr_avg_bn",
-    "remittance_yoy_change_usd", "remittance_yoy_pct",
-)
 DASHBOARD_COLUMNS = (
     "country_code", "period_year", "gdp_usd_bn", "gdp_growth_pct", "gdp_per_capita_usd", "avg_cpi_index",
     "avg_inflation_pct", "remittance_usd_bn", "remittance_pct_gdp", "remittance_yoy_pct",

@@ -15,9 +15,7 @@ import uuid
 import zlib
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from macroseries.schemas import columns_of
 
 WAREHOUSE_SETTING = "spark.macroseries.warehouse"
 
@@ -27,10 +25,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def conform(df: DataFrame, ddl: str) -> DataFrame:
-    """Select and cast columns to a schema string, in its order."""
-    return df.select(*[F.col(name).cast(typ).alias(name) for name, typ in columns_of(ddl)])
-
 
 def warehouse_root(spark: SparkSession) -> str:
     root = spark.conf.get(WAREHOUSE_SETTING, None) or spark.conf.get("spark.sql.warehouse.dir")
