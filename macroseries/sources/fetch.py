@@ -14,12 +14,14 @@ attempt number to ``(status, body, error)``. The default uses HTTP GET.
 
 from __future__ import annotations
 
+import sys
 import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +36,10 @@ RESPONSE_COLUMNS = "http_status int, body string, error string, attempts int, fe
 
 Transport = Callable[[dict, int], tuple]
 
+# The task-side functions of this module travel with the job by value, so executors run
+# them without the package being installed there.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def http_transport(timeout: float = 30.0) -> Transport:
     """GET the request's url, or POST its ``payload`` when it has one; a file request reads
