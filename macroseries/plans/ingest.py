@@ -363,16 +363,20 @@ def csv_file_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def indicator_pages_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write raw_indicators with the decoded indicator pages merged in, and return it."""
     return ingest_indicator_pages(spark, tables_dir)
 
 
 def remittance_pages_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write raw_remittances with the paged annual remittance totals merged in, and return it."""
     return ingest_remittance_pages(spark, tables_dir)
 
 
 def cube_series_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write raw_indicators with the latest cubes' national slices merged in, and return it."""
     return ingest_cube_series(spark, tables_dir)
 
 
 def remittance_csv_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write raw_remittances with the monthly CSV totals merged in, and return it."""
     return ingest_remittance_csv(spark, tables_dir)
