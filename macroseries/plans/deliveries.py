@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as _dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from macroseries.functions.exact_sql import is_number_sql, number_sql, period_sql, stable_id_sql, strip_sql
@@ -181,22 +181,30 @@ def conformed_indicator_records(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def rejection_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rejected delivery rows per table, batch and reason, with the batch's size and first arrival."""
+    """Rejected delivery rows per table, batch and reason, with the batch's size and first arrival.
+
+    Each row contributes one marker entry for its batch plus one entry per error, so a single
+    aggregation (validation runs once) yields both the reason counts and the batch totals;
+    a window over the few aggregated rows of each batch then attaches the totals.
+    """
+    marker = "\u0000batch"
+    per_batch = Window.partitionBy("batch_id")
     parts = []
     for name, checks in ((INDICATOR_DELIVERIES, with_indicator_checks), (REMITTANCE_DELIVERIES, with_remittance_checks)):
         checked = checks(distinct_deliveries(read_feed(spark, tables_dir, name)))
-        batches = checked.groupBy("batch_id").agg(
-            F.count(F.lit(1)).alias("batch_rows"), F.min("delivered_at").alias("delivered_at")
-        )
-        reasons = (
-            checked.select("batch_id", F.explode("errors").alias("reason"))
+        counted = (
+            checked.select("batch_id", "delivered_at",
+                           F.explode(F.concat(F.array(F.lit(marker)), F.col("errors"))).alias("reason"))
             .groupBy("batch_id", "reason")
-            .agg(F.count(F.lit(1)).alias("rows"))
+            .agg(F.count(F.lit(1)).alias("rows"), F.min("delivered_at").alias("first_at"))
         )
+        is_total = F.col("reason") == marker
         parts.append(
-            reasons.join(batches, "batch_id").select(
-                F.lit(name).alias("table_name"), "batch_id", "reason", "rows", "batch_rows", "delivered_at"
-            )
+            counted.select(
+                F.lit(name).alias("table_name"), "batch_id", "reason", "rows",
+                F.max(F.when(is_total, F.col("rows"))).over(per_batch).alias("batch_rows"),
+                F.min("first_at").over(per_batch).alias("delivered_at"),
+            ).where(~is_total)
         )
     return parts[0].unionByName(parts[1])
 
