@@ -295,3 +295,18 @@ def test_cube_data_request_asks_for_the_national_slice(spark):
     assert payload["response"] == {"format": "json-stat"}
     assert [(q["code"], q["selection"]["values"]) for q in payload["query"]] == [
         ("Geolocation", ["0"]), ("Commodity", ["A"]), ("Time", ["2024M01", "2024M02"])]
+
+
+def test_remittance_measures_fail_together(spark, small_tables):
+    from macroseries.sources import pages as P
+
+    # Made-up fetches: the dollar series is complete, the percent series misses page 2.
+    rows = [
+        _page(1, "ZZ", "BX.TRF.PWKR.CD.DT", 1, 1, [{"date": "2021", "value": 10}]),
+        _page(2, "ZZ", "BX.TRF.PWKR.DT.GD.ZS", 1, 2, [{"date": "2021", "value": 1.5}]),
+        _page(3, "ZZ", "NY.GDP.MKTP.CD", 1, 1, [{"date": "2021", "value": 7}, {"date": "2020", "value": None}]),
+    ]
+    checked = P.with_usability(spark.createDataFrame(rows, PAGE_COLUMNS))
+    got = {r.series_code: (r.records, r.failed) for r in I.paged_outcomes(spark, small_tables, 2000, checked).collect()}
+    assert got == {"BX.TRF.PWKR.CD.DT": (0, True), "BX.TRF.PWKR.DT.GD.ZS": (0, True), "NY.GDP.MKTP.CD": (1, False)}
+    assert I.remittance_page_records(spark, small_tables, 2000, checked).count() == 0
