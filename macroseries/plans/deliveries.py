@@ -14,7 +14,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from macroseries.functions.exact_sql import is_number_sql, number_sql, period_sql, stable_id_sql, strip_sql
+from macroseries.functions.exact_sql import (
+    as_double,
+    is_number_sql,
+    number_sql,
+    period_sql,
+    round_div,
+    stable_id_sql,
+    strip_sql,
+)
 from macroseries.functions.parse import parse_number, parse_period
 from macroseries.functions.text import normalize_code
 from macroseries.operators.merge import latest_per_key, upsert
@@ -229,6 +237,21 @@ def revision_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def release_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Timeliness of indicator feeds: per entity and series, how many days after the start of
+    their period the valid deliveries arrived (fewest, most and mean, to one place)."""
+    d = distinct_deliveries(read_feed(spark, tables_dir, INDICATOR_DELIVERIES))
+    valid = conformed_indicators(with_indicator_checks(d))
+    lag = F.datediff(F.to_date("delivered_at"), F.col("period_date"))
+    mean = F.round(F.sum(lag).cast("decimal(38,0)") / F.count(F.lit(1)), 1).cast("double")
+    return valid.groupBy("country_code", "source", "series_code").agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        F.min(lag).alias("min_lag_days"),
+        F.max(lag).alias("max_lag_days"),
+        mean.alias("mean_lag_days"),
+    )
+
+
 # ---- reference SQL ---------------------------------------------------------------------------
 
 _IND_VALUE, _IND_OVERFLOW = number_sql("value", 20, 6)
@@ -373,3 +396,11 @@ SELECT CASE WHEN r.stored THEN r.id ELSE {_REM_ID} END AS id,
        coalesce(r.country_code, w.country_code) AS country_code
 FROM r FULL JOIN w ON r.source = w.source AND r.period_date = w.period_date
                    AND r.country_destination = w.country_destination AND r.country_code = w.country_code"""
+
+RELEASE_LAG_SQL = f"""WITH {_CONFORMED_INDICATORS},
+lags AS (SELECT country_code, source, series_code,
+                CAST(date_diff('day', period_date, CAST(delivered_at AS DATE)) AS BIGINT) AS lag FROM ind_ok)
+SELECT country_code, source, series_code, count(*) AS deliveries, CAST(min(lag) AS INTEGER) AS min_lag_days,
+       CAST(max(lag) AS INTEGER) AS max_lag_days,
+       {as_double(round_div('sum(lag) * 10', 'count(*)'), 1)} AS mean_lag_days
+FROM lags GROUP BY country_code, source, series_code"""

@@ -26,6 +26,7 @@ CASES = [
     (D.revision_history, D.REVISION_HISTORY_SQL),
     (D.upserted_raw_indicators, D.UPSERTED_RAW_INDICATORS_SQL),
     (D.upserted_raw_remittances, D.UPSERTED_RAW_REMITTANCES_SQL),
+    (D.release_lag, D.RELEASE_LAG_SQL),
 ]
 
 
