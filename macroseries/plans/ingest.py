@@ -380,3 +380,22 @@ def cube_series_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 def remittance_csv_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write raw_remittances with the monthly CSV totals merged in, and return it."""
     return ingest_remittance_csv(spark, tables_dir)
+
+
+# ---- reference SQL ---------------------------------------------------------------------------
+
+
+def _unknown_codes_sql() -> str:
+    from macroseries.functions.exact_sql import strip_sql
+
+    return f"""WITH codes AS (
+  SELECT 'indicator_deliveries' AS table_name, upper({strip_sql('series_code')}) AS series_code
+  FROM indicator_deliveries WHERE series_code IS NOT NULL
+  UNION ALL SELECT 'indicator_pages', indicator_code FROM indicator_pages WHERE indicator_code IS NOT NULL
+  UNION ALL SELECT 'cube_responses', series_code FROM cube_responses WHERE series_code IS NOT NULL)
+SELECT table_name, series_code, count(*) AS rows FROM codes
+WHERE series_code NOT IN (SELECT series_code FROM series_catalogue WHERE series_code IS NOT NULL)
+GROUP BY table_name, series_code"""
+
+
+UNKNOWN_SERIES_CODES_SQL = _unknown_codes_sql()

@@ -310,3 +310,12 @@ def test_remittance_measures_fail_together(spark, small_tables):
     got = {r.series_code: (r.records, r.failed) for r in I.paged_outcomes(spark, small_tables, 2000, checked).collect()}
     assert got == {"BX.TRF.PWKR.CD.DT": (0, True), "BX.TRF.PWKR.DT.GD.ZS": (0, True), "NY.GDP.MKTP.CD": (1, False)}
     assert I.remittance_page_records(spark, small_tables, 2000, checked).count() == 0
+
+
+@pytest.mark.parametrize("which", ["small_tables", "odd_tables"])
+def test_unknown_codes_match_reference_sql(spark, request, which):
+    from tests.support import duck, rows_of_sql
+
+    tables = request.getfixturevalue(which)
+    df = I.unknown_series_codes(spark, tables)
+    assert_same_rows(rows_of_spark(df), rows_of_sql(duck(tables), I.UNKNOWN_SERIES_CODES_SQL, df.columns))
