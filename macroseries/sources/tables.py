@@ -112,3 +112,11 @@ def spread(df: DataFrame) -> DataFrame:
 def read_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A stored feed table of raw text (bodies, lines or delivered fields), spread for parsing."""
     return spread(read_table(spark, folder, name))
+
+
+def qualified_uri(spark: SparkSession, path: str) -> str:
+    """``path`` as a full URI on the file system that Spark resolves it on, so that code outside Spark's
+    readers and writers reaches the same files."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    uri = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(where).toUri().toString()
+    return uri.replace("file:/", "file:///", 1) if uri.startswith("file:/") and not uri.startswith("file://") else uri
