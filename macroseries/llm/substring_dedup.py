@@ -31,8 +31,9 @@ NO_ID = -(1 << 63)
 PACK = "bucket long, settled boolean, ids binary, places binary, keys binary"
 PACK_ARROW = pa.schema([("bucket", pa.int64()), ("settled", pa.bool_()), ("ids", pa.binary()),
                         ("places", pa.binary()), ("keys", pa.binary())])
-FOUND = "doc_id long, places binary"
-FOUND_ARROW = pa.schema([("doc_id", pa.int64()), ("places", pa.binary())])
+FOUND = "bucket long, ids binary, places binary"
+FOUND_ARROW = pa.schema([("bucket", pa.int64()), ("ids", pa.binary()), ("places", pa.binary())])
+HITS_ARROW = pa.schema([("doc_id", pa.int64()), ("hits", pa.binary())])
 
 
 def scrambled(x: np.ndarray) -> np.ndarray:
@@ -84,8 +85,8 @@ def batches(tables: Iterator[pa.RecordBatch]) -> Iterator[Batch]:
     for table in tables:
         hits = table.column("hits") if "hits" in table.schema.names else None
         for k, (doc_id, text) in enumerate(zip(table.column("doc_id").to_pylist(), table.column("text"))):
-            tokens = text.as_buffer().to_pybytes().split() if text.is_valid else []
-            docs.append((doc_id, tokens, None if hits is None else places_of(hits[k].as_py())))
+            tokens = tokens_of(text)
+            docs.append((doc_id, tokens, None if hits is None else np.frombuffer(hits[k].as_py(), "<i4")))
             n += len(tokens)
             if n >= BATCH_WORDS:
                 yield Batch(docs)
@@ -106,10 +107,6 @@ def from_planes(data: bytes, width: int = 8) -> np.ndarray:
     return found.view(np.int64).ravel()
 
 
-def places_of(parts: list[bytes] | None) -> np.ndarray:
-    return np.concatenate([np.frombuffer(p, "<i4") for p in parts]) if parts else np.zeros(0, "<i4")
-
-
 def packed(ids: np.ndarray, places: np.ndarray, first: np.ndarray, second: np.ndarray | None,
            buckets: int) -> Iterator[pa.RecordBatch]:
     """Windows by bucket. Where a window repeats within this batch, the later ones are ``settled``, since they
@@ -131,7 +128,7 @@ def packed(ids: np.ndarray, places: np.ndarray, first: np.ndarray, second: np.nd
         rows = rows[np.argsort(bucket[rows], kind="stable")]
         parts = np.split(rows, np.flatnonzero(np.diff(bucket[rows])) + 1) if len(rows) else []
         keys = [b"" if settled else planes(first[p] >> np.uint64(24), 5) if second is None
-                else planes(first[p]) + planes(second[p]) for p in parts]
+                else planes(first[p] >> np.uint64(16), 6) + planes(second[p] >> np.uint64(16), 6) for p in parts]
         if parts:
             yield pa.RecordBatch.from_arrays([
                 pa.array([bucket[p[0]] for p in parts], pa.int64()), pa.array([settled] * len(parts)),
@@ -148,23 +145,35 @@ def unpacked(table: pa.Table, key_bytes: int) -> tuple[np.ndarray, ...]:
         keys = [np.concatenate([np.zeros(0, np.int64), *(from_planes(x, 5) for x in table["keys"].to_pylist())])]
     else:
         halves = [(x[:len(x) // 2], x[len(x) // 2:]) for x in table["keys"].to_pylist()]
-        keys = [np.concatenate([np.zeros(0, np.int64), *(from_planes(h[k]) for h in halves)]) for k in (0, 1)]
+        keys = [np.concatenate([np.zeros(0, np.int64), *(from_planes(h[k], 6) for h in halves)]) for k in (0, 1)]
     return ids, marked >> 1, (marked & 1).astype(bool), keys
 
 
-def by_document(ids: np.ndarray, places: np.ndarray) -> pa.Table:
-    """One row per document with its places."""
+def to_owners(ids: np.ndarray, places: np.ndarray, buckets: int) -> pa.Table:
+    """Places packed by bucket of their documents."""
+    bucket = (scrambled(ids.view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
+    order = np.argsort(bucket, kind="stable")
+    parts = np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1) if len(order) else []
+    return pa.Table.from_arrays([
+        pa.array([bucket[p[0]] for p in parts], pa.int64()), pa.array([planes(ids[p]) for p in parts], pa.binary()),
+        pa.array([planes(places[p], 4) for p in parts], pa.binary())], schema=FOUND_ARROW)
+
+
+def by_document(table: pa.Table) -> pa.Table:
+    """One row per document with all its places."""
+    ids = np.concatenate([from_planes(x) for x in table["ids"].to_pylist()])
+    places = np.concatenate([from_planes(x, 4) for x in table["places"].to_pylist()])
     order = np.argsort(ids, kind="stable")
     ids, data = ids[order], places[order].astype("<i4")
-    first = np.flatnonzero(np.concatenate((np.ones(min(1, len(ids)), bool), ids[1:] != ids[:-1])))
+    first = np.flatnonzero(np.concatenate(([True], ids[1:] != ids[:-1])))
     offsets = (np.append(first, len(ids)) * 4).astype(np.int32)
     found = pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
-    return pa.Table.from_arrays([pa.array(ids[first]), found], schema=FOUND_ARROW)
+    return pa.Table.from_arrays([pa.array(ids[first]), found], schema=HITS_ARROW)
 
 
-def meet(rows: DataFrame, key_bytes: int) -> DataFrame:
+def meet(rows: DataFrame, key_bytes: int, buckets: int) -> DataFrame:
     """Compare packed windows bucket by bucket. With 5 bytes: the places of all windows that occur twice, once at
-    a block boundary. With 16: those of all but the first occurrence."""
+    a block boundary. With 12: those of all but the first occurrence."""
     def compare(table: pa.Table) -> pa.Table:
         settled = table.filter(table["settled"])
         ids, places, _, _ = unpacked(settled, key_bytes)
@@ -183,13 +192,36 @@ def meet(rows: DataFrame, key_bytes: int) -> DataFrame:
         else:
             head = order[first][group]
             chosen = order[(own[order] != own[head]) | (at[order] != at[head])]
-        return by_document(np.concatenate((ids, own[chosen])), np.concatenate((places, at[chosen])))
+        return to_owners(np.concatenate((ids, own[chosen])), np.concatenate((places, at[chosen])), buckets)
     return (rows.groupBy("bucket").applyInArrow(compare, FOUND)
-            .groupBy("doc_id").agg(F.collect_list("places").alias("hits")))
+            .groupBy("bucket").applyInArrow(by_document, "doc_id long, hits binary"))
+
+
+def shrunk(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows with ``text`` compressed, which halves what the joins move."""
+    from zstandard import ZstdCompressor
+
+    squeeze = ZstdCompressor(level=3).compress
+    for table in tables:
+        for at in range(0, table.num_rows, 500):
+            part = table.slice(at, 500)
+            texts = [squeeze(t.as_buffer()) if t.is_valid else None for t in part["text"]]
+            yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(texts, pa.binary())], ["doc_id", "text"])
+
+
+def tokens_of(text: pa.Scalar) -> list[bytes]:
+    """The words of a text or of a compressed text."""
+    if not text.is_valid:
+        return []
+    if pa.types.is_string(text.type) or pa.types.is_large_string(text.type):
+        return text.as_buffer().to_pybytes().split()
+    from zstandard import ZstdDecompressor
+    return ZstdDecompressor().decompress(text.as_buffer()).split()
 
 
-def repeated_windows(docs: DataFrame, buckets: int) -> DataFrame:
-    """``(doc_id, hits)``: where each document has windows of twenty words that start earlier elsewhere."""
+def repeated_windows(docs: DataFrame, moved: DataFrame, buckets: int) -> DataFrame:
+    """``(doc_id, hits)``: where each document has windows of twenty words that start earlier elsewhere.
+    ``moved`` is ``docs`` with its text compressed."""
     def probe(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches(tables):
             hashes = block_hashes(b.words)
@@ -207,8 +239,8 @@ def repeated_windows(docs: DataFrame, buckets: int) -> DataFrame:
                     ] if len(at) else [np.zeros(0, np.uint64)] * 2
             yield from packed(b.ids[at], b.places[at], *keys, buckets)
 
-    hits = meet(docs.mapInArrow(probe, PACK), 5)
-    return meet(docs.join(hits, "doc_id").mapInArrow(extend, PACK), 16)
+    hits = meet(docs.mapInArrow(probe, PACK), 5, buckets)
+    return meet(moved.join(hits, "doc_id").mapInArrow(extend, PACK), 12, buckets)
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
@@ -221,17 +253,18 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), "text")
     letters = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    found = repeated_windows(docs, max(1, letters // (6 * BUCKET_WORDS)))
+    moved = docs.mapInArrow(shrunk, "doc_id long, text binary").withColumn("doc_id", F.coalesce("doc_id", F.lit(NO_ID)))
+    found = repeated_windows(docs, moved, max(1, letters // (6 * BUCKET_WORDS)))
 
     def cut(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in tables:
             for at in range(0, table.num_rows, 500):
                 part, rows = table.slice(at, 500), []
                 for doc_id, text, hits in zip(part["doc_id"].to_pylist(), part["text"], part["hits"].to_pylist()):
-                    tokens = text.as_buffer().to_pybytes().split() if text.is_valid else []
+                    tokens = tokens_of(text)
                     kept = tokens
                     if hits:
-                        cover, places = np.zeros(len(tokens) + WINDOW + 1, np.int64), places_of(hits)
+                        cover, places = np.zeros(len(tokens) + WINDOW + 1, np.int64), np.frombuffer(hits, "<i4")
                         places = places[places + WINDOW <= len(tokens)]
                         np.add.at(cover, places, 1)
                         np.add.at(cover, places + WINDOW, -1)
@@ -242,7 +275,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 
     schema = pa.schema([("doc_id", pa.int64()), ("kept_text", pa.string()), ("n_words", pa.int64()),
                         ("n_removed", pa.int64())])
-    return (docs.join(found, "doc_id", "left")
+    return (moved.join(found, "doc_id", "left")
             .mapInArrow(cut, "doc_id long, kept_text string, n_words long, n_removed long"))
 
 
