@@ -29,13 +29,14 @@ class Rule:
     passes: Column
 
 
-def measure_rules(rows: DataFrame, rules: Sequence[Rule], sample_rows: int = 1000,
-                  seed: int = 7) -> dict[str, tuple[float, float]]:
-    """Seconds and share of rejected rows of each rule on about ``sample_rows`` random rows."""
-    total = rows.count()
-    if not total:
-        return {rule.name: (0.0, 0.0) for rule in rules}
-    sample = rows.sample(min(1.0, sample_rows / total), seed).persist()
+def sample_of(docs: DataFrame, rows: int, seed: int = 7) -> DataFrame:
+    """About ``rows`` random rows."""
+    return docs.sample(min(1.0, rows / max(1, docs.count())), seed)
+
+
+def measure_rules(sample: DataFrame, rules: Sequence[Rule]) -> dict[str, tuple[float, float]]:
+    """Seconds and share of rejected rows of each rule on ``sample``."""
+    sample = sample.persist()
     try:
         size = max(1, sample.count())
         found = {}
@@ -66,9 +67,9 @@ def rejected_by(rules: Sequence[Rule]) -> Column:
     return verdict
 
 
-def cascade(rows: DataFrame, rules: Sequence[Rule], sample_rows: int = 1000) -> Column:
-    """``rejected_by`` with the rules in the order that measuring them on ``rows`` suggests."""
-    return rejected_by(order_rules(rules, measure_rules(rows, rules, sample_rows)))
+def cascade(sample: DataFrame, rules: Sequence[Rule]) -> Column:
+    """``rejected_by`` with the rules in the order that measuring them on ``sample`` suggests."""
+    return rejected_by(order_rules(rules, measure_rules(sample, rules)))
 
 
 def _covered(grams: Column) -> Column:
@@ -139,7 +140,7 @@ def quality_verdicts(docs: DataFrame, rules: Sequence[Rule] | None = None, sampl
     """
     rows = text_statistics(docs)
     base_failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    failed = cascade(rows, rules or default_rules(), sample_rows)
+    failed = cascade(text_statistics(sample_of(docs, sample_rows)), rules or default_rules())
     return (rows.withColumn("base_failed", base_failed)
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                     F.when(F.col("base_failed"), False).otherwise(failed.isNull()).alias("kept")))
