@@ -16,7 +16,7 @@ import uuid
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from ..sources.tables import new_run_folder, qualified_uri, read_table
 
@@ -38,10 +38,12 @@ def page_of(uri: str) -> int | None:
     return None if number == "none" else int(number)
 
 
-def warc_record(page_id: int | None, url: str | None, payload: bytes, size: int, digest: str, refers_to: int | None,
-                date: str, repeat: int = 0) -> bytes:
-    """One record with regenerated headers; ``payload`` is left out of revisits."""
-    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {size}\r\n\r\n".encode()
+def warc_record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str,
+                repeat: int = 0) -> bytes:
+    """One record with regenerated headers and digests; ``payload`` is left out of revisits."""
+    digest = hashlib.sha256(payload).hexdigest()
+    http = ("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
+            f"Content-Length: {len(payload)}\r\n\r\n").encode()
     block = http if refers_to is not None else http + payload
     headers = [("WARC-Type", "response" if refers_to is None else "revisit"),
                ("WARC-Record-ID", record_uri(page_id, repeat)), ("WARC-Date", date),
@@ -80,32 +82,30 @@ def read_records(stream: gzip.GzipFile) -> Iterator[tuple]:
                page_of(head["warc-refers-to"]) if revisit else None, head["warc-target-uri"])
 
 
-def with_revisits(pages: DataFrame) -> DataFrame:
-    """``size`` and ``digest`` of each payload, and ``refers_to``: the smallest page id with the same payload of at
-    least 100 bytes, if that is another page. Revisits lose their ``html``."""
-    rows = pages.select(F.col("page_id").cast("long"), "url", F.coalesce("html", F.lit("")).alias("html")).select(
-        "*", F.octet_length("html").cast("long").alias("size"), F.sha2("html", 256).alias("digest"))
-    first = (rows.where(F.col("size") >= LEAST_REVISIT).groupBy("digest")
-             .agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1"))
+def revisits(pages: DataFrame) -> DataFrame:
+    """``(page_id, digest, refers_to)`` of pages whose payload of at least 100 bytes another page of smaller id has;
+    ``refers_to`` is the smallest such id."""
+    rows = (pages.where(F.octet_length("html") >= LEAST_REVISIT)
+            .select("page_id", F.sha2("html", 256).alias("digest")))
+    first = rows.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
     # The second key makes Spark shuffle the payloads' firsts anew, so that it can split a very frequent payload.
-    found = rows.withColumn("k", F.xxhash64("digest")).join(
-        first.select("digest", "first", F.xxhash64("digest").alias("k")), ["digest", "k"], "left")
-    other = F.col("first").isNotNull() & ~F.col("first").eqNullSafe(F.col("page_id"))
-    return found.select("page_id", "url", "size", "digest", F.when(other, F.col("first")).alias("refers_to"),
-                        F.when(~other, F.col("html")).alias("html"))
+    return (rows.withColumn("k", F.xxhash64("digest"))
+            .join(first.select("digest", "refers_to", F.xxhash64("digest").alias("k")), ["digest", "k"])
+            .where(~F.col("refers_to").eqNullSafe(F.col("page_id")) & F.col("refers_to").isNotNull())
+            .select("page_id", "digest", "refers_to"))
 
 
-def id_ranges(records: DataFrame, range_bytes: int) -> tuple[DataFrame, int]:
-    """``records`` with the ``range`` of ids each belongs to, and the number of ranges. Ids are counted in narrow
-    bins, and neighbouring bins are joined until they hold ``range_bytes`` of payload."""
-    low, high, total = records.agg(F.min("page_id"), F.max("page_id"), F.sum(F.col("size") + 500)).first()
+def id_ranges(pages: DataFrame, range_bytes: int) -> tuple[Column, DataFrame, int]:
+    """How to cut the ids into ranges of about ``range_bytes`` of payload: the narrow ``bin`` of an id, the ``range`` of
+    each bin, and the number of ranges. Neighbouring bins are joined until a range is full."""
+    size = F.coalesce(F.octet_length("html"), F.lit(0)) + 500
+    low, high, total = pages.agg(F.min("page_id"), F.max("page_id"), F.sum(size)).first()
     bins = max(1, 16 * (total or 0) // range_bytes)
     width = max(1, ((high or 0) - (low or 0)) // bins + 1)
     bin_ = F.coalesce(F.floor((F.col("page_id") - F.lit(low or 0)) / width), F.lit(-1)).cast("long")
-    sizes = records.groupBy(bin_.alias("bin")).agg(F.sum(F.col("size") + 500).alias("bytes"))
+    sizes = pages.groupBy(bin_.alias("bin")).agg(F.sum(size).alias("bytes"))
     before = F.coalesce(F.sum("bytes").over(Window.orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    ranges = sizes.select("bin", F.floor(before / range_bytes).cast("long").alias("range"))
-    return records.withColumn("bin", bin_).join(ranges, "bin").drop("bin"), (total or 0) // range_bytes + 1
+    return bin_, sizes.select("bin", F.floor(before / range_bytes).cast("long").alias("range")), (total or 0) // range_bytes + 1
 
 
 def write_archives(pages: DataFrame, folder: str, range_bytes: int = RANGE_BYTES, file_bytes: int = FILE_BYTES,
@@ -125,10 +125,17 @@ def write_archives(pages: DataFrame, folder: str, range_bytes: int = RANGE_BYTES
 
         store, base = FileSystem.from_uri(temporary)
         store.create_dir(base, recursive=True)
-        out, name, state, last, repeat = None, None, None, object(), 0
+        out, name, state, last, repeat, known = None, None, None, object(), 0, {}
         for batch in batches:
             finished = []
             for r in batch.itertuples(index=False):
+                page_id = None if pd.isna(r.page_id) else int(r.page_id)
+                if page_id != last:
+                    last, repeat, known = page_id, -1, {}
+                if r.refers_to is not None:  # comes before the page's own row
+                    known[r.digest] = int(r.refers_to)
+                    continue
+                repeat += 1
                 if out is None or name[0] != r.range or state[1] >= file_bytes:
                     part = name[1] + 1 if name and name[0] == r.range else 0
                     if out is not None:
@@ -137,11 +144,9 @@ def write_archives(pages: DataFrame, folder: str, range_bytes: int = RANGE_BYTES
                     name, state = (r.range, part), [0, 0, hashlib.sha256()]
                     final = (f"pages-{r.range:08d}-{part:05d}.warc.gz", f"{uuid.uuid4().hex}")
                     out = store.open_output_stream(f"{base}/{final[1]}", compression=None)
-                page_id = None if pd.isna(r.page_id) else int(r.page_id)
-                repeat = repeat + 1 if page_id == last else 0
-                last = page_id
-                record = warc_record(page_id, r.url, (r.html or "").encode("utf-8", "replace"), r.size, r.digest,
-                                     None if pd.isna(r.refers_to) else int(r.refers_to), captured, repeat)
+                payload = (r.html or "").encode("utf-8", "replace")
+                first = known.get(hashlib.sha256(payload).hexdigest()) if known else None
+                record = warc_record(page_id, r.url, payload, first, captured, repeat)
                 member = gzip.compress(record, 6, mtime=0)
                 out.write(member)
                 state[0], state[1] = state[0] + 1, state[1] + len(member)
@@ -164,9 +169,13 @@ def write_archives(pages: DataFrame, folder: str, range_bytes: int = RANGE_BYTES
             yield batch
 
     columns = [c.split()[0] for c in MANIFEST.split(", ")]
-    records, ranges = id_ranges(with_revisits(pages), range_bytes)
-    written = (records.repartitionByRange(ranges, "range").sortWithinPartitions("range", "page_id", "url", "digest")
-               .select("range", F.col("page_id").cast("string"), "url", "html", "size", "digest",
+    pages = pages.select(F.col("page_id").cast("long"), "url", "html")
+    bin_, ranges, n = id_ranges(pages, range_bytes)
+    # Pages travel once, to their range of ids; what they revisit travels there as rows of its own.
+    rows = pages.unionByName(revisits(pages), allowMissingColumns=True).withColumn("bin", bin_).join(ranges, "bin")
+    written = (rows.repartitionByRange(n, "range")
+               .sortWithinPartitions("range", "page_id", F.col("refers_to").isNull(), "url", "html")
+               .select("range", F.col("page_id").cast("string"), "url", "html", "digest",
                        F.col("refers_to").cast("string")).mapInPandas(write, MANIFEST))
     written.write.parquet(f"{folder}/_written")  # what the successful attempts wrote, fixed before any renaming
     spark.read.parquet(f"{folder}/_written").mapInPandas(publish, MANIFEST).drop("temporary").write.parquet(
