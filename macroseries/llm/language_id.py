@@ -116,7 +116,8 @@ def predicted_language(text: Column, model: LanguageModel | None) -> Column:
             yield pd.DataFrame({"lang": [model.languages[k] for k in p.argmax(axis=1)], "score": p.max(axis=1)})
 
     lettered = F.coalesce(text.rlike("\\p{L}"), F.lit(False))
-    return F.when(lettered, predict(text)).otherwise(nothing)
+    # Marked so that a later filter on the result does not run it a second time.
+    return F.when(lettered, predict.asNondeterministic()(text)).otherwise(nothing)
 
 
 def third(doc_id: Column) -> Column:
