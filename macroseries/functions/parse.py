@@ -13,6 +13,7 @@ from macroseries.functions.text import strip_whitespace
 
 # A plain decimal number: optional sign, digits with an optional point, optional exponent.
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+ZERO_PATTERN = r"^[+-]?(0+\.?0*|\.0+)([eE][+-]?[0-9]+)?$"
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 
 
@@ -31,7 +32,9 @@ def parse_number(text: Column, precision: int, scale: int) -> tuple[Column, Colu
     stripped = strip_whitespace(text)
     number = is_number(text)
     # decimal(38, scale) holds every value that could fit the target, already rounded.
-    wide = F.when(number, stripped.try_cast(f"decimal(38,{scale})"))
+    # Zero is zero whatever its exponent, which the cast does not see.
+    wide = F.when(stripped.rlike(ZERO_PATTERN), F.lit(0).cast(f"decimal(38,{scale})")).when(
+        number, stripped.try_cast(f"decimal(38,{scale})"))
     limit = F.lit(10 ** (precision - scale)).cast(f"decimal({precision - scale + 1},0)")
     fits = wide.isNotNull() & (F.abs(wide) < limit)
     value = F.when(fits, wide.cast(f"decimal({precision},{scale})"))
@@ -88,17 +91,16 @@ def parse_year_month(year_text: Column, month_text: Column) -> Column:
                    F.lpad(month_num.cast("string"), 2, "0"), F.lit("-01"))
     return F.when(valid, F.try_to_date(iso, "yyyy-MM-dd"))
 
-
-
-# Split on commas that are outside double quotes (an even number of quotes follows).
-_CSV_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A comma and the field after it, read from the left: quoted parts may hold commas, and a quote that is never
+# closed reaches to the end of the line.
+_CSV_FIELD = r',((?:[^",]++|"[^"]*+(?:"|$))*+)'
 
 
 def csv_fields(line: Column) -> Column:
     """Fields of one CSV line: a leading byte-order mark dropped, split on commas
     outside double quotes, quotes removed."""
     no_bom = F.regexp_replace(line, r"^\x{FEFF}", "")
-    return F.transform(F.split(no_bom, _CSV_SPLIT, -1), lambda f: F.regexp_replace(f, '"', ""))
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), no_bom), F.lit(_CSV_FIELD), F.lit(1)), lambda f: F.regexp_replace(f, '"', ""))
 
 
 def parse_millions(text: Column) -> Column:
