@@ -14,6 +14,7 @@ attempt number to ``(status, body, error)``. The default uses HTTP GET.
 
 from __future__ import annotations
 
+import http.client
 import sys
 import time
 import urllib.error
@@ -30,7 +31,7 @@ from macroseries.sources import pages
 PAGE_URL = "https://api.worldbank.org/v2/country/{country}/indicator/{code}?format=json&per_page={per_page}&page={page}"
 CUBE_URL = "https://openstat.psa.gov.ph/PXWeb/api/v1/en/{path}"
 DEFAULT_PER_PAGE = 100
-RETRY_STATUSES = (429, 500, 502, 503, 504)
+RESPONSES_AT_ONCE = 20
 
 RESPONSE_COLUMNS = "http_status int, body string, error string, attempts int, fetched_at timestamp"
 
@@ -65,7 +66,7 @@ def http_transport(timeout: float = 30.0) -> Transport:
                 return resp.status, resp.read().decode("utf-8"), None
         except urllib.error.HTTPError as exc:
             return exc.code, None, str(exc)
-        except (urllib.error.URLError, OSError) as exc:
+        except (urllib.error.URLError, http.client.HTTPException, OSError, UnicodeDecodeError) as exc:
             return None, None, str(exc)
 
     return get
@@ -103,20 +104,23 @@ def follow_up_requests(first_responses: DataFrame, per_page: int = DEFAULT_PER_P
 def _fetcher(transport: Transport, max_attempts: int, min_wait: float, max_wait: float):
     def fetch_all(batches):
         for pdf in batches:
-            out = []
+            columns, out = [*pdf.columns, "http_status", "body", "error", "attempts", "fetched_at"], []
             for request in pdf.to_dict("records"):
+                if len(out) == RESPONSES_AT_ONCE:  # bodies can be large
+                    yield pd.DataFrame(out, columns=columns)
+                    out = []
                 status = body = error = None
                 attempt = 0
                 while attempt < max_attempts:
                     attempt += 1
                     status, body, error = transport(request, attempt)
-                    if status is not None and status not in RETRY_STATUSES:
+                    if status is not None and status < 400:
                         break
                     if attempt < max_attempts:
                         time.sleep(min(max_wait, min_wait * 2 ** (attempt - 1)))
                 out.append({**request, "http_status": status, "body": body, "error": error, "attempts": attempt,
                             "fetched_at": pd.Timestamp.now(tz="UTC").tz_localize(None)})
-            yield pd.DataFrame(out, columns=list(pdf.columns) + ["http_status", "body", "error", "attempts", "fetched_at"])
+            yield pd.DataFrame(out, columns=columns)
 
     return fetch_all
 
