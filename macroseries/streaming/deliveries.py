@@ -2,14 +2,15 @@
 
 A file stream of delivery files feeds ``foreachBatch``. Each micro-batch is validated
 and reduced to its latest revision per key, then merged into the newest committed
-version of the raw table, which is written as a new version folder ``v=<batch id>``.
-Progress lives in the stream checkpoint, so a stopped stream resumes where it stopped.
+version of the raw table, which is written as the next version folder ``v=<n>``. Rejected
+rows are quarantined with their reasons. Progress lives in the stream checkpoint, so a stopped
+stream resumes where it stopped.
 
 Revisions can arrive out of order, so the table keeps each touched key's winning
 revision (delivery time, batch, line) and a later micro-batch only replaces a row
-with a newer revision. That makes applying a micro-batch idempotent: a replayed
-batch rewrites its own version from the same base and gives the same table. There
-is no watermark; a revision of any age applies.
+with a newer revision. That makes applying a micro-batch idempotent: replaying it, or
+starting anew with an empty checkpoint, changes nothing and loses nothing. There is no
+watermark; a revision of any age applies.
 
 Each version is written bucketed and sorted by the key, so the next micro-batch's merge
 scans the stored table without shuffling it; only the (small) batch is shuffled into the
@@ -74,12 +75,12 @@ def with_revision(raw: DataFrame) -> DataFrame:
 
 
 def apply_batch(state: DataFrame, deliveries: DataFrame, kind: DeliveryKind) -> DataFrame:
-    """Merge one micro-batch into the state table (raw columns plus each key's revision).
+    """Merge one checked micro-batch into the state table (raw columns plus each key's revision).
 
     A key's row is replaced only when the batch's winning revision is newer than the
     stored one; the replaced row is stamped with the winner's delivery time.
     """
-    valid = kind.conform(kind.checks(deliveries)).drop("delivery_id")
+    valid = kind.conform(deliveries).drop("delivery_id")
     winners = latest_per_key(valid, kind.key, DELIVERY_ORDER)
     b_cols = [c for c in winners.columns if c not in kind.key]
     b = winners.select(*kind.key, *[F.col(c).alias(f"b_{c}") for c in b_cols]).withColumn("_b", F.lit(True))
@@ -117,14 +118,14 @@ def write_state(state: DataFrame, table_root: str, version: int, key, buckets: i
      .option("path", f"{table_root}/v={version}").saveAsTable(_version_table(table_root, version)))
 
 
-def read_state(spark: SparkSession, table_root: str, before: int | None = None, key=None,
-               schema=None, buckets: int | None = None) -> DataFrame | None:
-    """The newest committed version of the stream's table (older than ``before``), or None.
+def read_state(spark: SparkSession, table_root: str, key=None, schema=None,
+               buckets: int | None = None) -> DataFrame | None:
+    """The newest committed version of the stream's table, or None.
 
     A version written by an earlier session is registered again over its folder, with its
     bucketing, so reads keep the co-partitioned layout.
     """
-    versions = [v for v in committed_versions(spark, table_root) if before is None or v < before]
+    versions = committed_versions(spark, table_root)
     if not versions:
         return None
     version = max(versions)
@@ -140,28 +141,35 @@ def read_state(spark: SparkSession, table_root: str, before: int | None = None,
 
 
 def stream_deliveries(spark: SparkSession, landing: str, initial_raw: DataFrame, table_root: str,
-                      checkpoint: str, kind: DeliveryKind, files_per_batch: int = 1,
+                      checkpoint: str, kind: DeliveryKind, files_per_batch: int | None = None,
                       buckets: int | None = None) -> DataFrame:
     """Run the delivery stream over every file in ``landing`` until it is consumed; return
     the final raw table.
 
     ``initial_raw`` is the table the stream starts from when ``table_root`` holds no
     version yet. Re-running with the same checkpoint resumes after the last committed
-    micro-batch.
+    micro-batch. A micro-batch takes all files that are there, or ``files_per_batch``. Rejected rows
+    go to ``<table_root>/rejected/<stream>/batch=<id>`` with their ``errors``; a replay overwrites its own.
     """
     schema = spark.read.parquet(landing).schema
     seed = with_revision(initial_raw.select(*kind.columns))
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        state = read_state(spark, table_root, before=batch_id, key=kind.key, schema=seed.schema, buckets=buckets)
+        state = read_state(spark, table_root, key=kind.key, schema=seed.schema, buckets=buckets)
         if state is None:
             state = seed
-        write_state(apply_batch(state, batch, kind), table_root, batch_id, kind.key, buckets)
-
+        checked = kind.checks(batch)
+        (checked.where(F.size("errors") > 0).select(*batch.columns, "errors").dropDuplicates(["delivery_id"])
+         .write.mode("overwrite").parquet(f"{table_root}/rejected/{stream}/batch={batch_id}"))
+        version = max(committed_versions(spark, table_root), default=-1) + 1
+        write_state(apply_batch(state, checked, kind), table_root, version, kind.key, buckets)
+
+    stream = f"{zlib.crc32(checkpoint.encode()):08x}"
+    limits = {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
     query = (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .options(**limits)
         .parquet(landing)
         .writeStream.foreachBatch(apply)
         .option("checkpointLocation", checkpoint)
