@@ -20,11 +20,9 @@ SERIES_KEY = ("country_code", "source", "series_code")
 
 def select_series(staged: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Staged rows of every catalogued series that feeds a mart column, named by that column.
-
-    The catalogue is a fixed list of known series (tens of rows), so it is broadcast.
     """
     targets = catalogue.where(F.col("target_column").isNotNull()).select("source", "series_code", "target_column")
-    return staged.join(F.broadcast(targets), ["source", "series_code"]).select(
+    return staged.join(targets, ["source", "series_code"]).select(
         "target_column", "country_code", "period_date", "period_year", "value"
     )
 

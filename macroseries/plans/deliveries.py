@@ -46,7 +46,7 @@ from macroseries.schemas import (
     REMITTANCE_UPDATES,
     column_names,
 )
-from macroseries.sources.tables import new_run_folder, read_feed, read_table, write_raw_table, write_table
+from macroseries.sources.tables import new_run_folder, read_table, write_raw_table, write_table
 
 INDICATOR_DELIVERIES = "indicator_deliveries"
 REMITTANCE_DELIVERIES = "remittance_deliveries"
@@ -106,7 +106,7 @@ _PARSED = ("_code", "_period_date", "_value", "_usd", "_pct", "_count", "_countr
 
 
 def _upsert_job(spark, tables_dir, delivery_table, raw_table, ddl, checks, merge, load_time, folder):
-    deliveries = read_feed(spark, tables_dir, delivery_table)
+    deliveries = read_table(spark, tables_dir, delivery_table)
     raw = read_raw_or_empty(spark, tables_dir, raw_table, ddl)
     load_time = load_time or latest_arrival(read_table(spark, tables_dir, delivery_table), "delivered_at")
     folder = folder or new_run_folder(spark, f"upsert_{delivery_table}")
@@ -149,13 +149,13 @@ def upserted_raw_remittances(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def normalized_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each delivery's series code stripped of edge white space of every kind and upper-cased."""
-    d = distinct_deliveries(read_feed(spark, tables_dir, INDICATOR_DELIVERIES))
+    d = distinct_deliveries(read_table(spark, tables_dir, INDICATOR_DELIVERIES))
     return d.select("delivery_id", normalize_code(F.col("series_code")).alias("series_code"))
 
 
 def parsed_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each delivery's value text as ``decimal(20,6)`` with an overflow flag."""
-    d = distinct_deliveries(read_feed(spark, tables_dir, INDICATOR_DELIVERIES))
+    d = distinct_deliveries(read_table(spark, tables_dir, INDICATOR_DELIVERIES))
     value, overflow = parse_number(F.col("value"), 20, 6)
     return d.select("delivery_id", value.alias("value"), overflow.alias("overflow"))
 
@@ -164,7 +164,7 @@ def parsed_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Period text of both delivery tables as the period's first day, or null."""
     parts = []
     for name in (INDICATOR_DELIVERIES, REMITTANCE_DELIVERIES):
-        d = distinct_deliveries(read_feed(spark, tables_dir, name).select("delivery_id", "period"))
+        d = distinct_deliveries(read_table(spark, tables_dir, name).select("delivery_id", "period"))
         parts.append(d.select(F.lit(name).alias("table_name"), "delivery_id",
                               parse_period(F.col("period")).alias("period_date")))
     return parts[0].unionByName(parts[1])
@@ -172,19 +172,19 @@ def parsed_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def validated_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(delivery_id, valid, errors)`` for every distinct indicator delivery."""
-    d = distinct_deliveries(read_feed(spark, tables_dir, INDICATOR_DELIVERIES))
+    d = distinct_deliveries(read_table(spark, tables_dir, INDICATOR_DELIVERIES))
     return validation_report(with_indicator_checks(d))
 
 
 def validated_remittances(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(delivery_id, valid, errors)`` for every distinct remittance delivery."""
-    d = distinct_deliveries(read_feed(spark, tables_dir, REMITTANCE_DELIVERIES))
+    d = distinct_deliveries(read_table(spark, tables_dir, REMITTANCE_DELIVERIES))
     return validation_report(with_remittance_checks(d))
 
 
 def conformed_indicator_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid indicator deliveries as records of the raw table's schema (one per delivery)."""
-    d = distinct_deliveries(read_feed(spark, tables_dir, INDICATOR_DELIVERIES))
+    d = distinct_deliveries(read_table(spark, tables_dir, INDICATOR_DELIVERIES))
     return conformed_indicators(with_indicator_checks(d)).drop(*DELIVERY_ORDER)
 
 
@@ -199,7 +199,7 @@ def rejection_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     per_batch = Window.partitionBy("batch_id")
     parts = []
     for name, checks in ((INDICATOR_DELIVERIES, with_indicator_checks), (REMITTANCE_DELIVERIES, with_remittance_checks)):
-        checked = checks(distinct_deliveries(read_feed(spark, tables_dir, name)))
+        checked = checks(distinct_deliveries(read_table(spark, tables_dir, name)))
         counted = (
             checked.select("batch_id", "delivered_at",
                            F.explode(F.concat(F.array(F.lit(marker)), F.col("errors"))).alias("reason"))
@@ -220,7 +220,7 @@ def rejection_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def revision_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per indicator key: how many valid deliveries, when, and how the value moved from the
     first revision to the winning one."""
-    d = distinct_deliveries(read_feed(spark, tables_dir, INDICATOR_DELIVERIES))
+    d = distinct_deliveries(read_table(spark, tables_dir, INDICATOR_DELIVERIES))
     valid = conformed_indicators(with_indicator_checks(d))
     order = F.struct(*[F.col(c) for c in DELIVERY_ORDER])
     row = F.struct(F.col("delivered_at").alias("at"), F.col("value").alias("v"))
@@ -240,7 +240,7 @@ def revision_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def release_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Timeliness of indicator feeds: per entity and series, how many days after the start of
     their period the valid deliveries arrived (fewest, most and mean, to one place)."""
-    d = distinct_deliveries(read_feed(spark, tables_dir, INDICATOR_DELIVERIES))
+    d = distinct_deliveries(read_table(spark, tables_dir, INDICATOR_DELIVERIES))
     valid = conformed_indicators(with_indicator_checks(d))
     lag = F.datediff(F.to_date("delivered_at"), F.col("period_date"))
     mean = F.round(F.sum(lag).cast("decimal(38,0)") / F.count(F.lit(1)), 1).cast("double")

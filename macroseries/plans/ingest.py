@@ -29,7 +29,7 @@ from macroseries.schemas import (
     column_names,
 )
 from macroseries.sources import cubes, csv_lines, pages
-from macroseries.sources.tables import new_run_folder, read_feed, read_table, write_raw_table, write_table
+from macroseries.sources.tables import new_run_folder, read_table, write_raw_table, write_table
 
 DEFAULT_START_YEAR = 2000
 ALL_SOURCES = ("WORLD_BANK", "PSA", "BSP")
@@ -37,8 +37,7 @@ ALL_SOURCES = ("WORLD_BANK", "PSA", "BSP")
 
 def _catalogue(spark, tables_dir, source):
     cat = read_table(spark, tables_dir, "series_catalogue").where(F.col("source") == source)
-    # The catalogue is a fixed list of known series (tens of rows): safe to broadcast.
-    return F.broadcast(cat.select("series_code", "series_name", "unit", "frequency"))
+    return cat.select("series_code", "series_name", "unit", "frequency")
 
 
 # ---- indicator pages ----------------------------------------------------------------------
@@ -46,7 +45,7 @@ def _catalogue(spark, tables_dir, source):
 
 def checked_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored indicator pages, parsed and marked usable or not."""
-    return pages.with_usability(read_feed(spark, tables_dir, "indicator_pages"))
+    return pages.with_usability(read_table(spark, tables_dir, "indicator_pages"))
 
 
 def indicator_page_records(spark: SparkSession, tables_dir: str, start_year: int = DEFAULT_START_YEAR,
@@ -115,13 +114,13 @@ def remittance_measures(checked: DataFrame, start_year: int = DEFAULT_START_YEAR
 
 def merge_remittance_measures(spark: SparkSession, tables_dir: str, start_year: int = DEFAULT_START_YEAR) -> DataFrame:
     """Join the paged remittance dollar and percent series per entity and year (failed series kept)."""
-    checked = pages.with_usability(read_feed(spark, tables_dir, "indicator_pages"))
+    checked = pages.with_usability(read_table(spark, tables_dir, "indicator_pages"))
     return remittance_measures(checked, start_year)
 
 
 def period_spine(spark: SparkSession, tables_dir: str, start_year: int = DEFAULT_START_YEAR) -> DataFrame:
     """Distinct years per entity present in either paged remittance measure."""
-    checked = pages.with_usability(read_feed(spark, tables_dir, "indicator_pages"))
+    checked = pages.with_usability(read_table(spark, tables_dir, "indicator_pages"))
     pts = pages.points(checked.where(F.col("indicator_code").isin(*REMITTANCE_CODES)), start_year, 38, 0)
     return pts.select("country_code", F.col("year").alias("period_year")).distinct()
 
@@ -164,7 +163,7 @@ def ingest_remittance_pages(spark: SparkSession, tables_dir: str, start_year: in
 
 def latest_cube_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The decoded national slice of the latest usable data cube of each catalogued series."""
-    responses = read_feed(spark, tables_dir, "cube_responses")
+    responses = read_table(spark, tables_dir, "cube_responses")
     cat = _catalogue(spark, tables_dir, "PSA")
     latest = cubes.latest_usable_data(responses.join(cat.select("series_code"), "series_code", "left_semi"))
     return cubes.decode_cubes(latest)
@@ -174,6 +173,9 @@ def cube_records(spark: SparkSession, tables_dir: str, decoded: DataFrame | None
     """National-slice records of the latest usable data cube of each catalogued series."""
     cat = _catalogue(spark, tables_dir, "PSA")
     decoded = decoded if decoded is not None else latest_cube_rows(spark, tables_dir)
+    # Two labels can name one period, as 2024 and 2024M01 do: a value wins over none, then the finer label.
+    order = F.struct(F.col("value").isNotNull().alias("known"), F.length("time_label").alias("detail"), "time_label")
+    decoded = decoded.groupBy("country_code", "series_code", "period_date").agg(F.max_by("value", order).alias("value"))
     return decoded.join(cat, "series_code").select(
         F.lit("PSA").alias("source"), "series_code", "series_name", "period_date", "frequency",
         "value", "unit", "country_code", F.lit(None).cast("string").alias("notes"),
@@ -196,7 +198,7 @@ def ingest_cube_series(spark: SparkSession, tables_dir: str, load_time=None, fol
 
 def csv_records(spark: SparkSession, tables_dir: str, start_year: int = DEFAULT_START_YEAR) -> DataFrame:
     """Monthly remittance records from CSV lines; a repeated month takes the latest file line."""
-    lines = read_feed(spark, tables_dir, "remittance_csv_lines")
+    lines = read_table(spark, tables_dir, "remittance_csv_lines")
     rows = csv_lines.read_monthly_csv(lines, start_year).join(
         lines.select("line_id", "received_at"), "line_id"
     )
@@ -282,7 +284,7 @@ def union_sources(spark: SparkSession, tables_dir: str, sources=("WORLD_BANK", "
     """Decoded indicator records of the chosen sources concatenated, duplicates kept."""
     parts = []
     if "WORLD_BANK" in sources:
-        checked = pages.with_usability(read_feed(spark, tables_dir, "indicator_pages"))
+        checked = pages.with_usability(read_table(spark, tables_dir, "indicator_pages"))
         cat = _catalogue(spark, tables_dir, "WORLD_BANK").where(~F.col("series_code").isin(*REMITTANCE_CODES))
         complete = pages.series_status(checked).where("complete").select(*pages.SERIES)
         pts = pages.points(checked, start_year).join(complete, list(pages.SERIES), "left_semi")
@@ -303,12 +305,12 @@ def unknown_series_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Series codes arriving in feeds and deliveries that the catalogue does not list, with row counts."""
     from macroseries.functions.text import normalize_code
 
-    cat = F.broadcast(read_table(spark, tables_dir, "series_catalogue").select("series_code"))
+    cat = read_table(spark, tables_dir, "series_catalogue").select("series_code")
     feeds = [
-        ("indicator_deliveries", read_feed(spark, tables_dir, "indicator_deliveries")
+        ("indicator_deliveries", read_table(spark, tables_dir, "indicator_deliveries")
          .select(normalize_code(F.col("series_code")).alias("series_code"))),
-        ("indicator_pages", read_feed(spark, tables_dir, "indicator_pages").select(F.col("indicator_code").alias("series_code"))),
-        ("cube_responses", read_feed(spark, tables_dir, "cube_responses").select("series_code")),
+        ("indicator_pages", read_table(spark, tables_dir, "indicator_pages").select(F.col("indicator_code").alias("series_code"))),
+        ("cube_responses", read_table(spark, tables_dir, "cube_responses").select("series_code")),
     ]
     out = None
     for name, codes in feeds:
@@ -324,42 +326,42 @@ def unknown_series_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def expand_page_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Follow-up page requests each series needs, from its first page's page count."""
-    return pages.expand_pages(pages.with_usability(read_feed(spark, tables_dir, "indicator_pages")))
+    return pages.expand_pages(pages.with_usability(read_table(spark, tables_dir, "indicator_pages")))
 
 
 def decoded_indicator_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every point of every usable indicator page."""
-    return pages.decode_indicator_pages(read_feed(spark, tables_dir, "indicator_pages"), DEFAULT_START_YEAR)
+    return pages.decode_indicator_pages(read_table(spark, tables_dir, "indicator_pages"), DEFAULT_START_YEAR)
 
 
 def planned_cube_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Codes to request per cube dimension, from the stored metadata cubes."""
-    return cubes.plan_cube_requests(read_feed(spark, tables_dir, "cube_responses"))
+    return cubes.plan_cube_requests(read_table(spark, tables_dir, "cube_responses"))
 
 
 def decoded_cubes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The national slice over time of every usable data cube."""
-    return cubes.decode_jsonstat(read_feed(spark, tables_dir, "cube_responses"))
+    return cubes.decode_jsonstat(read_table(spark, tables_dir, "cube_responses"))
 
 
 def monthly_csv_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dollar amounts of the data lines of every remittance CSV file."""
-    return csv_lines.read_monthly_csv(read_feed(spark, tables_dir, "remittance_csv_lines"), DEFAULT_START_YEAR)
+    return csv_lines.read_monthly_csv(read_table(spark, tables_dir, "remittance_csv_lines"), DEFAULT_START_YEAR)
 
 
 def csv_line_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The month date of each CSV line's year and month fields, or null."""
-    return csv_lines.with_fields(read_feed(spark, tables_dir, "remittance_csv_lines")).select("line_id", "period_date")
+    return csv_lines.with_fields(read_table(spark, tables_dir, "remittance_csv_lines")).select("line_id", "period_date")
 
 
 def csv_line_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The dollar amount of each CSV line's total field, or null."""
-    return csv_lines.with_fields(read_feed(spark, tables_dir, "remittance_csv_lines")).select("line_id", "remittance_usd")
+    return csv_lines.with_fields(read_table(spark, tables_dir, "remittance_csv_lines")).select("line_id", "remittance_usd")
 
 
 def csv_file_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines, data rows and dropped lines per delivered CSV file."""
-    return csv_lines.file_outcomes(read_feed(spark, tables_dir, "remittance_csv_lines"), DEFAULT_START_YEAR)
+    return csv_lines.file_outcomes(read_table(spark, tables_dir, "remittance_csv_lines"), DEFAULT_START_YEAR)
 
 
 def indicator_pages_table(spark: SparkSession, tables_dir: str) -> DataFrame:

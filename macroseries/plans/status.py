@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import logging
+import uuid
 
+from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -134,66 +136,66 @@ def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 RAW_DATABASE = "raw"
 
 
-def _table_exists(spark: SparkSession, name: str) -> bool:
-    return spark.catalog.tableExists(f"{RAW_DATABASE}.{name}")
-
-
-def ensure_tables(spark: SparkSession, warehouse: str, attach_from: str | None = None) -> DataFrame:
+def ensure_tables(spark: SparkSession, warehouse: str, attach_from: str | None = None,
+                  database: str = RAW_DATABASE) -> DataFrame:
     """Create the raw database and both raw tables when missing; existing tables are left alone.
 
     A missing table is created empty as a Parquet table under ``warehouse``, or, when
     ``attach_from`` holds a stored copy, over that copy. Files are ordered by the key on
     write, which stands in for the key indexes of a row store.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {RAW_DATABASE} LOCATION '{warehouse}/{RAW_DATABASE}.db'")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{warehouse}/{database}.db'")
     created = []
     for name, ddl in ((RAW_INDICATORS, RAW_INDICATOR_COLUMNS), (RAW_REMITTANCES, RAW_REMITTANCE_COLUMNS)):
-        if _table_exists(spark, name):
+        if spark.catalog.tableExists(f"{database}.{name}"):
             created.append((name, False))
             continue
-        location = f"{warehouse}/{RAW_DATABASE}.db/{name}"
+        location = f"{warehouse}/{database}.db/{name}"
         if attach_from is not None:
             source = read_table(spark, attach_from, name)
             source.sortWithinPartitions(*(INDICATOR_KEY if name == RAW_INDICATORS else REMITTANCE_KEY)).write.parquet(location)
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {RAW_DATABASE}.{name} ({ddl}) USING parquet LOCATION '{location}'")
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{name} ({ddl}) USING parquet LOCATION '{location}'")
         created.append((name, True))
     flags = spark.createDataFrame(created, "table_name string, created boolean")
     counts = quality.union_all([
-        spark.table(f"{RAW_DATABASE}.{name}").agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
+        spark.table(f"{database}.{name}").agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
         for name, _ in created
     ])
     return flags.join(counts, "table_name").select("table_name", "created", "rows")
 
 
-def reset_raw(spark: SparkSession, confirm: bool = False) -> None:
-    """Drop the raw database and its tables from the catalog. Refuses without ``confirm``.
+def reset_raw(spark: SparkSession, confirm: bool = False, database: str = RAW_DATABASE) -> None:
+    """Drop ``database`` with its raw tables. Refuses without ``confirm``.
 
-    Tables are external, so their files stay where they are; the marts stay until rebuilt.
+    Spark removes the folder it created for the database, so every raw row is lost; the marts stay until rebuilt.
     """
     if not confirm:
         raise ValueError("reset_raw drops every raw table; call it with confirm=True")
-    spark.sql(f"DROP DATABASE IF EXISTS {RAW_DATABASE} CASCADE")
+    spark.sql(f"DROP DATABASE IF EXISTS {database} CASCADE")
+
+
+def _own_database() -> str:
+    """A database name that no one else uses."""
+    return f"{RAW_DATABASE}_{uuid.uuid4().hex[:12]}"
 
 
 def ensured_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Create the raw tables in a fresh warehouse folder over copies of the stored tables,
-    then ensure them again: the second call finds them and leaves their rows alone."""
-    folder = new_run_folder(spark, "ensure_tables")
-    reset_raw(spark, confirm=True)
-    ensure_tables(spark, folder, attach_from=tables_dir)
-    return ensure_tables(spark, folder)
+    """Create the raw tables in a new database over copies of the stored tables, then ensure them again:
+    the second call finds them and leaves their rows alone."""
+    folder, database = new_run_folder(spark, "ensure_tables"), _own_database()
+    ensure_tables(spark, folder, attach_from=tables_dir, database=database)
+    return ensure_tables(spark, folder, database=database)
 
 
 def reset_and_recreate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Attach the raw tables, drop them after confirmation, and recreate them empty:
-    rows before and after per table."""
-    folder = new_run_folder(spark, "reset_raw")
-    reset_raw(spark, confirm=True)
-    before = ensure_tables(spark, folder, attach_from=tables_dir).select("table_name", F.col("rows").alias("rows_before"))
+    """Attach copies of the raw tables in a new database, drop it, and recreate the tables empty: rows before
+    and after per table. The session's own raw database is not touched."""
+    folder, database = new_run_folder(spark, "reset_raw"), _own_database()
+    before = ensure_tables(spark, folder, tables_dir, database).select("table_name", F.col("rows").alias("rows_before"))
     before = spark.createDataFrame(before.collect(), "table_name string, rows_before bigint")
-    reset_raw(spark, confirm=True)
-    after = ensure_tables(spark, f"{folder}/recreated").select("table_name", F.col("rows").alias("rows_after"))
-    return before.join(after, "table_name")
+    reset_raw(spark, confirm=True, database=database)
+    after = ensure_tables(spark, f"{folder}/recreated", database=database)
+    return before.join(after.select("table_name", F.col("rows").alias("rows_after")), "table_name")
 
 
 # ---- ad-hoc reads ------------------------------------------------------------------------------
@@ -213,12 +215,23 @@ def register_views(spark: SparkSession, raw_ind: DataFrame, raw_rem: DataFrame,
             df.createOrReplaceTempView(name)
 
 
+def _writes(plan) -> bool:
+    """Whether a parsed plan (a JVM object) holds a command or an insert at any depth."""
+    loader = plan.getClass().getClassLoader()
+    kinds = [loader.loadClass(f"org.apache.spark.sql.catalyst.plans.logical.{k}") for k in ("Command", "ParsedStatement")]
+    children = plan.children()
+    return any(k.isInstance(plan) for k in kinds) or any(_writes(children.apply(i)) for i in range(children.size()))
+
+
 def run_read_only(spark: SparkSession, query: str, args: dict | None = None) -> DataFrame:
-    """Run one read-only statement (SELECT, WITH or VALUES) in Spark SQL; anything else is refused."""
-    head = query.lstrip().split(None, 1)[0].upper() if query.strip() else ""
-    if head not in ("SELECT", "WITH", "VALUES", "(") or ";" in query.strip().rstrip(";"):
+    """Run one query in Spark SQL; statements that write, define or set anything are refused."""
+    try:
+        refused = _writes(spark._jsparkSession.sessionState().sqlParser().parsePlan(query))
+    except ParseException as exc:
+        raise ValueError(f"only a single read-only query is accepted: {exc}") from exc
+    if refused:
         raise ValueError("only a single read-only query is accepted")
-    return spark.sql(query.strip().rstrip(";"), args=args)
+    return spark.sql(query, args=args)
 
 
 def adhoc_sql(spark: SparkSession, tables_dir: str, query: str = STATUS_QUERY) -> DataFrame:

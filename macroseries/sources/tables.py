@@ -96,24 +96,6 @@ def committed_versions(spark: SparkSession, root: str) -> list[int]:
     return sorted(versions)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a text-heavy input over every core before CPU-bound parsing.
-
-    A small file with one row group is read by one task; when an input arrives in fewer
-    partitions than the cluster's parallelism, a round-robin repartition lets every core
-    parse. Inputs that already have enough partitions are left as they are.
-    """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
-
-
-def read_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A stored feed table of raw text (bodies, lines or delivered fields), spread for parsing."""
-    return spread(read_table(spark, folder, name))
-
-
 def qualified_uri(spark: SparkSession, path: str) -> str:
     """``path`` as a full URI on the file system that Spark resolves it on, so that code outside Spark's
     readers and writers reaches the same files."""
