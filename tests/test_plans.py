@@ -10,7 +10,7 @@ import io
 import pytest
 
 from macroseries.plans import deliveries, marts, series
-from macroseries.sources.tables import read_feed, read_table
+from macroseries.sources.tables import read_table
 from tests.support import rows_of_spark
 
 
@@ -33,7 +33,7 @@ def _jobs(spark, tables):
         "rolling_average": series.rolling_means(spark, tables),
         "latest_values": series.latest_values(spark, tables),
         "annual_average": series.annual_averages(spark, tables),
-        "merge_deliveries": deliveries.merge_indicator_deliveries(ind, read_feed(spark, tables, "indicator_deliveries"),
+        "merge_deliveries": deliveries.merge_indicator_deliveries(ind, read_table(spark, tables, "indicator_deliveries"),
                                                                   dt.datetime(2025, 1, 1)),
     }
 
