@@ -37,3 +37,13 @@ def percent_change(change: Column, base: Column, places: int = 2) -> Column:
 def percent_share(part: Column, whole: Column, places: int = 2) -> Column:
     """``round(part / whole * 100, places)`` as a double; null when either is null or whole is 0."""
     return percent_change(part, whole, places)
+
+
+def exact_percent(part: Column, whole: Column) -> Column:
+    """``round(part / whole * 100, 2)`` as a double for wide sums of the same scale, where a decimal
+    division would round twice. Null when either is null or ``whole`` is 0."""
+    base = F.abs(F.when(whole != 0, whole))
+    scaled = F.abs(part) * F.lit(10_000).cast("decimal(5,0)")
+    rest = scaled % base
+    steps = (scaled - rest) / base + F.when(rest * 2 >= base, 1).otherwise(0)
+    return (F.signum(part) * F.signum(whole) * steps.cast("double") / 100).cast("double")
