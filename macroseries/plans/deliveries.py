@@ -26,6 +26,7 @@ from macroseries.functions.exact_sql import (
 from macroseries.functions.parse import parse_number, parse_period
 from macroseries.functions.text import normalize_code
 from macroseries.operators.merge import latest_per_key, upsert
+from macroseries.operators.staging import staged_country
 from macroseries.operators.validate import (
     DELIVERY_ORDER,
     conformed_indicators,
@@ -46,22 +47,13 @@ from macroseries.schemas import (
     REMITTANCE_UPDATES,
     column_names,
 )
-from macroseries.sources.tables import new_run_folder, read_table, write_raw_table, write_table
+from macroseries.sources.store import TableStore
+from macroseries.sources.tables import new_run_folder, read_table, write_table
 
 INDICATOR_DELIVERIES = "indicator_deliveries"
 REMITTANCE_DELIVERIES = "remittance_deliveries"
 
 
-def read_raw_or_empty(spark: SparkSession, tables_dir: str, name: str, ddl: str) -> DataFrame:
-    """A stored raw table, or an empty one of its schema when it does not exist yet."""
-    try:
-        return read_table(spark, tables_dir, name)
-    except Exception as exc:  # the table is created on first load
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-        return spark.createDataFrame([], ddl)
-
-
 def latest_arrival(df: DataFrame, column: str) -> _dt.datetime:
     """The newest arrival time in an input, used as the default load time of a run."""
     value = df.agg(F.max(column)).first()[0]
@@ -75,6 +67,7 @@ class UpsertResult:
     table: DataFrame
     input_rows: int
     rejected: DataFrame
+    entities: DataFrame  # country_code of every entity, as staged, that a valid delivery touched
 
 
 def merge_indicator_deliveries(raw: DataFrame, deliveries: DataFrame, load_time=None,
@@ -105,33 +98,35 @@ def merge_remittance_deliveries(raw: DataFrame, deliveries: DataFrame, load_time
 _PARSED = ("_code", "_period_date", "_value", "_usd", "_pct", "_count", "_country")
 
 
-def _upsert_job(spark, tables_dir, delivery_table, raw_table, ddl, checks, merge, load_time, folder):
+def _upsert_job(spark, tables_dir, delivery_table, raw_table, ddl, checks, merge, load_time, store):
     deliveries = read_table(spark, tables_dir, delivery_table)
-    raw = read_raw_or_empty(spark, tables_dir, raw_table, ddl)
-    load_time = load_time or latest_arrival(read_table(spark, tables_dir, delivery_table), "delivered_at")
-    folder = folder or new_run_folder(spark, f"upsert_{delivery_table}")
+    folder = new_run_folder(spark, f"upsert_{delivery_table}")
+    store = store or TableStore(spark, folder, tables_dir)
+    load_time = load_time or latest_arrival(deliveries, "delivered_at")
     # Parse and validate once; both the quarantine and the merge read the written result.
     checked = write_table(checks(deliveries), f"{folder}/checked_{delivery_table}")
     rejected = checked.where(F.size("errors") > 0).dropDuplicates(["delivery_id"]).drop(
         *[c for c in _PARSED if c in checked.columns])
     rejected = write_table(rejected, f"{folder}/rejected_{delivery_table}")
-    merged = merge(raw, checked, load_time, checked=True).drop("_touched")
-    table = write_raw_table(merged, f"{folder}/{raw_table}", raw_table)
-    return UpsertResult(table, checked.count(), rejected)
+    merged = merge(store.raw(raw_table, ddl), checked, load_time, checked=True).drop("_touched")
+    entities = checked.where(F.size("errors") == 0).select(staged_country(F.col("_country")).alias("country_code"))
+    return UpsertResult(store.write_raw(merged, raw_table), checked.count(), rejected, entities.distinct())
 
 
 def upsert_indicator_deliveries(spark: SparkSession, tables_dir: str, load_time=None,
-                                folder: str | None = None) -> UpsertResult:
-    """Validate indicator deliveries, quarantine rejects, merge the latest revisions, write raw_indicators."""
+                                store: TableStore | None = None) -> UpsertResult:
+    """Validate indicator deliveries, quarantine rejects and merge the latest revisions into the
+    raw_indicators of ``store`` (a new store for this run when none is given)."""
     return _upsert_job(spark, tables_dir, INDICATOR_DELIVERIES, RAW_INDICATORS, RAW_INDICATOR_COLUMNS,
-                       with_indicator_checks, merge_indicator_deliveries, load_time, folder)
+                       with_indicator_checks, merge_indicator_deliveries, load_time, store)
 
 
 def upsert_remittance_deliveries(spark: SparkSession, tables_dir: str, load_time=None,
-                                 folder: str | None = None) -> UpsertResult:
-    """Validate remittance deliveries, quarantine rejects, merge the latest revisions, write raw_remittances."""
+                                 store: TableStore | None = None) -> UpsertResult:
+    """Validate remittance deliveries, quarantine rejects and merge the latest revisions into the
+    raw_remittances of ``store`` (a new store for this run when none is given)."""
     return _upsert_job(spark, tables_dir, REMITTANCE_DELIVERIES, RAW_REMITTANCES, RAW_REMITTANCE_COLUMNS,
-                       with_remittance_checks, merge_remittance_deliveries, load_time, folder)
+                       with_remittance_checks, merge_remittance_deliveries, load_time, store)
 
 
 def upserted_raw_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -252,6 +247,23 @@ def release_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def indicator_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every value each indicator key has had in the deliveries, with the times it was valid from and to.
+
+    Of deliveries at one time the last counts. A key's revisions pass through a window in delivery
+    order, which streams them and holds one row at a time.
+    """
+    valid = conformed_indicators(with_indicator_checks(distinct_deliveries(
+        read_table(spark, tables_dir, INDICATOR_DELIVERIES))))
+    states = valid.groupBy(*INDICATOR_KEY, "delivered_at").agg(
+        F.max_by(F.struct("value"), F.struct("batch_id", "line_no", "delivery_id")).alias("state"))
+    in_order = Window.partitionBy(*INDICATOR_KEY).orderBy("delivered_at")
+    changes = states.withColumn("before", F.lag("state").over(in_order)).where(~F.col("state").eqNullSafe(F.col("before")))
+    return changes.select(
+        *INDICATOR_KEY, F.row_number().over(in_order).alias("version"), F.col("state.value").alias("value"),
+        F.col("delivered_at").alias("valid_from"), F.lead("delivered_at").over(in_order).alias("valid_to"))
+
+
 # ---- reference SQL ---------------------------------------------------------------------------
 
 _IND_VALUE, _IND_OVERFLOW = number_sql("value", 20, 6)
@@ -404,3 +416,15 @@ SELECT country_code, source, series_code, count(*) AS deliveries, CAST(min(lag)
        CAST(max(lag) AS INTEGER) AS max_lag_days,
        {as_double(round_div('sum(lag) * 10', 'count(*)'), 1)} AS mean_lag_days
 FROM lags GROUP BY country_code, source, series_code"""
+
+INDICATOR_VERSIONS_SQL = f"""WITH {_CONFORMED_INDICATORS},
+states AS (
+  SELECT * FROM ind_ok QUALIFY row_number() OVER (PARTITION BY source, series_code, period_date, country_code, delivered_at
+                                                  ORDER BY batch_id DESC, line_no DESC, delivery_id DESC) = 1),
+marked AS (
+  SELECT *, row_number() OVER w = 1 OR value IS DISTINCT FROM lag(value) OVER w AS starts FROM states
+  WINDOW w AS (PARTITION BY source, series_code, period_date, country_code ORDER BY delivered_at))
+SELECT source, series_code, period_date, country_code, CAST(row_number() OVER w AS INTEGER) AS version, value,
+       delivered_at AS valid_from, lead(delivered_at) OVER w AS valid_to
+FROM marked WHERE starts
+WINDOW w AS (PARTITION BY source, series_code, period_date, country_code ORDER BY delivered_at)"""

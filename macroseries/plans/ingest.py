@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macroseries.operators.merge import upsert
-from macroseries.plans.deliveries import latest_arrival, read_raw_or_empty
+from macroseries.plans.deliveries import latest_arrival
 from macroseries.schemas import (
     INDICATOR_KEY,
     INDICATOR_UPDATES,
@@ -29,7 +29,8 @@ from macroseries.schemas import (
     column_names,
 )
 from macroseries.sources import cubes, csv_lines, pages
-from macroseries.sources.tables import new_run_folder, read_table, write_raw_table, write_table
+from macroseries.sources.store import TableStore
+from macroseries.sources.tables import new_run_folder, read_table, write_table
 
 DEFAULT_START_YEAR = 2000
 ALL_SOURCES = ("WORLD_BANK", "PSA", "BSP")
@@ -84,16 +85,16 @@ def merge_remittance_records(raw: DataFrame, records: DataFrame, load_time, sour
 
 
 def ingest_indicator_pages(spark: SparkSession, tables_dir: str, start_year: int = DEFAULT_START_YEAR,
-                           load_time=None, folder: str | None = None) -> DataFrame:
+                           load_time=None, store: TableStore | None = None) -> DataFrame:
     """Decode indicator pages, merge them into raw_indicators and write the new table."""
-    folder = folder or new_run_folder(spark, "ingest_indicator_pages")
+    folder = new_run_folder(spark, "ingest_indicator_pages")
+    store = store or TableStore(spark, folder, tables_dir)
     feed = read_table(spark, tables_dir, "indicator_pages")
     load_time = load_time or latest_arrival(feed, "fetched_at")
-    raw = read_raw_or_empty(spark, tables_dir, RAW_INDICATORS, RAW_INDICATOR_COLUMNS)
+    raw = store.raw(RAW_INDICATORS, RAW_INDICATOR_COLUMNS)
     records = indicator_page_records(spark, tables_dir, start_year)
     write_table(paged_outcomes(spark, tables_dir, start_year), f"{folder}/series_outcomes")
-    return write_raw_table(merge_indicator_records(raw, records, load_time, ("WORLD_BANK",)),
-                           f"{folder}/{RAW_INDICATORS}", RAW_INDICATORS)
+    return store.write_raw(merge_indicator_records(raw, records, load_time, ("WORLD_BANK",)), RAW_INDICATORS)
 
 
 # ---- remittance pages ----------------------------------------------------------------------
@@ -147,15 +148,15 @@ def remittance_page_records(spark: SparkSession, tables_dir: str, start_year: in
 
 
 def ingest_remittance_pages(spark: SparkSession, tables_dir: str, start_year: int = DEFAULT_START_YEAR,
-                            load_time=None, folder: str | None = None) -> DataFrame:
+                            load_time=None, store: TableStore | None = None) -> DataFrame:
     """Decode both paged remittance measures, merge annual totals into raw_remittances, write it."""
-    folder = folder or new_run_folder(spark, "ingest_remittance_pages")
+    folder = new_run_folder(spark, "ingest_remittance_pages")
+    store = store or TableStore(spark, folder, tables_dir)
     feed = read_table(spark, tables_dir, "indicator_pages")
     load_time = load_time or latest_arrival(feed, "fetched_at")
-    raw = read_raw_or_empty(spark, tables_dir, RAW_REMITTANCES, RAW_REMITTANCE_COLUMNS)
+    raw = store.raw(RAW_REMITTANCES, RAW_REMITTANCE_COLUMNS)
     records = remittance_page_records(spark, tables_dir, start_year)
-    return write_raw_table(merge_remittance_records(raw, records, load_time, ("WORLD_BANK",)),
-                           f"{folder}/{RAW_REMITTANCES}", RAW_REMITTANCES)
+    return store.write_raw(merge_remittance_records(raw, records, load_time, ("WORLD_BANK",)), RAW_REMITTANCES)
 
 
 # ---- cubes ---------------------------------------------------------------------------------
@@ -182,15 +183,15 @@ def cube_records(spark: SparkSession, tables_dir: str, decoded: DataFrame | None
     )
 
 
-def ingest_cube_series(spark: SparkSession, tables_dir: str, load_time=None, folder: str | None = None) -> DataFrame:
+def ingest_cube_series(spark: SparkSession, tables_dir: str, load_time=None, store: TableStore | None = None) -> DataFrame:
     """Decode the latest cube of each series and merge its national slice into raw_indicators."""
-    folder = folder or new_run_folder(spark, "ingest_cube_series")
+    folder = new_run_folder(spark, "ingest_cube_series")
+    store = store or TableStore(spark, folder, tables_dir)
     feed = read_table(spark, tables_dir, "cube_responses")
     load_time = load_time or latest_arrival(feed, "fetched_at")
-    raw = read_raw_or_empty(spark, tables_dir, RAW_INDICATORS, RAW_INDICATOR_COLUMNS)
+    raw = store.raw(RAW_INDICATORS, RAW_INDICATOR_COLUMNS)
     records = cube_records(spark, tables_dir)
-    return write_raw_table(merge_indicator_records(raw, records, load_time, ("PSA",)),
-                           f"{folder}/{RAW_INDICATORS}", RAW_INDICATORS)
+    return store.write_raw(merge_indicator_records(raw, records, load_time, ("PSA",)), RAW_INDICATORS)
 
 
 # ---- CSV files -----------------------------------------------------------------------------
@@ -213,15 +214,15 @@ def csv_records(spark: SparkSession, tables_dir: str, start_year: int = DEFAULT_
 
 
 def ingest_remittance_csv(spark: SparkSession, tables_dir: str, start_year: int = DEFAULT_START_YEAR,
-                          load_time=None, folder: str | None = None) -> DataFrame:
+                          load_time=None, store: TableStore | None = None) -> DataFrame:
     """Parse remittance CSV lines and merge the monthly totals into raw_remittances."""
-    folder = folder or new_run_folder(spark, "ingest_remittance_csv")
+    folder = new_run_folder(spark, "ingest_remittance_csv")
+    store = store or TableStore(spark, folder, tables_dir)
     feed = read_table(spark, tables_dir, "remittance_csv_lines")
     load_time = load_time or latest_arrival(feed, "received_at")
-    raw = read_raw_or_empty(spark, tables_dir, RAW_REMITTANCES, RAW_REMITTANCE_COLUMNS)
+    raw = store.raw(RAW_REMITTANCES, RAW_REMITTANCE_COLUMNS)
     records = csv_records(spark, tables_dir, start_year)
-    return write_raw_table(merge_remittance_records(raw, records, load_time, ("BSP",)),
-                           f"{folder}/{RAW_REMITTANCES}", RAW_REMITTANCES)
+    return store.write_raw(merge_remittance_records(raw, records, load_time, ("BSP",)), RAW_REMITTANCES)
 
 
 # ---- reports over the feeds ----------------------------------------------------------------

@@ -27,6 +27,7 @@ from macroseries.schemas import (
     RAW_REMITTANCES,
     WB_INFLATION_CODE,
 )
+from macroseries.sources.store import TableStore
 from macroseries.sources.tables import new_run_folder, read_table, write_table
 
 ENTITY = "country_code"
@@ -198,33 +199,31 @@ def publish_staging(raw_indicators: DataFrame, raw_remittances: DataFrame) -> No
     stg_ofw_remittances(raw_remittances).createOrReplaceTempView("stg_ofw_remittances")
 
 
-def build_marts(raw_indicators: DataFrame, raw_remittances: DataFrame, folder: str | None = None) -> Marts:
-    """Build the four marts; with ``folder``, write each and continue from what was written.
+def build_marts(raw_indicators: DataFrame, raw_remittances: DataFrame, folder: str | None = None,
+                store: TableStore | None = None) -> Marts:
+    """Build the four marts; with ``folder`` or ``store``, write each there and continue from what was written.
 
     The dashboard is built from the three written trend tables, after them.
     """
-    gdp = gdp_trend(raw_indicators)
-    cpi = cpi_trend(raw_indicators)
-    rem = remittance_trend(raw_remittances)
-    if folder is not None:
-        gdp = write_table(gdp, f"{folder}/gdp_trend")
-        cpi = write_table(cpi, f"{folder}/cpi_trend")
-        rem = write_table(rem, f"{folder}/remittance_trend")
-    dash = economic_dashboard(gdp, cpi, rem)
-    if folder is not None:
-        dash = write_table(dash, f"{folder}/economic_dashboard")
-    marts = Marts(gdp, cpi, rem, dash)
+    def kept(mart: DataFrame, name: str) -> DataFrame:
+        if store is not None:
+            return store.write_mart(mart, name)
+        return mart if folder is None else write_table(mart, f"{folder}/{name}")
+
+    gdp = kept(gdp_trend(raw_indicators), "gdp_trend")
+    cpi = kept(cpi_trend(raw_indicators), "cpi_trend")
+    rem = kept(remittance_trend(raw_remittances), "remittance_trend")
+    marts = Marts(gdp, cpi, rem, kept(economic_dashboard(gdp, cpi, rem), "economic_dashboard"))
     for name, df in marts.items():
         df.createOrReplaceTempView(name)
     return marts
 
 
 def refresh_marts(spark: SparkSession, raw_indicators: DataFrame, raw_remittances: DataFrame,
-                  folder: str | None = None) -> tuple[Marts, DataFrame]:
+                  folder: str | None = None, store: TableStore | None = None) -> tuple[Marts, DataFrame]:
     """Publish staging, rebuild and write the four marts, and report rows written per mart."""
     publish_staging(raw_indicators, raw_remittances)
-    folder = folder or new_run_folder(spark, "marts")
-    marts = build_marts(raw_indicators, raw_remittances, folder)
+    marts = build_marts(raw_indicators, raw_remittances, folder or new_run_folder(spark, "marts"), store)
     counts = [(name, df.count()) for name, df in marts.items()]
     report = spark.createDataFrame(counts, "mart string, rows bigint")
     return marts, report

@@ -14,6 +14,7 @@ import datetime as _dt
 import uuid
 import zlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -25,6 +26,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def read_table_or_empty(spark: SparkSession, folder: str, name: str, ddl: str) -> DataFrame:
+    """One stored table, or an empty one of the schema ``ddl`` when it does not exist yet."""
+    try:
+        return read_table(spark, folder, name)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], ddl)
+
 
 def warehouse_root(spark: SparkSession) -> str:
     root = spark.conf.get(WAREHOUSE_SETTING, None) or spark.conf.get("spark.sql.warehouse.dir")
@@ -67,12 +77,22 @@ RAW_LAYOUT = {
 }
 
 
+def _catalog_name(path: str, name: str) -> str:
+    return f"{name}_{zlib.crc32(path.encode()):08x}"
+
+
+def registered_raw_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """A raw table version at ``path``, with its bucketed layout when this catalog knows it."""
+    table = _catalog_name(path, name)
+    return spark.table(table) if spark.catalog.tableExists(table) else spark.read.parquet(path)
+
+
 def write_raw_table(df: DataFrame, path: str, name: str, buckets: int | None = None) -> DataFrame:
     """Write a raw table version at ``path``, bucketed and sorted by its key, and register it
     in the catalog so reads keep that layout."""
     spark = df.sparkSession
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    table = f"{name}_{zlib.crc32(path.encode()):08x}"
+    table = _catalog_name(path, name)
     (df.write.mode("overwrite").format("parquet")
      .bucketBy(buckets, *RAW_LAYOUT[name]).sortBy(*RAW_LAYOUT[name])
      .option("path", path).saveAsTable(table))

@@ -21,6 +21,7 @@ CASES = [
     (D.parsed_periods, D.PARSED_PERIODS_SQL),
     (D.validated_indicators, D.VALIDATED_INDICATORS_SQL),
     (D.validated_remittances, D.VALIDATED_REMITTANCES_SQL),
+    (D.indicator_versions, D.INDICATOR_VERSIONS_SQL),
     (D.conformed_indicator_records, D.CONFORMED_INDICATOR_RECORDS_SQL),
     (D.rejection_summary, D.REJECTION_SUMMARY_SQL),
     (D.revision_history, D.REVISION_HISTORY_SQL),
