@@ -114,7 +114,7 @@ def _fetcher(transport: Transport, max_attempts: int, min_wait: float, max_wait:
                 while attempt < max_attempts:
                     attempt += 1
                     status, body, error = transport(request, attempt)
-                    if status is not None and status < 400:
+                    if status == 200:
                         break
                     if attempt < max_attempts:
                         time.sleep(min(max_wait, min_wait * 2 ** (attempt - 1)))
@@ -147,8 +147,9 @@ def cube_metadata_requests(series_paths: DataFrame) -> DataFrame:
 
 
 def cube_data_requests(metadata_responses: DataFrame) -> DataFrame:
-    """Data requests built from fetched metadata: the national code of the geography
-    dimension and every code of the others, asking for json-stat."""
+    """One data request per answered metadata request: the national code of the geography dimension
+    and every code of the others, asking for json-stat. Metadata without dimensions selects nothing,
+    which asks for the whole cube."""
     from macroseries.sources.cubes import plan_cube_requests
 
     meta = metadata_responses.select(
@@ -162,10 +163,11 @@ def cube_data_requests(metadata_responses: DataFrame) -> DataFrame:
     per_cube = plan.groupBy("response_id", "country_code", "series_code").agg(
         F.sort_array(F.collect_list(F.struct("position", item.alias("q")))).alias("dims")
     )
-    query = F.to_json(F.struct(F.transform("dims", lambda d: d["q"]).alias("query"),
+    selected = F.coalesce(F.transform("dims", lambda d: d["q"]), F.array())
+    query = F.to_json(F.struct(selected.alias("query"),
                                F.struct(F.lit("json-stat").alias("format")).alias("response")))
-    paths = meta.select("response_id", "table_path")
-    return per_cube.join(paths, "response_id").select(
+    answered = meta.where("http_status = 200").select("response_id", "country_code", "series_code", "table_path")
+    return answered.join(per_cube.select("response_id", "dims"), "response_id", "left").select(
         F.lit("cube_data").alias("request_kind"), "country_code", "series_code", "table_path",
         F.concat(F.lit(CUBE_URL.replace("{path}", "")), F.col("table_path")).alias("url"),
         query.alias("payload"),
