@@ -67,10 +67,10 @@ class QualityModel:
         return float(1 / (1 + np.exp(-np.clip(total / max(n, 1) + self.bias, -30, 30))))
 
 
-def fit_quality_model(rows: DataFrame, training_docs: int = 3000, bits: int = 18, width: int = 8, passes: int = 8,
+def fit_quality_model(rows: DataFrame, texts: DataFrame, training_docs: int = 3000, bits: int = 18, width: int = 8, passes: int = 8,
                       rate: float = 1.0, seed: int = 5) -> QualityModel:
-    """Fit on about ``training_docs`` whole texts of ``rows`` (``doc_id``, ``text``, ``label`` 0 or 1), both labels
-    alike as far as there are rows. The log odds are then shifted to the labels' true shares. Without rows of both
+    """Fit on about ``training_docs`` whole ``texts`` (``doc_id``, ``text``) with a label in ``rows`` (``doc_id``,
+    ``label`` 0 or 1; each pair once), both labels alike as far as there are rows. The log odds are then shifted to the labels' true shares. Without rows of both
     labels every text scores the share of label 1, or a half if there are none."""
     rows = rows.where(F.col("label").isin(0, 1))
     shares = {r["label"]: r["n"] for r in rows.groupBy("label").agg(F.count("*").alias("n")).collect()}
@@ -78,7 +78,8 @@ def fit_quality_model(rows: DataFrame, training_docs: int = 3000, bits: int = 18
     nothing = QualityModel(np.zeros(1 << bits, np.float32), float(odds), bits)
     if len(shares) < 2:
         return nothing
-    sample = training_features(rows, lambda text: counted(text_features(text or "", bits)), training_docs)
+    sample = training_features(rows, lambda text: counted(text_features(text or "", bits)), training_docs,
+                               texts)
     labels = np.array([int(label) for label, _, _ in sample])
     if not 0 < labels.sum() < len(labels):
         return nothing
@@ -126,7 +127,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     that are not ``held_out`` and have a ``quality`` in ``labels`` (``doc_id``, ``quality``)."""
     rows = docs.select("doc_id", "text")
     known = labels.where(fifth(F.col("doc_id")) != 0).select("doc_id", F.col("quality").alias("label"))
-    model = fit_quality_model(rows.join(known, "doc_id"))
+    model = fit_quality_model(known.join(rows.select("doc_id"), "doc_id", "left_semi").distinct(), rows)
     return (rows.select("doc_id", F.coalesce(fifth(F.col("doc_id")) == 0, F.lit(False)).alias("held_out"),
                         quality_score(F.col("text"), model).alias("score"))
             .withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int")))

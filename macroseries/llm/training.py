@@ -12,9 +12,10 @@ from .columns import uniform
 
 
 def training_features(rows: DataFrame, features: Callable[[str], tuple[np.ndarray, np.ndarray]],
-                      size: int) -> list[tuple[str, np.ndarray, np.ndarray]]:
+                      size: int, texts: DataFrame | None = None) -> list[tuple[str, np.ndarray, np.ndarray]]:
     """About ``size`` random rows of ``rows`` (``doc_id``, ``text``, ``label``), spread evenly over the
-    labels, as ``(label, feature ids, values)`` in a fixed order. All rows of a rare label are taken."""
+    labels, as ``(label, feature ids, values)`` in a fixed order. All rows of a rare label are taken.
+    Where ``texts`` (``doc_id``, ``text``) has the texts, ``rows`` needs none and each id and label once."""
     found = {r["label"]: r["n"] for r in rows.groupBy("label").agg(F.count("*").alias("n")).collect()}
     if not found:
         return []
@@ -30,6 +31,8 @@ def training_features(rows: DataFrame, features: Callable[[str], tuple[np.ndarra
                                 "ids": [i.tobytes() for i, _ in made], "shares": [v.tobytes() for _, v in made]})
 
     chosen = rows.where(uniform(F.col("doc_id"), F.lit("train")) < rate)
+    if texts is not None:  # the sample goes to the texts; it has about ``size`` rows however many labels there are
+        chosen = texts.join(F.broadcast(chosen.select("doc_id", "label")), "doc_id")
     got = (chosen.select("doc_id", F.col("label").cast("string"), "text")
            .mapInPandas(extract, "doc_id long, label string, ids binary, shares binary").collect())
     return [(r["label"], np.frombuffer(r["ids"], np.int32), np.frombuffer(r["shares"], np.float32))
