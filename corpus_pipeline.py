@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from macroseries.llm.exact_dedup import exact_copies
-from macroseries.llm.language_id import UNKNOWN, fit_language_model, learnable, predicted_language
+from macroseries.llm.language_id import fit_language_model, learnable, predicted_language
 from macroseries.llm.mixing import mix
 from macroseries.llm.packing import pack
 from macroseries.llm.simhash import near_duplicates
@@ -25,10 +25,13 @@ def keep_rows(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def name_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents in no language (no text, or none with a letter) and fill in missing ``lang`` values."""
-    found = predicted_language(F.col("text"), fit_language_model(learnable(docs)))["lang"]
-    named = docs.withColumn("found_language", found).where(F.col("found_language") != UNKNOWN)
-    return named.withColumn("lang", F.coalesce("lang", "found_language")).drop("found_language")
+    """Drop documents in no language (no text, or none with a letter) and fill in missing ``lang`` values.
+    Where no document can be learned from, they stay missing."""
+    lettered = docs.where(F.col("text").rlike("\\p{L}"))
+    model = fit_language_model(learnable(docs))
+    if model is None:
+        return lettered
+    return lettered.withColumn("lang", F.coalesce("lang", predicted_language(F.col("text"), model)["lang"]))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -279,3 +279,9 @@ def test_pipeline_stages_on_odd_and_empty_documents(spark, docs, odd_docs):
             before, rows = rows, stage(spark, rows, "").cache()
             assert name == "packing" or rows.columns == given.columns
             assert name in ("mixing", "packing") or rows.count() <= before.count()
+
+
+def test_documents_stay_when_no_language_can_be_learned(spark, docs):
+    unnamed = docs.withColumn("lang", F.lit(None).cast("string"))
+    got = {r["doc_id"]: r["lang"] for r in corpus_pipeline.name_languages(spark, unnamed, "").collect()}
+    assert got == {k: None for k, text in texts_by_id(docs).items() if any(c.isalpha() for c in text or "")}
