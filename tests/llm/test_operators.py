@@ -285,3 +285,19 @@ def test_documents_stay_when_no_language_can_be_learned(spark, docs):
     unnamed = docs.withColumn("lang", F.lit(None).cast("string"))
     got = {r["doc_id"]: r["lang"] for r in corpus_pipeline.name_languages(spark, unnamed, "").collect()}
     assert got == {k: None for k, text in texts_by_id(docs).items() if any(c.isalpha() for c in text or "")}
+
+
+def test_stages_tell_rows_with_the_same_id_apart(spark):
+    def left(stage, *rows):
+        given = spark.createDataFrame([(i, text, "en", "a", 0) for i, text in rows], SCHEMA)
+        return sorted((str(r["doc_id"]), r["text"]) for r in stage(spark, given, "").collect())
+
+    one, other = "one two three four", "quite another text of six words"
+    assert left(corpus_pipeline.drop_exact_copies, (5, one), (6, one), (5, other), (None, other), (6, one)) == [
+        ("5", other), ("6", one)]
+    near = one.replace(" ", "  ")  # the same words
+    assert left(corpus_pipeline.drop_near_copies, (4, one), (5, near), (5, other), (None, other + " ")) == [
+        ("4", one), ("5", other)]
+    assert len(left(corpus_pipeline.drop_near_copies, (None, one), (None, near))) == 1
+    # One source is to have 1.5 times its words.
+    assert len(left(corpus_pipeline.mix_sources, *((None, f"{one} {k}") for k in range(40)))) == 60
