@@ -7,8 +7,8 @@ exact repeats: the windows of twenty words around a hit are compared across the
 but the first occurrence of each are removed.
 
 Windows travel packed, a few bytes each and thousands to a row. Of windows that repeat within one
-batch of documents only the first is sent on, so a passage that a third of all documents share
-costs one entry per batch.
+batch of documents only the first is compared with other batches, so a passage that a third of all
+documents share costs its bucket one entry per batch. The places of the others go by document.
 """
 
 from __future__ import annotations
@@ -107,10 +107,15 @@ def from_planes(data: bytes, width: int = 8) -> np.ndarray:
     return found.view(np.int64).ravel()
 
 
+def owner_buckets(ids: np.ndarray, buckets: int) -> np.ndarray:
+    return (scrambled(ids.view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
+
+
 def packed(ids: np.ndarray, places: np.ndarray, first: np.ndarray, second: np.ndarray | None,
            buckets: int) -> Iterator[pa.RecordBatch]:
     """Windows by bucket. Where a window repeats within this batch, the later ones are ``settled``, since they
-    need no other batch to tell, and the first is marked by the lowest bit of its place."""
+    need no other batch to tell, and the first is marked by the lowest bit of its place. Settled windows are in
+    the bucket of their document, so that a frequent window does not fill its own."""
     order = np.argsort(first, kind="stable") if second is None else np.lexsort((second, first))
     same = first[order][1:] == first[order][:-1]
     if second is not None:
@@ -121,7 +126,7 @@ def packed(ids: np.ndarray, places: np.ndarray, first: np.ndarray, second: np.nd
     if len(order):  # a repeated row's windows are the first occurrence, too
         head = order[np.maximum.accumulate(np.where(later[order], 0, np.arange(len(order))))]
         later[order] &= (ids[order] != ids[head]) | (places[order] != places[head])
-    bucket = ((first & np.uint64(0xFFFFFF)) % np.uint64(buckets)).astype(np.int64)
+    bucket = np.where(later, owner_buckets(ids, buckets), ((first & np.uint64(0xFFFFFF)) % np.uint64(buckets)).astype(np.int64))
     marked = 2 * places + twice
     for settled in (True, False):
         rows = np.flatnonzero(later == settled)
@@ -151,7 +156,7 @@ def unpacked(table: pa.Table, key_bytes: int) -> tuple[np.ndarray, ...]:
 
 def to_owners(ids: np.ndarray, places: np.ndarray, buckets: int) -> pa.Table:
     """Places packed by bucket of their documents."""
-    bucket = (scrambled(ids.view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
+    bucket = owner_buckets(ids, buckets)
     order = np.argsort(bucket, kind="stable")
     parts = np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1) if len(order) else []
     return pa.Table.from_arrays([

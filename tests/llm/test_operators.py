@@ -208,6 +208,13 @@ def test_repeated_passages_match_brute_force(docs, monkeypatch, batch, bucket):
     assert all(r["n_words"] - r["n_removed"] == len(want[k].encode().split()) for k, r in got.items())
 
 
+def test_a_frequent_window_spreads_over_the_buckets():
+    ids = np.arange(8000)
+    rows = [r for t in substring_dedup.packed(ids, ids * 0, np.full(8000, 5, np.uint64), None, 8) for r in t.to_pylist()]
+    sizes = [len(r["ids"]) // 8 for r in rows]
+    assert sum(sizes) == 8000 and max(sizes) < 2000
+
+
 def test_archives_round_trip_and_repeat(spark, tmp_path):
     big = "<p>" + "x" * 200
     rows = [(5, "http://a/ b\n", big), (3, "http://a", big), (7, None, None), (7, None, None), (None, "u", big),
