@@ -16,9 +16,10 @@ import uuid
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ..sources.tables import new_run_folder, qualified_uri, read_table
+from .columns import stored
 
 LEAST_REVISIT = 100
 RANGE_BYTES = 32 << 20
@@ -95,17 +96,45 @@ def revisits(pages: DataFrame) -> DataFrame:
             .select("page_id", "digest", "refers_to"))
 
 
-def id_ranges(pages: DataFrame, range_bytes: int) -> tuple[Column, DataFrame, int]:
-    """How to cut the ids into ranges of about ``range_bytes`` of payload: the narrow ``bin`` of an id, the ``range`` of
-    each bin, and the number of ranges. Neighbouring bins are joined until a range is full."""
+def range_starts(pages: DataFrame, range_bytes: int) -> list[int]:
+    """The smallest id of every range but the first, where a range has about ``range_bytes`` of payload.
+
+    Payload is summed over cells of equal width. A cell with more than a range is cut again between its own smallest
+    and largest id, so ids may lie as densely or far apart as they like. Neighbouring cells are joined until a range
+    is full."""
     size = F.coalesce(F.octet_length("html"), F.lit(0)) + 500
-    low, high, total = pages.agg(F.min("page_id"), F.max("page_id"), F.sum(size)).first()
-    bins = max(1, 16 * (total or 0) // range_bytes)
-    width = max(1, ((high or 0) - (low or 0)) // bins + 1)
-    bin_ = F.coalesce(F.floor((F.col("page_id") - F.lit(low or 0)) / width), F.lit(-1)).cast("long")
-    sizes = pages.groupBy(bin_.alias("bin")).agg(F.sum(size).alias("bytes"))
-    before = F.coalesce(F.sum("bytes").over(Window.orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    return bin_, sizes.select("bin", F.floor(before / range_bytes).cast("long").alias("range")), (total or 0) // range_bytes + 1
+    rows = stored(pages.select("page_id", size.cast("long").alias("bytes"))).withColumn(
+        "cell", F.col("page_id").isNull().cast("long"))
+    cells, full = [], True
+    while full:
+        found = rows.groupBy("cell").agg(F.min("page_id"), F.max("page_id"), F.sum("bytes")).collect()
+        full, first = [], 0
+        for cell, low, high, n in sorted(found):
+            if low == high or n <= range_bytes:
+                cells.append((low is not None, low, n))
+                continue
+            parts = 16 * n // range_bytes
+            full.append((cell, low, (high - low) // parts + 1, first))
+            first += parts
+        if full:
+            cuts = pages.sparkSession.createDataFrame(full, "cell long, low long, width long, first long")
+            rows = rows.join(F.broadcast(cuts), "cell").select(
+                "page_id", "bytes", F.expr("first + (page_id - low) div width").alias("cell"))
+    starts, before, last = [], 0, 0
+    for has_id, low, n in sorted(cells):
+        if has_id and before // range_bytes > last:
+            starts.append(low)
+            last = before // range_bytes
+        before += n
+    return starts
+
+
+def range_of(page_id: Column, starts: list[int]) -> Column:
+    """How many of the ordered ``starts`` are not above the id, by binary search; 0 for null."""
+    every = F.split(F.lit(",".join(map(str, starts))), ",").cast("array<long>") if starts else F.array().cast("array<long>")
+    steps = F.array(*(F.lit(1 << k) for k in reversed(range(max(1, len(starts).bit_length())))))
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(
+        F.get(every, at + step - 1) <= page_id, at + step).otherwise(at)).cast("long")
 
 
 def write_archives(pages: DataFrame, folder: str, range_bytes: int = RANGE_BYTES, file_bytes: int = FILE_BYTES,
@@ -170,10 +199,11 @@ def write_archives(pages: DataFrame, folder: str, range_bytes: int = RANGE_BYTES
 
     columns = [c.split()[0] for c in MANIFEST.split(", ")]
     pages = pages.select(F.col("page_id").cast("long"), "url", "html")
-    bin_, ranges, n = id_ranges(pages, range_bytes)
+    starts = range_starts(pages, range_bytes)
     # Pages travel once, to their range of ids; what they revisit travels there as rows of its own.
-    rows = pages.unionByName(revisits(pages), allowMissingColumns=True).withColumn("bin", bin_).join(ranges, "bin")
-    written = (rows.repartitionByRange(n, "range")
+    rows = pages.unionByName(revisits(pages), allowMissingColumns=True).withColumn(
+        "range", range_of(F.col("page_id"), starts))
+    written = (rows.repartitionByRange(len(starts) + 1, "range")
                .sortWithinPartitions("range", "page_id", F.col("refers_to").isNull(), "url", "html")
                .select("range", F.col("page_id").cast("string"), "url", "html", "digest",
                        F.col("refers_to").cast("string")).mapInPandas(write, MANIFEST))

@@ -232,6 +232,13 @@ def test_archives_round_trip_and_repeat(spark, tmp_path):
         (5, 3), (None, 3), (2**60 + 1, 2**60)}
 
 
+def test_archives_of_dense_ids_and_one_far_away(spark, tmp_path):
+    pages = spark.range(200).union(spark.range(2**60, 2**60 + 1)).select(
+        F.col("id").alias("page_id"), F.lit("u").alias("url"), F.col("id").cast("string").alias("html"))
+    manifest = warc.write_archives(pages, f"{tmp_path}/dense", 10_000).collect()
+    assert sum(r["records"] for r in manifest) == 201 and max(r["records"] for r in manifest) <= 40
+
+
 def test_url_rules(spark):
     rows = [(1, "https://A.net/x?y"), (2, "http://net"), (3, "http://planet/"), (4, "x://www.example.net/en/1#t"),
             (5, "http://example.com/de/"), (6, "http://b.org/fr/a/b"), (7, None), (8, "no scheme"),
