@@ -22,9 +22,9 @@ SIZES = (2, 3, 4)
 RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
 
 # Names of sites by hand-given label; together with PATHS they make the small table to learn from.
-UNWANTED = """casino poker-win slots jackpot-win betting free-bets lottery cheap-pills viagra diet-pills adult
-adult-video xxx-cam porn sex-chat escort ads adserver ads-track click-track popup-ads banner-ads spam spam-links
-link-farm payday-loans quick-cash replica-watches warez cracked-games casino-bonus online-poker cheap-meds""".split()
+UNWANTED = """casino poker-win slots jackpot-win betting lottery viagra diet-pills adult adult-video xxx-cam porn
+sex-chat escort ads adserver click-track popup-ads banner-ads spam spam-links link-farm payday-loans quick-cash
+replica-watches warez cracked-games casino-bonus online-poker cheap-meds""".split()
 ORDINARY = """news weather university library museum wiki recipes gardening research journal townhall school hospital
 books history science travel music football cinema radio forum docs developer maps parks bakery statistics health
 energy theatre mountains harbour bridge nation restoration thinking northern tradition interest""".split()

@@ -252,6 +252,15 @@ def test_url_rules(spark):
     assert (got[9][3], got[10][3]) == ("block", "allow")
 
 
+def test_verdicts_on_sites_not_learned_from(spark, small_tables):
+    pages = spark.read.parquet(f"{small_tables}/pages.parquet")
+    got = url_filter.url_verdicts(pages, rules=()).select("host", "verdict").collect()
+    assert not {part for r in got for part in r["host"].split(".")} & {*url_filter.UNWANTED, *url_filter.ORDINARY}
+    unwanted = ("casino-win", "free-bets", "ads-track", "spam-farm", "cheap-pills", "adult-x")
+    right = [(r["verdict"] == "block") == any(name in r["host"] for name in unwanted) for r in got]
+    assert sum(right) > 0.95 * len(right)
+
+
 def test_language_of_held_out_documents(spark, small_tables):
     docs = spark.read.parquet(f"{small_tables}/documents.parquet")
     got = language_id.identify_languages(docs).join(docs.select("doc_id", "lang"), "doc_id").where("held_out")
