@@ -54,7 +54,7 @@ def mean_sql(sum_unscaled: str, count: str, scale: int, places: int) -> str:
 
 # ---- text parsing, mirroring macroseries.functions.parse ------------------------------------
 
-_WS = r"[\t\n\x{0B}\f\r\x{85}\p{Z}\x{FEFF}]"
+_WS = r"[\t\n\x{0B}\f\r\x{85}\p{Z}]"
 NUMBER_RE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
@@ -88,9 +88,3 @@ def period_sql(expr: str) -> str:
       WHEN regexp_matches({s}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') THEN {s}
     END)"""
     return f"CAST(try_strptime({iso}, '%Y-%m-%d') AS DATE)"
-
-
-def stable_id_sql(*exprs: str) -> str:
-    """The key-derived id: first 15 hex digits of the MD5 of the '|'-joined key text."""
-    text = ", ".join(f"CAST({e} AS VARCHAR)" for e in exprs)
-    return f"CAST(('0x' || substr(md5(concat_ws('|', {text})), 1, 15)) AS BIGINT)"

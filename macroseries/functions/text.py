@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode white space (control white space, NEL and every separator in category Z)
-# plus the byte-order mark, at either end of the text.
-WHITESPACE_CLASS = r"[\t\n\x{0B}\f\r\x{85}\p{Z}\x{FEFF}]"
+# Unicode white space: control white space, NEL and every separator in category Z. A byte-order
+# mark is none; the CSV reader takes it off the start of a line.
+WHITESPACE_CLASS = r"[\t\n\x{0B}\f\r\x{85}\p{Z}]"
 _EDGE_WHITESPACE = f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
 
 

@@ -1,10 +1,9 @@
-"""Keyed merge (upsert) of a batch of records into a stored table.
+"""Keyed merge (upsert) of a batch of records into stored rows.
 
-Parquet has no MERGE, so the merge is a DataFrame function: the stored table is
-full-outer-joined to the batch on the key, and each column is chosen by whether the
-key was stored, delivered or both. A matched row takes the delivered values of the
-update columns (even nulls) and keeps everything else, including its id. New keys get
-an id derived from the key, so a re-run produces the same ids.
+The stored rows are full-outer-joined to the batch on the key, and each column is chosen by
+whether the key was stored, delivered or both. A matched row takes the delivered values of the
+update columns (even nulls) and keeps everything else, including its id. New rows have no id yet;
+they get one when they are stored.
 
 The batch is first reduced to one row per key with a plain aggregation
 (``max_by`` over the delivery order); partial aggregation runs before the shuffle,
@@ -15,16 +14,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def stable_id(*cols: Column) -> Column:
-    """A 60-bit id from the key: the first 15 hex digits of the MD5 of the joined key text."""
-    text = F.concat_ws("|", *[c.cast("string") for c in cols])
-    return F.conv(F.substring(F.md5(text), 1, 15), 16, 10).cast("bigint")
-
-
 def latest_per_key(batch: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per key: the row with the largest ``order`` tuple (later wins)."""
     payload = [c for c in batch.columns if c not in key]
@@ -34,21 +27,12 @@ def latest_per_key(batch: DataFrame, key: Sequence[str], order: Sequence[str]) -
 
 
 def upsert(target: DataFrame, batch: DataFrame, key: Sequence[str], updates: Sequence[str],
-           columns: Sequence[str], only_sources: Sequence[str] | None = None) -> DataFrame:
+           columns: Sequence[str]) -> DataFrame:
     """Merge ``batch`` (one row per key, stored columns except ``id``) into ``target``.
 
-    Returns the merged table with ``columns`` in order, plus a boolean ``_touched``
+    Returns the merged rows with ``columns`` in order, plus a boolean ``_touched``
     marking rows the batch inserted or overwrote.
-
-    When every batch row has a source in ``only_sources`` (a feed loads one source), stored
-    rows of other sources cannot match: they pass through without joining or shuffling, and
-    the source filter on the joined side is pushed to the scan.
     """
-    if only_sources is not None:
-        in_batch = F.col("source").isin(*only_sources)
-        passed = target.where(~F.coalesce(in_batch, F.lit(False))).select(*columns, F.lit(False).alias("_touched"))
-        merged = upsert(target.where(in_batch), batch, key, updates, columns)
-        return merged.unionByName(passed)
     t = target.select(*key, *[F.col(c).alias(f"t_{c}") for c in columns if c not in key]).withColumn("_t", F.lit(True))
     b_cols = [c for c in batch.columns if c not in key]
     b = batch.select(*key, *[F.col(c).alias(f"b_{c}") for c in b_cols]).withColumn("_b", F.lit(True))
@@ -60,7 +44,7 @@ def upsert(target: DataFrame, batch: DataFrame, key: Sequence[str], updates: Seq
         if c in key:
             out.append(F.col(c))
         elif c == "id":
-            out.append(F.when(stored, F.col("t_id")).otherwise(stable_id(*[F.col(k) for k in key])).alias("id"))
+            out.append(F.col("t_id").alias("id"))
         elif c in updates:
             out.append(F.when(delivered, F.col(f"b_{c}")).otherwise(F.col(f"t_{c}")).alias(c))
         else:

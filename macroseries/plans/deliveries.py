@@ -20,12 +20,11 @@ from macroseries.functions.exact_sql import (
     number_sql,
     period_sql,
     round_div,
-    stable_id_sql,
     strip_sql,
 )
 from macroseries.functions.parse import parse_number, parse_period
 from macroseries.functions.text import normalize_code
-from macroseries.operators.merge import latest_per_key, upsert
+from macroseries.operators.merge import latest_per_key
 from macroseries.operators.staging import staged_country
 from macroseries.operators.validate import (
     DELIVERY_ORDER,
@@ -38,14 +37,9 @@ from macroseries.operators.validate import (
 )
 from macroseries.schemas import (
     INDICATOR_KEY,
-    INDICATOR_UPDATES,
-    RAW_INDICATOR_COLUMNS,
     RAW_INDICATORS,
-    RAW_REMITTANCE_COLUMNS,
     RAW_REMITTANCES,
     REMITTANCE_KEY,
-    REMITTANCE_UPDATES,
-    column_names,
 )
 from macroseries.sources.store import TableStore
 from macroseries.sources.tables import new_run_folder, read_table, write_table
@@ -70,35 +64,22 @@ class UpsertResult:
     entities: DataFrame  # country_code of every entity, as staged, that a valid delivery touched
 
 
-def merge_indicator_deliveries(raw: DataFrame, deliveries: DataFrame, load_time=None,
-                               stamp_from_delivery: bool = False, checked: bool = False) -> DataFrame:
-    """Merge valid indicator deliveries into ``raw`` (no write); adds ``_touched``.
-
-    ``load_time`` stamps every touched row; with ``stamp_from_delivery`` each touched row
-    instead takes its winning delivery's time. ``checked`` says the deliveries already
-    carry their validation columns.
-    """
-    valid = conformed_indicators(deliveries if checked else with_indicator_checks(deliveries))
-    winners = latest_per_key(valid.drop("delivery_id"), INDICATOR_KEY, DELIVERY_ORDER)
-    stamp = F.col("delivered_at") if stamp_from_delivery else F.lit(load_time).cast("timestamp")
-    batch = winners.withColumn("loaded_at", stamp).drop(*DELIVERY_ORDER)
-    return upsert(raw, batch, INDICATOR_KEY, INDICATOR_UPDATES, column_names(RAW_INDICATOR_COLUMNS))
+def latest_indicator_records(checked: DataFrame, load_time) -> DataFrame:
+    """The latest valid revision of every key among checked indicator deliveries, stamped with the load time."""
+    winners = latest_per_key(conformed_indicators(checked).drop("delivery_id"), INDICATOR_KEY, DELIVERY_ORDER)
+    return winners.withColumn("loaded_at", F.lit(load_time).cast("timestamp")).drop(*DELIVERY_ORDER)
 
 
-def merge_remittance_deliveries(raw: DataFrame, deliveries: DataFrame, load_time=None,
-                                stamp_from_delivery: bool = False, checked: bool = False) -> DataFrame:
-    """Merge valid remittance deliveries into ``raw`` (no write); adds ``_touched``."""
-    valid = conformed_remittances(deliveries if checked else with_remittance_checks(deliveries))
-    winners = latest_per_key(valid.drop("delivery_id"), REMITTANCE_KEY, DELIVERY_ORDER)
-    stamp = F.col("delivered_at") if stamp_from_delivery else F.lit(load_time).cast("timestamp")
-    batch = winners.withColumn("loaded_at", stamp).drop(*DELIVERY_ORDER)
-    return upsert(raw, batch, REMITTANCE_KEY, REMITTANCE_UPDATES, column_names(RAW_REMITTANCE_COLUMNS))
+def latest_remittance_records(checked: DataFrame, load_time) -> DataFrame:
+    """The latest valid revision of every key among checked remittance deliveries, stamped with the load time."""
+    winners = latest_per_key(conformed_remittances(checked).drop("delivery_id"), REMITTANCE_KEY, DELIVERY_ORDER)
+    return winners.withColumn("loaded_at", F.lit(load_time).cast("timestamp")).drop(*DELIVERY_ORDER)
 
 
 _PARSED = ("_code", "_period_date", "_value", "_usd", "_pct", "_count", "_country")
 
 
-def _upsert_job(spark, tables_dir, delivery_table, raw_table, ddl, checks, merge, load_time, store):
+def _upsert_job(spark, tables_dir, delivery_table, raw_table, checks, latest, load_time, store):
     deliveries = read_table(spark, tables_dir, delivery_table)
     folder = new_run_folder(spark, f"upsert_{delivery_table}")
     store = store or TableStore(spark, folder, tables_dir)
@@ -108,25 +89,24 @@ def _upsert_job(spark, tables_dir, delivery_table, raw_table, ddl, checks, merge
     rejected = checked.where(F.size("errors") > 0).dropDuplicates(["delivery_id"]).drop(
         *[c for c in _PARSED if c in checked.columns])
     rejected = write_table(rejected, f"{folder}/rejected_{delivery_table}")
-    merged = merge(store.raw(raw_table, ddl), checked, load_time, checked=True).drop("_touched")
     entities = checked.where(F.size("errors") == 0).select(staged_country(F.col("_country")).alias("country_code"))
-    return UpsertResult(store.write_raw(merged, raw_table), checked.count(), rejected, entities.distinct())
+    return UpsertResult(store.upsert(raw_table, latest(checked, load_time)), checked.count(), rejected, entities.distinct())
 
 
 def upsert_indicator_deliveries(spark: SparkSession, tables_dir: str, load_time=None,
                                 store: TableStore | None = None) -> UpsertResult:
     """Validate indicator deliveries, quarantine rejects and merge the latest revisions into the
     raw_indicators of ``store`` (a new store for this run when none is given)."""
-    return _upsert_job(spark, tables_dir, INDICATOR_DELIVERIES, RAW_INDICATORS, RAW_INDICATOR_COLUMNS,
-                       with_indicator_checks, merge_indicator_deliveries, load_time, store)
+    return _upsert_job(spark, tables_dir, INDICATOR_DELIVERIES, RAW_INDICATORS,
+                       with_indicator_checks, latest_indicator_records, load_time, store)
 
 
 def upsert_remittance_deliveries(spark: SparkSession, tables_dir: str, load_time=None,
                                  store: TableStore | None = None) -> UpsertResult:
     """Validate remittance deliveries, quarantine rejects and merge the latest revisions into the
     raw_remittances of ``store`` (a new store for this run when none is given)."""
-    return _upsert_job(spark, tables_dir, REMITTANCE_DELIVERIES, RAW_REMITTANCES, RAW_REMITTANCE_COLUMNS,
-                       with_remittance_checks, merge_remittance_deliveries, load_time, store)
+    return _upsert_job(spark, tables_dir, REMITTANCE_DELIVERIES, RAW_REMITTANCES,
+                       with_remittance_checks, latest_remittance_records, load_time, store)
 
 
 def upserted_raw_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -358,8 +338,9 @@ SELECT f.source, f.series_code, f.period_date, f.country_code, f.deliveries,
 FROM ordered f JOIN ordered l USING (source, series_code, period_date, country_code)
 WHERE f.rn_first = 1 AND l.rn_last = 1"""
 
-_IND_ID = stable_id_sql("coalesce(r.source, w.source)", "coalesce(r.series_code, w.series_code)",
-                        "coalesce(r.period_date, w.period_date)", "coalesce(r.country_code, w.country_code)")
+# New rows are numbered on from the largest stored id, in the order of their keys.
+_IND_ID = """(SELECT max(id) FROM raw_indicators) + row_number() OVER (
+         PARTITION BY r.stored ORDER BY w.source, w.series_code, w.period_date, w.country_code)"""
 
 UPSERTED_RAW_INDICATORS_SQL = f"""WITH {_CONFORMED_INDICATORS},
 win AS (SELECT * FROM (
@@ -381,8 +362,8 @@ SELECT CASE WHEN r.stored THEN r.id ELSE {_IND_ID} END AS id,
 FROM r FULL JOIN w ON r.source = w.source AND r.series_code = w.series_code
                    AND r.period_date = w.period_date AND r.country_code = w.country_code"""
 
-_REM_ID = stable_id_sql("coalesce(r.source, w.source)", "coalesce(r.period_date, w.period_date)",
-                        "coalesce(r.country_destination, w.country_destination)", "coalesce(r.country_code, w.country_code)")
+_REM_ID = """(SELECT max(id) FROM raw_remittances) + row_number() OVER (
+         PARTITION BY r.stored ORDER BY w.source, w.period_date, w.country_destination, w.country_code)"""
 
 UPSERTED_RAW_REMITTANCES_SQL = f"""WITH {_CHECKED_REMITTANCES},
 rem_ok AS (

@@ -12,21 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macroseries.operators.merge import upsert
 from macroseries.plans.deliveries import latest_arrival
 from macroseries.schemas import (
-    INDICATOR_KEY,
-    INDICATOR_UPDATES,
-    RAW_INDICATOR_COLUMNS,
     RAW_INDICATORS,
-    RAW_REMITTANCE_COLUMNS,
     RAW_REMITTANCES,
     REMITTANCE_CODES,
-    REMITTANCE_KEY,
     REMITTANCE_PCT_CODE,
-    REMITTANCE_UPDATES,
     REMITTANCE_USD_CODE,
-    column_names,
 )
 from macroseries.sources import cubes, csv_lines, pages
 from macroseries.sources.store import TableStore
@@ -70,18 +62,9 @@ def indicator_page_records(spark: SparkSession, tables_dir: str, start_year: int
     )
 
 
-def merge_indicator_records(raw: DataFrame, records: DataFrame, load_time, sources=None) -> DataFrame:
-    """Merge decoded feed records of ``sources`` into the raw indicator table."""
-    batch = records.withColumn("loaded_at", F.lit(load_time).cast("timestamp"))
-    return upsert(raw, batch, INDICATOR_KEY, INDICATOR_UPDATES, column_names(RAW_INDICATOR_COLUMNS),
-                  only_sources=sources).drop("_touched")
-
-
-def merge_remittance_records(raw: DataFrame, records: DataFrame, load_time, sources=None) -> DataFrame:
-    """Merge decoded feed records of ``sources`` into the raw remittance table."""
-    batch = records.withColumn("loaded_at", F.lit(load_time).cast("timestamp"))
-    return upsert(raw, batch, REMITTANCE_KEY, REMITTANCE_UPDATES, column_names(RAW_REMITTANCE_COLUMNS),
-                  only_sources=sources).drop("_touched")
+def stamped(records: DataFrame, load_time) -> DataFrame:
+    """Decoded feed records as a batch to upsert."""
+    return records.withColumn("loaded_at", F.lit(load_time).cast("timestamp"))
 
 
 def ingest_indicator_pages(spark: SparkSession, tables_dir: str, start_year: int = DEFAULT_START_YEAR,
@@ -91,10 +74,9 @@ def ingest_indicator_pages(spark: SparkSession, tables_dir: str, start_year: int
     store = store or TableStore(spark, folder, tables_dir)
     feed = read_table(spark, tables_dir, "indicator_pages")
     load_time = load_time or latest_arrival(feed, "fetched_at")
-    raw = store.raw(RAW_INDICATORS, RAW_INDICATOR_COLUMNS)
     records = indicator_page_records(spark, tables_dir, start_year)
     write_table(paged_outcomes(spark, tables_dir, start_year), f"{folder}/series_outcomes")
-    return store.write_raw(merge_indicator_records(raw, records, load_time, ("WORLD_BANK",)), RAW_INDICATORS)
+    return store.upsert(RAW_INDICATORS, stamped(records, load_time))
 
 
 # ---- remittance pages ----------------------------------------------------------------------
@@ -154,9 +136,8 @@ def ingest_remittance_pages(spark: SparkSession, tables_dir: str, start_year: in
     store = store or TableStore(spark, folder, tables_dir)
     feed = read_table(spark, tables_dir, "indicator_pages")
     load_time = load_time or latest_arrival(feed, "fetched_at")
-    raw = store.raw(RAW_REMITTANCES, RAW_REMITTANCE_COLUMNS)
     records = remittance_page_records(spark, tables_dir, start_year)
-    return store.write_raw(merge_remittance_records(raw, records, load_time, ("WORLD_BANK",)), RAW_REMITTANCES)
+    return store.upsert(RAW_REMITTANCES, stamped(records, load_time))
 
 
 # ---- cubes ---------------------------------------------------------------------------------
@@ -189,9 +170,8 @@ def ingest_cube_series(spark: SparkSession, tables_dir: str, load_time=None, sto
     store = store or TableStore(spark, folder, tables_dir)
     feed = read_table(spark, tables_dir, "cube_responses")
     load_time = load_time or latest_arrival(feed, "fetched_at")
-    raw = store.raw(RAW_INDICATORS, RAW_INDICATOR_COLUMNS)
     records = cube_records(spark, tables_dir)
-    return store.write_raw(merge_indicator_records(raw, records, load_time, ("PSA",)), RAW_INDICATORS)
+    return store.upsert(RAW_INDICATORS, stamped(records, load_time))
 
 
 # ---- CSV files -----------------------------------------------------------------------------
@@ -200,9 +180,8 @@ def ingest_cube_series(spark: SparkSession, tables_dir: str, load_time=None, sto
 def csv_records(spark: SparkSession, tables_dir: str, start_year: int = DEFAULT_START_YEAR) -> DataFrame:
     """Monthly remittance records from CSV lines; a repeated month takes the latest file line."""
     lines = read_table(spark, tables_dir, "remittance_csv_lines")
-    rows = csv_lines.read_monthly_csv(lines, start_year).join(
-        lines.select("line_id", "received_at"), "line_id"
-    )
+    parsed = csv_lines.with_fields(lines)
+    rows = parsed.where(csv_lines.data_rows(parsed, start_year))
     order = F.struct("received_at", "line_no")
     latest = rows.groupBy("country_code", "period_date").agg(F.max_by("remittance_usd", order).alias("remittance_usd"))
     return latest.select(
@@ -220,9 +199,8 @@ def ingest_remittance_csv(spark: SparkSession, tables_dir: str, start_year: int
     store = store or TableStore(spark, folder, tables_dir)
     feed = read_table(spark, tables_dir, "remittance_csv_lines")
     load_time = load_time or latest_arrival(feed, "received_at")
-    raw = store.raw(RAW_REMITTANCES, RAW_REMITTANCE_COLUMNS)
     records = csv_records(spark, tables_dir, start_year)
-    return store.write_raw(merge_remittance_records(raw, records, load_time, ("BSP",)), RAW_REMITTANCES)
+    return store.upsert(RAW_REMITTANCES, stamped(records, load_time))
 
 
 # ---- reports over the feeds ----------------------------------------------------------------
@@ -295,7 +273,9 @@ def union_sources(spark: SparkSession, tables_dir: str, sources=("WORLD_BANK", "
             "value", "unit", "country_code",
         ))
     if "PSA" in sources:
-        parts.append(cube_records(spark, tables_dir).drop("notes"))
+        parts.append(latest_cube_rows(spark, tables_dir).join(_catalogue(spark, tables_dir, "PSA"), "series_code").select(
+            F.lit("PSA").alias("source"), "series_code", "series_name", "period_date", "frequency", "value", "unit",
+            "country_code"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -8,6 +8,7 @@ one row per year or month, so no window partition grows with the data volume.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -25,11 +26,14 @@ from macroseries.schemas import (
     GDP_PER_CAPITA_CODE,
     RAW_INDICATORS,
     RAW_REMITTANCES,
+    RAW_TABLES,
     WB_INFLATION_CODE,
 )
 from macroseries.sources.store import TableStore
 from macroseries.sources.tables import new_run_folder, read_table, write_table
 
+log = logging.getLogger(__name__)
+
 ENTITY = "country_code"
 MART_NAMES = ("gdp_trend", "cpi_trend", "remittance_trend", "economic_dashboard")
 
@@ -219,6 +223,19 @@ def build_marts(raw_indicators: DataFrame, raw_remittances: DataFrame, folder: s
     return marts
 
 
+def marts_of(spark: SparkSession, tables: str | TableStore, folder: str | None = None) -> Marts:
+    """The marts of ``tables``: as stored in a ``TableStore``, or built from the raw tables in a folder and, with
+    ``folder``, written there. A store without marts gives a warning and empty ones."""
+    if not isinstance(tables, TableStore):
+        return build_marts(*_raw(spark, tables), folder)
+    found = {name: tables.mart(name) for name in MART_NAMES}
+    if any(mart is None for mart in found.values()):
+        log.warning("the store %s has no marts yet; refresh them first", tables.root)
+        empty = [spark.createDataFrame([], RAW_TABLES[name].columns) for name in (RAW_INDICATORS, RAW_REMITTANCES)]
+        return Marts(**dict(build_marts(*empty).items()))
+    return Marts(**found)
+
+
 def refresh_marts(spark: SparkSession, raw_indicators: DataFrame, raw_remittances: DataFrame,
                   folder: str | None = None, store: TableStore | None = None) -> tuple[Marts, DataFrame]:
     """Publish staging, rebuild and write the four marts, and report rows written per mart."""

@@ -1,4 +1,8 @@
-"""Status, quality and maintenance jobs over the raw tables, staging and marts."""
+"""Status, quality and maintenance jobs over the raw tables, staging and marts.
+
+``tables`` is a folder of stored tables or a ``TableStore``. A store's marts are read as they were last written;
+over a folder they are built first.
+"""
 
 from __future__ import annotations
 
@@ -22,7 +26,8 @@ from macroseries.schemas import (
     REMITTANCE_KEY,
     SOURCES,
 )
-from macroseries.sources.tables import new_run_folder, read_table
+from macroseries.sources.store import TableStore
+from macroseries.sources.tables import new_run_folder, read_table, write_table
 
 log = logging.getLogger(__name__)
 
@@ -33,21 +38,23 @@ REQUIRED_COLUMNS = {
 }
 
 
-def _raw(spark, tables_dir):
-    return read_table(spark, tables_dir, RAW_INDICATORS), read_table(spark, tables_dir, RAW_REMITTANCES)
+def _raw(spark, tables):
+    if isinstance(tables, TableStore):
+        return tables.raw(RAW_INDICATORS), tables.raw(RAW_REMITTANCES)
+    return read_table(spark, tables, RAW_INDICATORS), read_table(spark, tables, RAW_REMITTANCES)
 
 
-def table_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def table_counts(spark: SparkSession, tables: str | TableStore) -> DataFrame:
     """Row counts of the two raw tables, rows with null measures included."""
-    ind, rem = _raw(spark, tables_dir)
+    ind, rem = _raw(spark, tables)
     return ind.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(RAW_INDICATORS).alias("table_name"), "rows").unionByName(
         rem.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(RAW_REMITTANCES).alias("table_name"), "rows")
     )
 
 
-def indicator_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+def indicator_freshness(spark: SparkSession, tables: str | TableStore) -> DataFrame:
     """Latest period and row count per entity, series code and name, as stored."""
-    ind, _ = _raw(spark, tables_dir)
+    ind, _ = _raw(spark, tables)
     return (
         ind.groupBy("country_code", "series_code", "series_name")
         .agg(F.max("period_date").alias("latest_period"), F.count(F.lit(1)).alias("row_count"))
@@ -55,9 +62,9 @@ def indicator_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def remittance_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+def remittance_freshness(spark: SparkSession, tables: str | TableStore) -> DataFrame:
     """Latest period and row count per entity, source and frequency, destinations included."""
-    _, rem = _raw(spark, tables_dir)
+    _, rem = _raw(spark, tables)
     return (
         rem.groupBy("country_code", "source", "frequency")
         .agg(F.max("period_date").alias("latest_period"), F.count(F.lit(1)).alias("row_count"))
@@ -65,25 +72,25 @@ def remittance_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def raw_key_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+def raw_key_duplicates(spark: SparkSession, tables: str | TableStore) -> DataFrame:
     """Key values held by more than one raw row; empty when both keys hold."""
-    ind, rem = _raw(spark, tables_dir)
+    ind, rem = _raw(spark, tables)
     return quality.key_duplicates(ind, RAW_INDICATORS, INDICATOR_KEY).unionByName(
         quality.key_duplicates(rem, RAW_REMITTANCES, REMITTANCE_KEY)
     )
 
 
-def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+def check_not_null(spark: SparkSession, tables: str | TableStore) -> DataFrame:
     """Null counts of every required raw column."""
-    ind, rem = _raw(spark, tables_dir)
+    ind, rem = _raw(spark, tables)
     parts = [quality.not_null_failures(ind, RAW_INDICATORS, REQUIRED_COLUMNS[RAW_INDICATORS]),
              quality.not_null_failures(rem, RAW_REMITTANCES, REQUIRED_COLUMNS[RAW_REMITTANCES])]
     return quality.union_all(parts).select("table_name", "column_name", "failures", (F.col("failures") == 0).alias("passed"))
 
 
-def check_accepted_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+def check_accepted_values(spark: SparkSession, tables: str | TableStore) -> DataFrame:
     """Values outside the allowed sources, frequencies and indicator types, with row counts."""
-    ind, rem = _raw(spark, tables_dir)
+    ind, rem = _raw(spark, tables)
     stg = staging.stg_economic_indicators(ind)
     return quality.union_all([
         quality.offending_values(ind, RAW_INDICATORS, "source", SOURCES),
@@ -124,11 +131,12 @@ def warn_failures(report: DataFrame) -> DataFrame:
     return report
 
 
-def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build staging and the marts from the stored raw tables, then run all 26 checks."""
-    ind, rem = _raw(spark, tables_dir)
-    marts = marts_plan.build_marts(ind, rem, new_run_folder(spark, "quality_report"))
-    return warn_failures(quality_checks(ind, rem, marts))
+def quality_report(spark: SparkSession, tables: str | TableStore) -> DataFrame:
+    """Run all 26 checks over the raw tables, staging and marts, and warn of those that fail."""
+    ind, rem = _raw(spark, tables)
+    folder = new_run_folder(spark, "quality_report")
+    marts = marts_plan.marts_of(spark, tables, folder)
+    return warn_failures(write_table(quality_checks(ind, rem, marts), f"{folder}/report"))
 
 
 # ---- catalog maintenance ---------------------------------------------------------------------
@@ -215,30 +223,66 @@ def register_views(spark: SparkSession, raw_ind: DataFrame, raw_rem: DataFrame,
             df.createOrReplaceTempView(name)
 
 
-def _writes(plan) -> bool:
-    """Whether a parsed plan (a JVM object) holds a command or an insert at any depth."""
-    loader = plan.getClass().getClassLoader()
-    kinds = [loader.loadClass(f"org.apache.spark.sql.catalyst.plans.logical.{k}") for k in ("Command", "ParsedStatement")]
-    children = plan.children()
-    return any(k.isInstance(plan) for k in kinds) or any(_writes(children.apply(i)) for i in range(children.size()))
+# What a read-only query may be made of. Everything else is refused: statements that write, define, set or run
+# anything, scripts, and table functions.
+QUERY_PARTS = {
+    "Aggregate", "Deduplicate", "Distinct", "Except", "Filter", "Generate", "GlobalLimit", "Intersect", "Join",
+    "LateralJoin", "LocalLimit", "LocalRelation", "Offset", "OneRowRelation", "PipeOperator", "Pivot", "Project",
+    "Sample", "Sort", "SubqueryAlias", "Union", "UnresolvedHaving", "UnresolvedInlineTable", "UnresolvedRelation",
+    "UnresolvedSubqueryColumnAliases", "UnresolvedWith",
+}
+# The built-in functions that reach outside the query, such as calls of any Java method, are in Spark's "misc" group.
+REFUSED_FUNCTIONS = "misc_funcs"
+
+
+def _items(sequence) -> list:
+    """The elements of a JVM sequence."""
+    return [sequence.apply(i) for i in range(sequence.size())]
+
+
+def _refusal(spark: SparkSession, node) -> str | None:
+    """What in a parsed plan or expression (a JVM object), at any depth, a read-only query may not have."""
+    catalyst, classes = "org.apache.spark.sql.catalyst", node.getClass().getClassLoader()
+    kind = node.getClass().getSimpleName()
+    parts = _items(node.children())
+    if classes.loadClass(f"{catalyst}.plans.logical.LogicalPlan").isInstance(node):
+        if kind not in QUERY_PARTS:
+            return kind
+        if kind == "UnresolvedRelation":
+            name = _items(node.multipartIdentifier())
+            if len(name) > 1 and not spark.catalog.tableExists(".".join(f"`{n}`" for n in name)):
+                return f"table {'.'.join(name)}"
+        parts += [*_items(node.expressions()), *_items(node.innerChildren())]
+    elif kind in ("UnresolvedFunction", "UnresolvedGenerator"):
+        name = node.nameParts().mkString(".") if kind == "UnresolvedFunction" else node.name().funcName()
+        functions = spark._jsparkSession.sessionState().catalog()
+        identifier = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.FunctionIdentifier(name)
+        if not functions.functionExists(identifier):
+            return f"function {name}"
+        known = functions.lookupFunctionInfo(identifier)
+        if known.getSource() != "built-in" or known.getGroup() == REFUSED_FUNCTIONS:
+            return f"function {name}"
+    elif classes.loadClass(f"{catalyst}.expressions.PlanExpression").isInstance(node):
+        parts.append(node.plan())
+    return next((found for part in parts if (found := _refusal(spark, part))), None)
 
 
 def run_read_only(spark: SparkSession, query: str, args: dict | None = None) -> DataFrame:
-    """Run one query in Spark SQL; statements that write, define or set anything are refused."""
+    """Run one query in Spark SQL. It may read registered tables and use Spark's own functions, but for those that
+    reach outside the query; all else is refused, also inside subqueries."""
     try:
-        refused = _writes(spark._jsparkSession.sessionState().sqlParser().parsePlan(query))
+        refused = _refusal(spark, spark._jsparkSession.sessionState().sqlParser().parsePlan(query))
     except ParseException as exc:
         raise ValueError(f"only a single read-only query is accepted: {exc}") from exc
     if refused:
-        raise ValueError("only a single read-only query is accepted")
+        raise ValueError(f"only a single read-only query is accepted; this one has {refused}")
     return spark.sql(query, args=args)
 
 
-def adhoc_sql(spark: SparkSession, tables_dir: str, query: str = STATUS_QUERY) -> DataFrame:
+def adhoc_sql(spark: SparkSession, tables: str | TableStore, query: str = STATUS_QUERY) -> DataFrame:
     """Register the raw tables, staging views and marts, then run a user's read-only query."""
-    ind, rem = _raw(spark, tables_dir)
-    marts = marts_plan.build_marts(ind, rem)
-    register_views(spark, ind, rem, marts)
+    ind, rem = _raw(spark, tables)
+    register_views(spark, ind, rem, marts_plan.marts_of(spark, tables))
     return run_read_only(spark, query)
 
 

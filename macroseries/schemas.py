@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 # Allowed record sources and frequencies.
 SOURCES = ("PSA", "BSP", "WORLD_BANK")
 FREQUENCIES = ("MONTHLY", "QUARTERLY", "ANNUAL")
@@ -47,6 +49,20 @@ INDICATOR_UPDATES = ("series_name", "value", "unit", "notes", "loaded_at")
 REMITTANCE_UPDATES = ("remittance_usd", "remittance_pct_gdp", "ofw_count", "notes", "loaded_at")
 
 
+class RawTable(NamedTuple):
+    """Columns of a raw table, its unique key, and the columns that a matched upsert overwrites."""
+
+    columns: str
+    key: tuple[str, ...]
+    updates: tuple[str, ...]
+
+
+RAW_TABLES = {
+    RAW_INDICATORS: RawTable(RAW_INDICATOR_COLUMNS, INDICATOR_KEY, INDICATOR_UPDATES),
+    RAW_REMITTANCES: RawTable(RAW_REMITTANCE_COLUMNS, REMITTANCE_KEY, REMITTANCE_UPDATES),
+}
+
+
 def column_names(ddl: str) -> list[str]:
     """Column names of a ``name type, ...`` schema string."""
     return [name for name, _ in _split_ddl(ddl)]

@@ -11,8 +11,9 @@ The warehouse root is the session's ``spark.macroseries.warehouse`` setting, els
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 import uuid
-import zlib
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -68,57 +69,70 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
-# Raw tables are bucketed by their key, so a later merge into a written version shuffles
-# only the incoming batch, and sorted by the key with source first, so the source filter of
-# every mart prunes row groups by their statistics.
-RAW_LAYOUT = {
-    "raw_indicators": ("source", "series_code", "period_date", "country_code"),
-    "raw_remittances": ("source", "period_date", "country_destination", "country_code"),
-}
+def stored(df: DataFrame, name: str = "step") -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and read it back: later steps neither repeat its
+    work nor lose it with an executor. The folder's owner removes old runs."""
+    path = f"{checkpoint_root(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _catalog_name(path: str, name: str) -> str:
-    return f"{name}_{zlib.crc32(path.encode()):08x}"
+def _catalog_name(path: str) -> str:
+    return "layer_" + hashlib.sha256(path.encode()).hexdigest()
 
 
-def registered_raw_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """A raw table version at ``path``, with its bucketed layout when this catalog knows it."""
-    table = _catalog_name(path, name)
-    return spark.table(table) if spark.catalog.tableExists(table) else spark.read.parquet(path)
+def write_bucketed(df: DataFrame, path: str, key: Sequence[str], buckets: int) -> None:
+    """Write ``df`` at ``path``, bucketed and sorted by ``key``: merges into it then shuffle only what comes in, and
+    filters on the first key columns skip row groups."""
+    (df.write.format("parquet").bucketBy(buckets, *key).sortBy(*key).option("path", path)
+     .saveAsTable(_catalog_name(path)))
 
 
-def write_raw_table(df: DataFrame, path: str, name: str, buckets: int | None = None) -> DataFrame:
-    """Write a raw table version at ``path``, bucketed and sorted by its key, and register it
-    in the catalog so reads keep that layout."""
-    spark = df.sparkSession
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    table = _catalog_name(path, name)
-    (df.write.mode("overwrite").format("parquet")
-     .bucketBy(buckets, *RAW_LAYOUT[name]).sortBy(*RAW_LAYOUT[name])
-     .option("path", path).saveAsTable(table))
-    return spark.table(table).select(*df.columns)
+def read_bucketed(spark: SparkSession, path: str, key: Sequence[str], buckets: int) -> DataFrame:
+    """A table as ``write_bucketed`` left it. The catalog of a new session learns its layout again."""
+    name = _catalog_name(path)
+    if not spark.catalog.tableExists(name):
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spark.read.parquet(path).schema)
+        keys = ", ".join(f"`{k}`" for k in key)
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet CLUSTERED BY ({keys}) SORTED BY ({keys}) "
+                  f"INTO {buckets} BUCKETS LOCATION '{path}'")
+    return spark.table(name)
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    """Numbers of the committed version folders ``v=<n>`` under ``root`` (those with a
-    ``_SUCCESS`` marker), listed through the cluster's file system."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    versions = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("v=") and name[2:].isdigit():
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                versions.append(int(name[2:]))
-    return sorted(versions)
+def _folder(spark: SparkSession, path: str):
+    """``path`` and its file system, as the cluster sees them."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), where
+
+
+def subfolders(spark: SparkSession, root: str) -> list[str]:
+    """Names of the folders in ``root``; none if it does not exist."""
+    fs, where = _folder(spark, root)
+    return sorted(s.getPath().getName() for s in fs.listStatus(where) if s.isDirectory()) if fs.exists(where) else []
+
+
+def is_committed(spark: SparkSession, path: str) -> bool:
+    """Whether the job that wrote ``path`` came to its end."""
+    fs, where = _folder(spark, f"{path}/_SUCCESS")
+    return fs.exists(where)
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Size of all files under ``path``."""
+    fs, where = _folder(spark, path)
+    return fs.getContentSummary(where).getLength() if fs.exists(where) else 0
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling run has written itself."""
+    spark.sql(f"DROP TABLE IF EXISTS {_catalog_name(path)}")
+    fs, where = _folder(spark, path)
+    fs.delete(where, True)
 
 
 def qualified_uri(spark: SparkSession, path: str) -> str:
     """``path`` as a full URI on the file system that Spark resolves it on, so that code outside Spark's
     readers and writers reaches the same files."""
-    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    uri = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(where).toUri().toString()
+    fs, where = _folder(spark, path)
+    uri = fs.makeQualified(where).toUri().toString()
     return uri.replace("file:/", "file:///", 1) if uri.startswith("file:/") and not uri.startswith("file://") else uri

@@ -1,9 +1,9 @@
 """Applying delivery files to the raw tables as they arrive, with Structured Streaming.
 
 A file stream of delivery files feeds ``foreachBatch``. Each micro-batch is validated
-and reduced to its latest revision per key, then merged into the newest committed
-version of the raw table, which is written as the next version folder ``v=<n>``. Rejected
-rows are quarantined with their reasons. Progress lives in the stream checkpoint, so a stopped
+and reduced to its latest revision per key, and the rows it changes are written to the raw
+table as a layer of their own. So a micro-batch costs what it holds, however large the
+table is. Rejected rows are quarantined with their reasons. Progress lives in the stream checkpoint, so a stopped
 stream resumes where it stopped.
 
 Revisions can arrive out of order, so the table keeps each touched key's winning
@@ -11,10 +11,6 @@ revision (delivery time, batch, line) and a later micro-batch only replaces a ro
 with a newer revision. That makes applying a micro-batch idempotent: replaying it, or
 starting anew with an empty checkpoint, changes nothing and loses nothing. There is no
 watermark; a revision of any age applies.
-
-Each version is written bucketed and sorted by the key, so the next micro-batch's merge
-scans the stored table without shuffling it; only the (small) batch is shuffled into the
-table's buckets.
 """
 
 from __future__ import annotations
@@ -25,7 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macroseries.operators.merge import latest_per_key, stable_id
+from macroseries.operators.merge import latest_per_key
 from macroseries.operators.validate import (
     DELIVERY_ORDER,
     conformed_indicators,
@@ -42,7 +38,8 @@ from macroseries.schemas import (
     RAW_REMITTANCE_COLUMNS,
     column_names,
 )
-from macroseries.sources.tables import committed_versions
+from macroseries.sources.layers import LayeredTable
+from macroseries.sources.tables import stored
 
 REVISION = "_revision"
 
@@ -74,96 +71,52 @@ def with_revision(raw: DataFrame) -> DataFrame:
     return raw.withColumn(REVISION, F.lit(None).cast(rev_type))
 
 
-def apply_batch(state: DataFrame, deliveries: DataFrame, kind: DeliveryKind) -> DataFrame:
-    """Merge one checked micro-batch into the state table (raw columns plus each key's revision).
+def apply_batch(state: DataFrame, winners: DataFrame, kind: DeliveryKind) -> DataFrame:
+    """The rows that a micro-batch changes, in their new state (raw columns plus the key's revision).
 
-    A key's row is replaced only when the batch's winning revision is newer than the
-    stored one; the replaced row is stamped with the winner's delivery time.
+    ``winners`` has the batch's latest revision per key, ``state`` the stored rows of those keys. A stored row is
+    replaced only by a newer revision than its own, and stamped with its delivery time. New rows have no id yet.
     """
-    valid = kind.conform(deliveries).drop("delivery_id")
-    winners = latest_per_key(valid, kind.key, DELIVERY_ORDER)
     b_cols = [c for c in winners.columns if c not in kind.key]
-    b = winners.select(*kind.key, *[F.col(c).alias(f"b_{c}") for c in b_cols]).withColumn("_b", F.lit(True))
+    b = winners.select(*kind.key, *[F.col(c).alias(f"b_{c}") for c in b_cols])
     t = state.select(*kind.key, *[F.col(c).alias(f"t_{c}") for c in state.columns if c not in kind.key]).withColumn(
         "_t", F.lit(True)
     )
-    both = t.join(b, list(kind.key), "full")
-    stored = F.coalesce(F.col("_t"), F.lit(False))
-    newer = F.coalesce(F.col("_b"), F.lit(False)) & (
-        F.col(f"t_{REVISION}").isNull() | (_revision("b_") > F.col(f"t_{REVISION}"))
-    )
+    newer = b.join(t, list(kind.key), "left").where(
+        F.col(f"t_{REVISION}").isNull() | (_revision("b_") > F.col(f"t_{REVISION}")))
     out = []
     for c in kind.columns:
         if c in kind.key:
             out.append(F.col(c))
         elif c == "id":
-            out.append(F.when(stored, F.col("t_id")).otherwise(stable_id(*[F.col(k) for k in kind.key])).alias("id"))
+            out.append(F.col("t_id").alias("id"))
         elif c == "loaded_at":
-            out.append(F.when(newer, F.col("b_delivered_at")).otherwise(F.col("t_loaded_at")).alias(c))
+            out.append(F.col("b_delivered_at").alias(c))
         elif c in kind.updates:
-            out.append(F.when(newer, F.col(f"b_{c}")).otherwise(F.col(f"t_{c}")).alias(c))
+            out.append(F.col(f"b_{c}").alias(c))
         else:
-            out.append(F.when(stored, F.col(f"t_{c}")).otherwise(F.col(f"b_{c}")).alias(c))
-    out.append(F.when(newer, _revision("b_")).otherwise(F.col(f"t_{REVISION}")).alias(REVISION))
-    return both.select(*out)
-
-
-def _version_table(table_root: str, version: int) -> str:
-    return f"delivery_state_{zlib.crc32(table_root.encode()):08x}_v{version}"
-
-
-def write_state(state: DataFrame, table_root: str, version: int, key, buckets: int) -> None:
-    """Write one version of the stream's table, bucketed and sorted by the key."""
-    (state.write.mode("overwrite").format("parquet").bucketBy(buckets, *key).sortBy(*key)
-     .option("path", f"{table_root}/v={version}").saveAsTable(_version_table(table_root, version)))
-
-
-def read_state(spark: SparkSession, table_root: str, key=None, schema=None,
-               buckets: int | None = None) -> DataFrame | None:
-    """The newest committed version of the stream's table, or None.
-
-    A version written by an earlier session is registered again over its folder, with its
-    bucketing, so reads keep the co-partitioned layout.
-    """
-    versions = committed_versions(spark, table_root)
-    if not versions:
-        return None
-    version = max(versions)
-    name = _version_table(table_root, version)
-    if not spark.catalog.tableExists(name):
-        if key is None or schema is None or buckets is None:
-            return spark.read.parquet(f"{table_root}/v={version}")
-        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-        keys = ", ".join(f"`{k}`" for k in key)
-        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet CLUSTERED BY ({keys}) SORTED BY ({keys}) "
-                  f"INTO {buckets} BUCKETS LOCATION '{table_root}/v={version}'")
-    return spark.table(name)
+            out.append(F.when(F.col("_t"), F.col(f"t_{c}")).otherwise(F.col(f"b_{c}")).alias(c))
+    return newer.select(*out, _revision("b_").alias(REVISION))
 
 
 def stream_deliveries(spark: SparkSession, landing: str, initial_raw: DataFrame, table_root: str,
-                      checkpoint: str, kind: DeliveryKind, files_per_batch: int | None = None,
-                      buckets: int | None = None) -> DataFrame:
+                      checkpoint: str, kind: DeliveryKind, files_per_batch: int | None = None) -> DataFrame:
     """Run the delivery stream over every file in ``landing`` until it is consumed; return
     the final raw table.
 
-    ``initial_raw`` is the table the stream starts from when ``table_root`` holds no
-    version yet. Re-running with the same checkpoint resumes after the last committed
+    ``initial_raw`` is the table that the layers under ``table_root`` lie on. Re-running with the same checkpoint resumes after the last committed
     micro-batch. A micro-batch takes all files that are there, or ``files_per_batch``. Rejected rows
     go to ``<table_root>/rejected/<stream>/batch=<id>`` with their ``errors``; a replay overwrites its own.
     """
     schema = spark.read.parquet(landing).schema
-    seed = with_revision(initial_raw.select(*kind.columns))
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    table = LayeredTable(spark, table_root, kind.key, lambda: with_revision(initial_raw.select(*kind.columns)))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        state = read_state(spark, table_root, key=kind.key, schema=seed.schema, buckets=buckets)
-        if state is None:
-            state = seed
-        checked = kind.checks(batch)
+        checked = stored(kind.checks(batch), "checked")
         (checked.where(F.size("errors") > 0).select(*batch.columns, "errors").dropDuplicates(["delivery_id"])
          .write.mode("overwrite").parquet(f"{table_root}/rejected/{stream}/batch={batch_id}"))
-        version = max(committed_versions(spark, table_root), default=-1) + 1
-        write_state(apply_batch(state, checked, kind), table_root, version, kind.key, buckets)
+        winners = stored(latest_per_key(kind.conform(checked).drop("delivery_id"), kind.key, DELIVERY_ORDER), "winners")
+        table.append(apply_batch(table.read(only=winners), winners, kind))
 
     stream = f"{zlib.crc32(checkpoint.encode()):08x}"
     limits = {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
@@ -177,7 +130,5 @@ def stream_deliveries(spark: SparkSession, landing: str, initial_raw: DataFrame,
         .start()
     )
     query.awaitTermination()
-    final = read_state(spark, table_root, key=kind.key, schema=seed.schema, buckets=buckets)
-    if final is None:
-        final = seed
-    return final.select(*kind.columns)
+    table.remove_outdated()
+    return table.read().select(*kind.columns)

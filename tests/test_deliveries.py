@@ -138,15 +138,3 @@ def test_valid_and_rejected_rows_partition_the_input(spark, small_tables):
     assert report.count() == total
     assert report.where("valid").count() + report.where("not valid").count() == total
     assert report.where("valid <> (size(errors) = 0)").count() == 0
-
-
-def test_source_pass_through_equals_full_merge(spark, small_tables):
-    from macroseries.plans import ingest
-    from macroseries.sources.tables import read_table
-
-    raw = read_table(spark, small_tables, "raw_indicators")
-    records = ingest.cube_records(spark, small_tables)
-    t = dt.datetime(2025, 1, 1)
-    narrow = ingest.merge_indicator_records(raw, records, t, ("PSA",))
-    full = ingest.merge_indicator_records(raw, records, t)
-    assert_same_rows(rows_of_spark(narrow), rows_of_spark(full))

@@ -9,7 +9,10 @@ import io
 
 import pytest
 
+from macroseries.operators.merge import upsert
+from macroseries.operators.validate import with_indicator_checks
 from macroseries.plans import deliveries, marts, series
+from macroseries.schemas import INDICATOR_KEY, INDICATOR_UPDATES, RAW_INDICATOR_COLUMNS, column_names
 from macroseries.sources.tables import read_table
 from tests.support import rows_of_spark
 
@@ -33,8 +36,10 @@ def _jobs(spark, tables):
         "rolling_average": series.rolling_means(spark, tables),
         "latest_values": series.latest_values(spark, tables),
         "annual_average": series.annual_averages(spark, tables),
-        "merge_deliveries": deliveries.merge_indicator_deliveries(ind, read_table(spark, tables, "indicator_deliveries"),
-                                                                  dt.datetime(2025, 1, 1)),
+        "merge_deliveries": upsert(
+            ind, deliveries.latest_indicator_records(
+                with_indicator_checks(read_table(spark, tables, "indicator_deliveries")), dt.datetime(2025, 1, 1)),
+            INDICATOR_KEY, INDICATOR_UPDATES, column_names(RAW_INDICATOR_COLUMNS)),
     }
 
 

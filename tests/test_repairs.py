@@ -78,6 +78,32 @@ def test_upkeep_jobs_leave_the_raw_database_alone(spark, small_tables):
         spark.sql("DROP TABLE raw.mine")
 
 
+@pytest.mark.parametrize("query", [
+    "EXECUTE IMMEDIATE 'DROP TABLE held'", "SELECT reflect('java.lang.System', 'getProperty', 'user.dir')",
+    "SELECT 1 WHERE 'x' IN (SELECT java_method('java.util.UUID', 'randomUUID'))",
+    "WITH a AS (SELECT 1 AS x, (SELECT max(try_reflect('java.lang.System', 'gc'))) AS y) SELECT x FROM a",
+    "SELECT x FROM VALUES (1) AS t(x) ORDER BY sum(x) OVER (ORDER BY reflect('java.lang.System', 'gc'))",
+    "SELECT x FROM VALUES (1) AS t(x) WINDOW w AS (ORDER BY reflect('java.lang.System', 'gc'))",
+    "SELECT transform(array(1), x -> reflect('java.lang.System', 'gc'))",
+    "SELECT TRANSFORM(x) USING 'cat' FROM VALUES (1) AS t(x)", "SELECT * FROM parquet.`/tmp/any`",
+    "SELECT mine(1)", "BEGIN DROP TABLE held; END"])
+def test_queries_that_reach_outside_are_refused_at_any_depth(spark, query):
+    spark.udf.register("mine", lambda x: x)
+    with pytest.raises(ValueError):
+        status.run_read_only(spark, query)
+
+
+def test_what_analysts_write_is_accepted(spark):
+    spark.createDataFrame([("a", 1), ("a", 2), ("b", 5)], "k string, v int").createOrReplaceTempView("held")
+    got = status.run_read_only(spark, """
+        WITH s AS (SELECT k, sum(v) AS total, count(*) AS n FROM held WHERE v > :least GROUP BY k HAVING count(*) > 0)
+        SELECT s.k, round(total / n, 1) AS mean, CASE WHEN n > 1 THEN 'many' ELSE 'one' END AS size,
+               row_number() OVER (PARTITION BY n ORDER BY total DESC) AS place, (SELECT max(v) FROM held) AS top
+        FROM s LEFT JOIN (SELECT DISTINCT k FROM held UNION SELECT 'c') d ON d.k = s.k
+        WHERE s.k IN (SELECT k FROM held) AND EXISTS (SELECT 1 FROM held) ORDER BY 1 LIMIT 5""", {"least": 0})
+    assert [tuple(r) for r in got.collect()] == [("a", 1.5, "many", 1, 5), ("b", 5.0, "one", 1, 5)]
+
+
 @pytest.mark.parametrize("query", ["WITH a AS (SELECT 1 AS x) INSERT INTO held SELECT * FROM a", "DROP TABLE held",
                                    "SET spark.x=1", "CREATE TABLE other USING parquet AS SELECT 1 AS x"])
 def test_statements_that_write_are_refused(spark, query):

@@ -28,7 +28,7 @@ def test_two_upserts_accumulate(spark, tmp_path):
     for name, rows in (("first", [(2020, "1e9"), (2021, "2e9")]), ("second", [(2021, "3e9"), (2022, "4e9")])):
         _deliver(spark, tmp_path / name, rows)
         deliveries.upsert_indicator_deliveries(spark, str(tmp_path / name), store=store)
-    rows = store.raw(RAW_INDICATORS, RAW_INDICATOR_COLUMNS).orderBy("period_date").collect()
+    rows = store.raw(RAW_INDICATORS).orderBy("period_date").collect()
     assert [(r.period_date.year, int(r.value)) for r in rows] == [(2020, 10**9), (2021, 3 * 10**9), (2022, 4 * 10**9)]
 
 
@@ -53,10 +53,10 @@ def test_revisions_compare_stored_marts_with_rebuilt_ones(spark, small_tables, t
 def test_scheduled_run_repeats_itself(spark, small_tables):
     store = TableStore(spark, new_run_folder(spark, "test_store"), small_tables)
     first = rows_of_spark(refresh.scheduled_run(spark, small_tables, store).drop("remittance_yoy_pct"))
-    size = store.raw(RAW_INDICATORS, RAW_INDICATOR_COLUMNS).count()
+    size = store.raw(RAW_INDICATORS).count()
     second = rows_of_spark(refresh.scheduled_run(spark, small_tables, store).drop("remittance_yoy_pct"))
     assert_same_rows(first, second)
-    assert store.raw(RAW_INDICATORS, RAW_INDICATOR_COLUMNS).count() == size
+    assert store.raw(RAW_INDICATORS).count() == size
     delivered = deliveries.upserted_raw_indicators(spark, small_tables).select("source", "series_code", "period_date")
-    assert delivered.exceptAll(store.raw(RAW_INDICATORS, RAW_INDICATOR_COLUMNS)
+    assert delivered.exceptAll(store.raw(RAW_INDICATORS)
                                .select("source", "series_code", "period_date")).isEmpty()
