@@ -8,15 +8,21 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macroseries.operators.merge import upsert
-from macroseries.operators.validate import conformed_indicators, with_indicator_checks, with_remittance_checks
+from macroseries.operators.merge import latest_per_key, upsert
+from macroseries.operators.staging import staged_country
+from macroseries.operators.validate import (
+    DELIVERY_ORDER,
+    conformed_indicators,
+    conformed_remittances,
+    with_indicator_checks,
+    with_remittance_checks,
+)
 from macroseries.plans import marts
 from macroseries.plans.deliveries import (
     INDICATOR_DELIVERIES,
     REMITTANCE_DELIVERIES,
     latest_arrival,
     latest_indicator_records,
-    latest_remittance_records,
     upsert_indicator_deliveries,
 )
 from macroseries.schemas import RAW_INDICATORS, RAW_REMITTANCES, RAW_TABLES, column_names
@@ -70,25 +76,28 @@ def withdraw_batches(spark: SparkSession, tables_dir: str, batch_ids: Sequence[i
 
 
 def vintage_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The annual dashboard as the deliveries up to the end of each calendar year give it, with its ``vintage``."""
+    """The annual dashboard as the deliveries up to the end of each calendar year give it, with its ``vintage``.
+
+    Marts never mix entities. So each entity in each vintage counts as an entity of its own, and all dashboards are
+    built at once.
+    """
     folder = new_run_folder(spark, "vintage_dashboard")
     feeds = []
-    for name, checks, latest, raw_name in (
-            (INDICATOR_DELIVERIES, with_indicator_checks, latest_indicator_records, RAW_INDICATORS),
-            (REMITTANCE_DELIVERIES, with_remittance_checks, latest_remittance_records, RAW_REMITTANCES)):
-        feeds.append((write_table(checks(read_table(spark, tables_dir, name)), f"{folder}/{name}"), latest, RAW_TABLES[raw_name]))
+    for name, checks, conform, raw_name in (
+            (INDICATOR_DELIVERIES, with_indicator_checks, conformed_indicators, RAW_INDICATORS),
+            (REMITTANCE_DELIVERIES, with_remittance_checks, conformed_remittances, RAW_REMITTANCES)):
+        feeds.append((write_table(checks(read_table(spark, tables_dir, name)), f"{folder}/{name}"), conform, RAW_TABLES[raw_name]))
     delivered = reduce(DataFrame.union, (checked.select(F.year("delivered_at").alias("y")) for checked, _, _ in feeds))
-    years = sorted(r.y for r in delivered.distinct().collect())  # calendar years, so there are few
-
-    def known(year: int) -> DataFrame:
-        raws = []
-        for checked, latest, raw in feeds:
-            records = latest(checked.where(F.year("delivered_at") <= year), None)
-            none = spark.createDataFrame([], raw.columns)
-            raws.append(upsert(none, records, raw.key, raw.updates, column_names(raw.columns)))
-        dashboard = marts.build_marts(*raws, f"{folder}/{year}").economic_dashboard
-        return dashboard.select(F.lit(year).alias("vintage"), *dashboard.columns)
+    years = F.array(*(F.lit(r.y) for r in delivered.distinct().collect())).cast("array<int>")  # calendar years, so few
 
-    if not years:
-        return known(0)
-    return reduce(DataFrame.union, map(known, years))
+    raws = []
+    for checked, conform, raw in feeds:
+        known = conform(checked).drop("delivery_id").withColumn(
+            "vintage", F.explode(F.filter(years, lambda y: y >= F.year("delivered_at"))))
+        latest = latest_per_key(known, [*raw.key, "vintage"], DELIVERY_ORDER)
+        entity = F.concat(F.col("vintage").cast("string"), F.lit("|"), staged_country(F.col("country_code")))
+        latest = latest.withColumns({"id": F.lit(None).cast("bigint"), "loaded_at": F.col("delivered_at"), "country_code": entity})
+        raws.append(latest.select(*column_names(raw.columns)))
+    dashboard = marts.build_marts(*raws, f"{folder}/marts").economic_dashboard
+    return dashboard.select(F.substring_index("country_code", "|", 1).cast("int").alias("vintage"),
+                            F.regexp_replace("country_code", r"^\d+\|", "").alias("country_code"), *dashboard.columns[1:])
