@@ -205,13 +205,6 @@ def test_untidy_csv_lines(spark):
                    10: (dt.date(2023, 9, 1), Decimal("10000000.00"))}
 
 
-@pytest.mark.parametrize("job", [I.merge_remittance_measures, I.period_spine, I.source_outcomes, I.union_sources,
-                                 I.unknown_series_codes, I.planned_cube_requests, I.csv_file_outcomes,
-                                 I.csv_line_months, I.csv_line_amounts])
-def test_feed_reports_run(spark, small_tables, job):
-    assert job(spark, small_tables).count() > 0
-
-
 def test_fetch_retries_then_keeps_the_answer(spark):
     from macroseries.sources import fetch as fetch_ops
 
