@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, functions as F
 
-from ..sources.tables import checkpoint_root
+from ..sources.tables import stored
+
+__all__ = ["LOWER", "UPPER", "WHITE", "ascii_lower", "let", "stored", "uniform", "words"]
 
 WHITE = " \t\n\x0b\f\r"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -33,11 +34,3 @@ def ascii_lower(text: Column) -> Column:
 def uniform(*key: Column) -> Column:
     """A reproducible number in (0, 1) drawn from the key."""
     return (F.shiftrightunsigned(F.xxhash64(*key), 11).cast("double") + 0.5) / float(1 << 53)
-
-
-def stored(df: DataFrame, name: str = "step") -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and read it back: later steps neither repeat its
-    work nor lose it with an executor. The folder's owner removes old runs."""
-    path = f"{checkpoint_root(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -20,7 +20,7 @@ from ..sources.tables import read_table
 from .columns import stored
 
 SCALE = 1_000_000_000
-BLOCK_TERMS, PRODUCT_TERMS, BLOCK_SOURCES = 4096, 512, 32
+BLOCK_TERMS, PRODUCT_TERMS, BLOCK_SOURCES = 1024, 512, 32
 HELD_TERMS = 300_000
 COUNTS = "lang string, source string, term string, n long, docs long"
 PAIRS = "lang string, source string, item string, value long, seen long, gap long, vocabulary long"

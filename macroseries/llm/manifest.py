@@ -10,9 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from ..operators.numbering import numbered
 from ..sources.tables import read_table
 from .columns import stored
-from .numbering import numbered
 
 DIGEST = 64
 FAN = 3
@@ -103,9 +103,9 @@ def manifest(docs: DataFrame, **more: Column) -> DataFrame:
     # The letter keeps a missing source apart from an empty one, and before it.
     leaves = docs.select(F.coalesce(F.concat(F.lit("s"), "source"), F.lit("")).alias("tree"), "doc_id",
                          leaf_digest().alias("digest"), F.struct("doc_id", *(c.alias(n) for n, c in more.items())).alias("row"))
-    leaves = climb(numbered(leaves, "tree", ["doc_id", "digest"]).drop("doc_id"))
+    leaves = climb(numbered(stored(leaves, "leaves"), "tree", ["doc_id", "digest"]).drop("doc_id"))
     subroots = leaves[-1].select(F.lit(0).alias("tree"), F.col("tree").alias("row"), F.element_at("levels", -1).alias("digest"))
-    sources = climb(numbered(subroots, "tree", ["row"]))
+    sources = climb(numbered(stored(subroots, "subroots"), "tree", ["row"]))
     root = sources[-1].select("tree", "block", F.lit("").alias("subroot"), F.element_at("levels", -1).alias("root"),
                               F.array().cast("array<struct<left:string,right:string>>").alias("proof"))
     above = stored(descend(sources, root).select(F.col("row").alias("tree"), F.lit(0).cast("long").alias("block"),

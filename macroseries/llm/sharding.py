@@ -8,9 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from ..operators.numbering import numbered
 from ..sources.tables import read_table
-from .columns import uniform
-from .numbering import numbered
+from .columns import stored, uniform
 
 
 def jump_shard(key: Column, shards: int) -> Column:
@@ -45,7 +45,7 @@ def shard_documents(docs: DataFrame, shards: int = 8) -> DataFrame:
                        jump_shard(F.col("doc_id"), shards).alias("shard"),
                        jump_shard(F.col("doc_id"), shards + 1).alias("grown_shard"),
                        uniform(F.col("doc_id"), F.lit("slot")).alias("draw"))
-    return (numbered(rows, "shard", ["draw", "doc_id", "text_crc32"])
+    return (numbered(stored(rows), "shard", ["draw", "doc_id", "text_crc32"])
             .select("doc_id", "size", "text_crc32", "shard", F.col("position").alias("slot"), "grown_shard"))
 
 

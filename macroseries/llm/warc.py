@@ -16,13 +16,13 @@ import uuid
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from ..sources.tables import new_run_folder, qualified_uri, read_table
 from .columns import stored
 
 LEAST_REVISIT = 100
-RANGE_BYTES = 32 << 20
+LEAST_RANGE, MOST_RANGE = 32 << 20, 4 << 30
 FILE_BYTES = 128 << 20
 CAPTURED = "1970-01-01T00:00:00Z"
 MANIFEST = "name string, temporary string, records long, bytes long, sha256 string"
@@ -96,37 +96,25 @@ def revisits(pages: DataFrame) -> DataFrame:
             .select("page_id", "digest", "refers_to"))
 
 
-def range_starts(pages: DataFrame, range_bytes: int) -> list[int]:
+def range_starts(pages: DataFrame, range_bytes: int | None) -> list[int]:
     """The smallest id of every range but the first, where a range has about ``range_bytes`` of payload.
 
-    Payload is summed over cells of equal width. A cell with more than a range is cut again between its own smallest
-    and largest id, so ids may lie as densely or far apart as they like. Neighbouring cells are joined until a range
-    is full."""
-    size = F.coalesce(F.octet_length("html"), F.lit(0)) + 500
-    rows = stored(pages.select("page_id", size.cast("long").alias("bytes"))).withColumn(
-        "cell", F.col("page_id").isNull().cast("long"))
-    cells, full = [], True
-    while full:
-        found = rows.groupBy("cell").agg(F.min("page_id"), F.max("page_id"), F.sum("bytes")).collect()
-        full, first = [], 0
-        for cell, low, high, n in sorted(found):
-            if low == high or n <= range_bytes:
-                cells.append((low is not None, low, n))
-                continue
-            parts = 16 * n // range_bytes
-            full.append((cell, low, (high - low) // parts + 1, first))
-            first += parts
-        if full:
-            cuts = pages.sparkSession.createDataFrame(full, "cell long, low long, width long, first long")
-            rows = rows.join(F.broadcast(cuts), "cell").select(
-                "page_id", "bytes", F.expr("first + (page_id - low) div width").alias("cell"))
-    starts, before, last = [], 0, 0
-    for has_id, low, n in sorted(cells):
-        if has_id and before // range_bytes > last:
-            starts.append(low)
-            last = before // range_bytes
-        before += n
-    return starts
+    By default ranges grow with the pages, from ``LEAST_RANGE`` to ``MOST_RANGE``. Payload is summed up in the order of
+    ids, range by range side by side, and only the ranges' first ids come back, some 50,000 for 100 TB.
+    """
+    size = (F.coalesce(F.octet_length("html"), F.lit(0)) + 500).cast("long")
+    rows = stored(pages.select("page_id", size.alias("bytes")), "sizes")
+    rows = stored(rows.repartitionByRange("page_id").withColumn("part", F.spark_partition_id()), "sizes")
+    parts = rows.groupBy("part").agg(F.sum("bytes").alias("n"))
+    if range_bytes is None:
+        total = parts.agg(F.sum("n")).first()[0] or 0
+        range_bytes = min(MOST_RANGE, max(LEAST_RANGE, total // 256))
+    before = parts.withColumn("before", F.sum("n").over(Window.orderBy("part")) - F.col("n")).drop("n")
+    # Rows of one id are peers in this window, so they always share a range.
+    upto = F.col("before") + F.sum("bytes").over(Window.partitionBy("part").orderBy("page_id"))
+    found = (rows.join(before, "part").select("page_id", F.floor((upto - 1) / range_bytes).alias("range"))
+             .groupBy("range").agg(F.min("page_id").alias("start")).where("start IS NOT NULL").orderBy("range").collect())
+    return [r["start"] for r in found][1 if found and found[0]["range"] == 0 else 0:]
 
 
 def range_of(page_id: Column, starts: list[int]) -> Column:
@@ -137,7 +125,7 @@ def range_of(page_id: Column, starts: list[int]) -> Column:
         F.get(every, at + step - 1) <= page_id, at + step).otherwise(at)).cast("long")
 
 
-def write_archives(pages: DataFrame, folder: str, range_bytes: int = RANGE_BYTES, file_bytes: int = FILE_BYTES,
+def write_archives(pages: DataFrame, folder: str, range_bytes: int | None = None, file_bytes: int = FILE_BYTES,
                    captured: str = CAPTURED) -> DataFrame:
     """Archive every row of ``pages`` (``page_id``, ``url``, ``html``; other columns are ignored) as
     ``<folder>/pages-<range>-<part>.warc.gz`` and return the manifest, also stored as ``<folder>/manifest``.
@@ -203,7 +191,7 @@ def write_archives(pages: DataFrame, folder: str, range_bytes: int = RANGE_BYTES
     # Pages travel once, to their range of ids; what they revisit travels there as rows of its own.
     rows = pages.unionByName(revisits(pages), allowMissingColumns=True).withColumn(
         "range", range_of(F.col("page_id"), starts))
-    written = (rows.repartitionByRange(len(starts) + 1, "range")
+    written = (rows.repartitionById(len(starts) + 1, F.col("range").cast("int"))
                .sortWithinPartitions("range", "page_id", F.col("refers_to").isNull(), "url", "html")
                .select("range", F.col("page_id").cast("string"), "url", "html", "digest",
                        F.col("refers_to").cast("string")).mapInPandas(write, MANIFEST))
@@ -237,7 +225,8 @@ def read_archives(manifest: DataFrame, folder: str) -> DataFrame:
         return rows.astype({"page_id": "Int64", "payload_bytes": "int64", "refers_to": "Int64"})
 
     names = [c.split()[0] for c in RECORD.split(", ")]
-    return manifest.select("name").repartition("name").mapInPandas(read, RECORD)
+    # One task per file, as far as a job may have tasks.
+    return manifest.select("name").repartition(max(1, min(20_000, manifest.count()))).mapInPandas(read, RECORD)
 
 
 def warc_report(spark: SparkSession, tables_dir: str) -> DataFrame:

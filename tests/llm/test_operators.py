@@ -239,6 +239,24 @@ def test_archives_of_dense_ids_and_one_far_away(spark, tmp_path):
     assert sum(r["records"] for r in manifest) == 201 and max(r["records"] for r in manifest) <= 40
 
 
+def test_files_roll_inside_ranges_and_are_read_by_many_tasks(spark, tmp_path, monkeypatch):
+    """All sizes are a 2,000th of the usual ones, in the usual ratios."""
+    for name in ("LEAST_RANGE", "MOST_RANGE"):
+        monkeypatch.setattr(warc, name, warc.MOST_RANGE // 2000)
+    pages = spark.range(700).select(F.col("id").alias("page_id"), F.lit("u").alias("url"), F.array_join(F.transform(
+        F.sequence(F.lit(1), F.lit(90)), lambda k: F.repeat(F.sha2(F.concat("id", k).cast("string"), 256), 2)), " ").alias("html"))
+    manifest = warc.write_archives(pages, f"{tmp_path}/roll", file_bytes=warc.FILE_BYTES // 2000)
+    parts = [r["name"].split("-")[1] for r in manifest.collect()]
+    assert len(set(parts)) > 1 and all(parts.count(p) > 1 for p in parts)
+    got = warc.read_archives(manifest, f"{tmp_path}/roll")
+    assert got.select("page_id").distinct().count() == 700 and got.rdd.getNumPartitions() == len(parts)
+
+
+def test_archives_of_no_pages(spark, tmp_path):
+    manifest = warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), f"{tmp_path}/none")
+    assert manifest.count() == 0 and warc.read_archives(manifest, f"{tmp_path}/none").count() == 0
+
+
 def test_url_rules(spark):
     rows = [(1, "https://A.net/x?y"), (2, "http://net"), (3, "http://planet/"), (4, "x://www.example.net/en/1#t"),
             (5, "http://example.com/de/"), (6, "http://b.org/fr/a/b"), (7, None), (8, "no scheme"),
