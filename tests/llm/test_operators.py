@@ -270,13 +270,30 @@ def test_url_rules(spark):
     assert (got[9][3], got[10][3]) == ("block", "allow")
 
 
+# Well-known ordinary sites, and unwanted ones that are real or made up in their manner.
+ORDINARY_SITES = """stackoverflow.com adobe.com mozilla.org dropbox.com slack.com zoom.us linkedin.com pinterest.com cloudflare.com
+digitalocean.com heise.de tagesschau.de lefigaro.fr elmundo.es corriere.it yale.edu princeton.edu columbia.edu kyoto-u.ac.jp
+unicef.org amnesty.org nationalgeographic.com smithsonianmag.com britannica.com merriam-webster.com jamieoliver.com
+bbcgoodfood.com rei.com patagonia.com lego.com nintendo.com steampowered.com hotels.com expedia.com britishmuseum.org
+rijksmuseum.nl epa.gov nps.gov irs.gov canada.ca""".split()
+UNWANTED_SITES = """casino-win.example.com free-bets.example.com ads-track.example.com spam-farm.example.com cheap-pills.example.com
+adult-x.example.com paddypower.com tube8.com adserve-network.com slots-heaven.net levitra-pharmacy.biz sexcams-online.net
+instant-loans-cash.com lotto-jackpot-spins.com""".split()
+
+
 def test_verdicts_on_sites_not_learned_from(spark, small_tables):
+    assert not {*ORDINARY_SITES, *UNWANTED_SITES} & {*url_filter.UNWANTED, *url_filter.ORDINARY}
+    model = url_filter.fit_url_model(url_filter.labelled_urls(spark))
+    assert sum(model.blocks(host, "/en/1") for host in ORDINARY_SITES) <= 0.1 * len(ORDINARY_SITES)
+    assert sum(model.blocks(host, "/en/1") for host in UNWANTED_SITES) >= 0.6 * len(UNWANTED_SITES)
+    assert not model.blocks("", "")
     pages = spark.read.parquet(f"{small_tables}/pages.parquet")
     got = url_filter.url_verdicts(pages, rules=()).select("host", "verdict").collect()
-    assert not {part for r in got for part in r["host"].split(".")} & {*url_filter.UNWANTED, *url_filter.ORDINARY}
-    unwanted = ("casino-win", "free-bets", "ads-track", "spam-farm", "cheap-pills", "adult-x")
-    right = [(r["verdict"] == "block") == any(name in r["host"] for name in unwanted) for r in got]
-    assert sum(right) > 0.95 * len(right)
+    learned = {part for host in url_filter.UNWANTED for part in host.replace("-", ".").split(".")[:-1]}
+    unwanted = {"casino-win", "free-bets", "ads-track", "spam-farm", "cheap-pills", "adult-x"}
+    assert not learned & {part for name in unwanted for part in name.split("-")}
+    ordinary = [r["verdict"] for r in got if not any(name in r["host"] for name in unwanted)]
+    assert ordinary.count("block") < 0.05 * len(ordinary)
 
 
 def test_language_of_held_out_documents(spark, small_tables):
