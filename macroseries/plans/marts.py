@@ -9,13 +9,14 @@ one row per year or month, so no window partition grows with the data volume.
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from macroseries.functions.exact_sql import as_decimal, as_double, billions_sql, mean_sql, percent_sql, round_div, unscaled
 from macroseries.functions.numeric import percent_change, percent_share, to_billions
+from macroseries.operators.quality import watch_nulls
 from macroseries.operators.staging import staged_series, stg_economic_indicators, stg_ofw_remittances
 from macroseries.operators.timeseries import pick_series, select_annual_totals
 from macroseries.schemas import (
@@ -35,6 +36,13 @@ from macroseries.sources.tables import new_run_folder, read_table, write_table
 log = logging.getLogger(__name__)
 
 ENTITY = "country_code"
+# Columns that may not be null, by mart.
+REQUIRED = {
+    "gdp_trend": ("period_year", "gdp_usd_bn"),
+    "cpi_trend": ("period_date", "period_year"),
+    "remittance_trend": ("period_year", "remittance_usd"),
+    "economic_dashboard": ("period_year",),
+}
 MART_NAMES = ("gdp_trend", "cpi_trend", "remittance_trend", "economic_dashboard")
 
 DASHBOARD_COLUMNS = (
@@ -186,12 +194,13 @@ def economic_dashboard_anchor_join(gdp: DataFrame, cpi: DataFrame, remittances:
 
 @dataclass
 class Marts:
-    """The four mart tables of one refresh."""
+    """The four mart tables of one refresh, and the nulls of their required columns where this run has written them."""
 
     gdp_trend: DataFrame
     cpi_trend: DataFrame
     remittance_trend: DataFrame
     economic_dashboard: DataFrame
+    nulls: dict[str, dict[str, int]] = field(default_factory=dict)
 
     def items(self):
         return [(name, getattr(self, name)) for name in MART_NAMES]
@@ -209,15 +218,20 @@ def build_marts(raw_indicators: DataFrame, raw_remittances: DataFrame, folder: s
 
     The dashboard is built from the three written trend tables, after them.
     """
+    nulls = {}
+
     def kept(mart: DataFrame, name: str) -> DataFrame:
-        if store is not None:
-            return store.write_mart(mart, name)
-        return mart if folder is None else write_table(mart, f"{folder}/{name}")
+        if store is None and folder is None:
+            return mart
+        watch, seen = watch_nulls(REQUIRED[name])
+        mart = store.write_mart(mart, name, watch=watch) if store is not None else write_table(watch(mart), f"{folder}/{name}")
+        nulls[name] = seen.get
+        return mart
 
     gdp = kept(gdp_trend(raw_indicators), "gdp_trend")
     cpi = kept(cpi_trend(raw_indicators), "cpi_trend")
     rem = kept(remittance_trend(raw_remittances), "remittance_trend")
-    marts = Marts(gdp, cpi, rem, kept(economic_dashboard(gdp, cpi, rem), "economic_dashboard"))
+    marts = Marts(gdp, cpi, rem, kept(economic_dashboard(gdp, cpi, rem), "economic_dashboard"), nulls)
     for name, df in marts.items():
         df.createOrReplaceTempView(name)
     return marts

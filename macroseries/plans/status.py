@@ -106,20 +106,23 @@ def quality_checks(raw_ind: DataFrame, raw_rem: DataFrame, marts: marts_plan.Mar
     stg_ind = staging.stg_economic_indicators(raw_ind)
     stg_rem = staging.stg_ofw_remittances(raw_rem)
     nn = quality.not_null_failures
+
+    def mart_nulls(name: str) -> DataFrame:
+        if name in marts.nulls:  # counted as the mart was written
+            return quality.observed_failures(raw_ind.sparkSession, name, marts.nulls[name])
+        return nn(getattr(marts, name), name, marts_plan.REQUIRED[name])
+
     parts = [
         nn(raw_ind, RAW_INDICATORS, ("source", "series_code", "period_date")),
         nn(raw_rem, RAW_REMITTANCES, ("source", "period_date", "country_destination")),
-        nn(stg_ind, "stg_economic_indicators", ("series_code", "period_date", "value", "indicator_type", "country_code")),
+        nn(stg_ind, "stg_economic_indicators", ("series_code", "period_date", "value", "indicator_type", "country_code"),
+           {"indicator_type": INDICATOR_TYPES}),
         nn(stg_rem, "stg_ofw_remittances", ("source", "period_date", "country_destination")),
-        nn(marts.gdp_trend, "gdp_trend", ("period_year", "gdp_usd_bn")),
-        nn(marts.cpi_trend, "cpi_trend", ("period_date", "period_year")),
-        nn(marts.remittance_trend, "remittance_trend", ("period_year", "remittance_usd")),
-        nn(marts.economic_dashboard, "economic_dashboard", ("period_year",)),
+        *map(mart_nulls, marts_plan.MART_NAMES),
         quality.unique_failures(marts.gdp_trend, "gdp_trend", "country_code", "period_year"),
         quality.unique_failures(marts.cpi_trend, "cpi_trend", "country_code", "period_date"),
         quality.unique_failures(marts.remittance_trend, "remittance_trend", "country_code", "period_year"),
         quality.unique_failures(marts.economic_dashboard, "economic_dashboard", "country_code", "period_year"),
-        quality.accepted_values_failures(stg_ind, "stg_economic_indicators", "indicator_type", INDICATOR_TYPES),
     ]
     return quality.with_passed(quality.union_all(parts))
 

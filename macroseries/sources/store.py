@@ -6,7 +6,7 @@ writes the groups that changed, and the files of all others stay as they are. A
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -99,14 +99,17 @@ class TableStore:
         parts = [f"{self.root}/{name}/{folder}/{GROUP}={g}" for g, folder in sorted(live.items()) if f"{GROUP}={g}" in have[folder]]
         return self.spark.read.schema(columns.schema).parquet(*parts) if parts else columns
 
-    def write_mart(self, table: DataFrame, name: str, groups: Iterable[int] | None = None) -> DataFrame:
-        """Write a mart, or only the given entity ``groups`` of it, of which ``table`` then has all rows. Return the mart."""
+    def write_mart(self, table: DataFrame, name: str, groups: Iterable[int] | None = None,
+                   watch: Callable[[DataFrame], DataFrame] = lambda df: df) -> DataFrame:
+        """Write a mart, or only the given entity ``groups`` of it, of which ``table`` then has all rows. Return the mart.
+        ``watch`` stands right before the write."""
         if "columns" not in subfolders(self.spark, f"{self.root}/{name}"):
-            table.limit(0).write.parquet(f"{self.root}/{name}/columns")
+            self.spark.createDataFrame([], table.schema).write.parquet(f"{self.root}/{name}/columns")
         bits = sum(1 << g for g in (range(self.groups) if groups is None else set(groups)))
         number = max((n for n, _, _ in self._versions(name)), default=0) + 1
         self.made.append(path := f"{self.root}/{name}/v={number}-{bits:x}")
-        table.withColumn(GROUP, self.group_of(F.col(ENTITY))).hint("rebalance", GROUP).write.partitionBy(GROUP).parquet(path)
+        dealt = table.withColumn(GROUP, self.group_of(F.col(ENTITY))).hint("rebalance", GROUP)
+        watch(dealt).write.partitionBy(GROUP).parquet(path)
         return self.mart(name)
 
     # ---- upkeep ----

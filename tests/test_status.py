@@ -6,10 +6,13 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from macroseries.operators import quality
-from macroseries.plans import series, status
+from macroseries.plans import marts, series, status
 from macroseries.schemas import RAW_INDICATOR_COLUMNS
+from macroseries.sources.store import TableStore
+from macroseries.sources.tables import new_run_folder, read_table
 from tests.support import assert_same_rows, duck, rows_of_spark, rows_of_sql
 
 CASES = [
@@ -126,3 +129,19 @@ def test_percent_only_year_stays_and_fails_not_null(spark):
     report = {(r.table_name, r.column_name, r.check_name): r.failures
               for r in status.quality_checks(ind, rem, built).collect()}
     assert report[("remittance_trend", "remittance_usd", "not_null")] == 1
+
+
+def test_repeated_keys_are_found_though_hashes_clash(spark):
+    df = spark.createDataFrame([("a", 1), ("a", 1), ("b", None), ("b", None), ("b", None), ("c", 1)], "k1 string, k2 int")
+    for hash_of in (F.xxhash64, lambda *key: F.lit(1)):
+        got = quality.key_duplicates(df, "t", ("k1", "k2"), hash_of)
+        assert sorted(map(tuple, got.collect())) == [("t", "a|1", 2), ("t", "b|", 3)]
+
+
+def test_nulls_counted_while_writing_equal_a_count_afterwards(spark, small_tables):
+    ind, rem = (read_table(spark, small_tables, name) for name in ("raw_indicators", "raw_remittances"))
+    store = TableStore(spark, new_run_folder(spark, "test_status"))
+    for built in (marts.build_marts(ind, rem, new_run_folder(spark, "test_status")), marts.build_marts(ind, rem, store=store)):
+        assert set(built.nulls) == set(marts.MART_NAMES) and any(n for counts in built.nulls.values() for n in counts.values())
+        for name, df in built.items():
+            assert built.nulls[name] == {c: df.where(f"{c} IS NULL").count() for c in marts.REQUIRED[name]}
