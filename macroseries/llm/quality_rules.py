@@ -34,18 +34,38 @@ def sample_of(docs: DataFrame, rows: int, seed: int = 7) -> DataFrame:
     return docs.sample(min(1.0, rows / max(1, docs.count())), seed)
 
 
-def measure_rules(sample: DataFrame, rules: Sequence[Rule]) -> dict[str, tuple[float, float]]:
-    """Seconds and share of rejected rows of each rule on ``sample``."""
+def measure_rules(sample: DataFrame, rules: Sequence[Rule], least_seconds: float = 0.05,
+                  most_repeats: int = 64) -> dict[str, tuple[float, float]]:
+    """Seconds and share of rejected rows of each rule on ``sample``.
+
+    What an empty rule takes, which is the cost of starting a job and reading the rows, is taken off. A rule too quick to
+    tell from it is asked again for every row, four times as often each time, until its own cost shows.
+    """
     sample = sample.persist()
+    empty: dict[int, float] = {}
+
+    def timed(passes: Column, repeats: int) -> tuple[float, int]:
+        rows = sample.select("*", F.explode(F.sequence(F.lit(1), F.lit(repeats))).alias("_repeat"))
+        count = rows.select(F.count_if(~F.coalesce(passes, F.lit(False)) | (F.col("_repeat") < 0)))
+        count.first()  # compiles the rule
+        start = time.perf_counter()
+        rejected = count.first()[0]
+        return time.perf_counter() - start, rejected
+
     try:
         size = max(1, sample.count())
         found = {}
         for rule in rules:
-            count = sample.select(F.count_if(~F.coalesce(rule.passes, F.lit(False))))
-            count.first()  # compiles the rule
-            start = time.perf_counter()
-            rejected = count.first()[0]
-            found[rule.name] = (time.perf_counter() - start, rejected / size)
+            repeats = 1
+            while True:
+                if repeats not in empty:
+                    empty[repeats] = timed(F.lit(True), repeats)[0]
+                seconds, rejected = timed(rule.passes, repeats)
+                own = seconds - empty[repeats]
+                if own >= least_seconds or repeats >= most_repeats:
+                    break
+                repeats *= 4
+            found[rule.name] = (max(own, 1e-6) / repeats, rejected / repeats / size)
         return found
     finally:
         sample.unpersist()
@@ -55,7 +75,7 @@ def order_rules(rules: Sequence[Rule], measured: dict[str, tuple[float, float]])
     """Most rejections per second first; equals by name."""
     def gain(rule: Rule) -> float:
         seconds, rejected = measured[rule.name]
-        return rejected / max(seconds, 1e-6)
+        return rejected / max(seconds, 1e-9)
     return sorted(rules, key=lambda rule: (-gain(rule), rule.name))
 
 

@@ -87,6 +87,17 @@ def test_rule_order_follows_rejections_per_second_and_keeps_the_verdict(docs):
     assert rows.where(a.isNull() != b.isNull()).isEmpty()
 
 
+def test_a_dear_rule_comes_after_a_cheap_one_that_rejects_as_much(spark):
+    rows = spark.range(2000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), 50).alias("text"))
+    even = F.col("doc_id") % 2 == 0
+    digests = F.aggregate(F.sequence(F.lit(1), F.lit(60)), F.col("text"), lambda t, _: F.sha2(t, 256))
+    rules = [quality_rules.Rule("a dear one", even & (digests != "")), quality_rules.Rule("b cheap one", even)]
+    measured = quality_rules.measure_rules(rows, rules)
+    assert [round(rejected, 3) for _, rejected in measured.values()] == [0.5, 0.5]
+    assert measured["a dear one"][0] > 3 * measured["b cheap one"][0]
+    assert [r.name for r in quality_rules.order_rules(rules, measured)] == ["b cheap one", "a dear one"]
+
+
 @pytest.mark.parametrize("chunk_hash", [F.xxhash64, lambda c: F.length(c).cast("long")])
 def test_exact_copies_match_brute_force_even_if_hashes_clash(docs, chunk_hash):
     low = {k: "".join(c.lower() if "A" <= c <= "Z" else c for c in t or "") for k, t in texts_by_id(docs).items()}
