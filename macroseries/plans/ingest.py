@@ -37,8 +37,8 @@ def _catalogue(spark, tables_dir, source):
 
 
 def checked_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored indicator pages, parsed and marked usable or not."""
-    return pages.with_usability(read_table(spark, tables_dir, "indicator_pages"))
+    """The stored indicator pages, parsed and marked usable or not, without their text."""
+    return pages.with_usability(read_table(spark, tables_dir, "indicator_pages")).drop("body")
 
 
 def indicator_page_records(spark: SparkSession, tables_dir: str, start_year: int = DEFAULT_START_YEAR,
@@ -74,8 +74,10 @@ def ingest_indicator_pages(spark: SparkSession, tables_dir: str, start_year: int
     store = store or TableStore(spark, folder, tables_dir)
     feed = read_table(spark, tables_dir, "indicator_pages")
     load_time = load_time or latest_arrival(feed, "fetched_at")
-    records = indicator_page_records(spark, tables_dir, start_year)
-    write_table(paged_outcomes(spark, tables_dir, start_year), f"{folder}/series_outcomes")
+    # Parse the pages once; records and outcomes read the written result.
+    checked = write_table(checked_pages(spark, tables_dir), f"{folder}/checked_pages")
+    records = indicator_page_records(spark, tables_dir, start_year, checked)
+    write_table(paged_outcomes(spark, tables_dir, start_year, checked), f"{folder}/series_outcomes")
     return store.upsert(RAW_INDICATORS, stamped(records, load_time))
 
 
