@@ -8,6 +8,8 @@ not calendar periods: a gap in a series is spanned.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,11 +29,22 @@ def select_series(staged: DataFrame, catalogue: DataFrame) -> DataFrame:
     )
 
 
-def pick_series(staged: DataFrame, source: str, code: str, name: str) -> DataFrame:
-    """One named measure out of staged indicators: ``(country_code, period_date, period_year, <name>)``."""
-    return staged.where((F.col("source") == source) & (F.col("series_code") == code)).select(
-        "country_code", "period_date", "period_year", F.col("value").alias(name)
-    )
+def side_by_side(staged: DataFrame, source: str, codes: Mapping[str, str], period: str) -> DataFrame:
+    """Series of one ``source`` side by side: per entity and ``period`` (a column of ``staged``) every combination of
+    their observations, each a struct of ``period_date`` and ``value`` under its name in ``codes``; null where a series
+    has none.
+
+    The rows are those of a full join of the series, but ``staged`` is read and shuffled once. An entity's period holds
+    a few observations, so the lists stay short. Rows without a period match no other.
+    """
+    code = F.col("series_code")
+    alone = F.when(F.col(period).isNull(), code).alias("_alone")
+    lists = [F.collect_list(F.when(code == wanted, F.struct("period_date", "value"))).alias(name) for name, wanted in codes.items()]
+    found = (staged.where((F.col("source") == source) & code.isin(*codes.values()))
+             .groupBy("country_code", period, alone).agg(*lists).drop("_alone"))
+    for name in codes:
+        found = found.withColumn(name, F.explode_outer(name))
+    return found
 
 
 def select_annual_totals(stg_remittances: DataFrame) -> DataFrame:

@@ -17,10 +17,11 @@ from macroseries.operators.validate import (
     with_indicator_checks,
     with_remittance_checks,
 )
-from macroseries.plans import marts
+from macroseries.plans import marts, status
 from macroseries.plans.deliveries import (
     INDICATOR_DELIVERIES,
     REMITTANCE_DELIVERIES,
+    UPSERTED_RAW_INDICATORS_SQL,
     latest_arrival,
     latest_indicator_records,
     upsert_indicator_deliveries,
@@ -50,7 +51,7 @@ def withdraw(store: TableStore, checked: DataFrame, batches: DataFrame, applied:
     then = then.join(ids, key, "left").withColumn("id", F.coalesce("id", "now_id")).withColumn(GONE, F.lit(False))
     then = stored(then.select(*now.columns, GONE), "then")
     gone = now.join(then.select(*key), key, "left_anti").withColumn(GONE, F.lit(True))
-    table.append(then.unionByName(gone))
+    table.append(then.unionByName(gone), replaced=now)
 
     old = now.select(*key, F.col("value").alias("old_value"))
     new = then.select(*key, F.col("value").alias("new_value"), F.lit(True).alias("stays"))
@@ -75,6 +76,27 @@ def withdraw_batches(spark: SparkSession, tables_dir: str, batch_ids: Sequence[i
     return write_table(withdraw(store, checked, stored(batches, "batches"), applied, load_time), f"{folder}/changed")
 
 
+def series_updates(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Apply all indicator deliveries and return the series that this moved on: rows and latest period before and after,
+    from the store's tallies. A renamed series counts as two, the old name and the new one; null where there was or is none.
+    """
+    folder = new_run_folder(spark, "series_updates")
+    store, series = store or TableStore(spark, folder, tables_dir), list(RAW_TABLES[RAW_INDICATORS].series)
+    store.take_in_seed()
+    parts = [status.raw_tallies(spark, store, RAW_INDICATORS).withColumn("moment", F.lit("before"))]
+    upsert_indicator_deliveries(spark, tables_dir, store=store)
+    parts.append(status.raw_tallies(spark, store, RAW_INDICATORS).withColumn("moment", F.lit("after")))
+
+    def at(column: str, moment: str):
+        return F.max(F.when(F.col("moment") == moment, F.col(column)))
+
+    both = parts[0].union(parts[1]).groupBy(*series).agg(
+        at("row_count", "before").alias("rows_before"), at("row_count", "after").alias("rows_after"),
+        at("latest_period", "before").alias("latest_before"), at("latest_period", "after").alias("latest_after"))
+    moved = ~F.col("rows_before").eqNullSafe(F.col("rows_after")) | ~F.col("latest_before").eqNullSafe(F.col("latest_after"))
+    return write_table(both.where(moved), f"{folder}/updates")
+
+
 def vintage_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The annual dashboard as the deliveries up to the end of each calendar year give it, with its ``vintage``.
 
@@ -101,3 +123,16 @@ def vintage_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     dashboard = marts.build_marts(*raws, f"{folder}/marts").economic_dashboard
     return dashboard.select(F.substring_index("country_code", "|", 1).cast("int").alias("vintage"),
                             F.regexp_replace("country_code", r"^\d+\|", "").alias("country_code"), *dashboard.columns[1:])
+
+
+# ---- reference SQL ----
+
+SERIES_UPDATES_SQL = f"""WITH upserted AS ({UPSERTED_RAW_INDICATORS_SQL}),
+b AS (SELECT country_code, series_code, series_name, count(*) AS n, max(period_date) AS latest FROM raw_indicators GROUP BY ALL),
+a AS (SELECT country_code, series_code, series_name, count(*) AS n, max(period_date) AS latest FROM upserted GROUP BY ALL)
+SELECT coalesce(a.country_code, b.country_code) AS country_code, coalesce(a.series_code, b.series_code) AS series_code,
+       coalesce(a.series_name, b.series_name) AS series_name,
+       b.n AS rows_before, a.n AS rows_after, b.latest AS latest_before, a.latest AS latest_after
+FROM a FULL JOIN b ON a.country_code IS NOT DISTINCT FROM b.country_code AND a.series_code IS NOT DISTINCT FROM b.series_code
+                  AND a.series_name IS NOT DISTINCT FROM b.series_name
+WHERE a.n IS DISTINCT FROM b.n OR a.latest IS DISTINCT FROM b.latest"""

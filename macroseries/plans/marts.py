@@ -18,7 +18,7 @@ from macroseries.functions.exact_sql import as_decimal, as_double, billions_sql,
 from macroseries.functions.numeric import percent_change, percent_share, to_billions
 from macroseries.operators.quality import watch_nulls
 from macroseries.operators.staging import staged_series, stg_economic_indicators, stg_ofw_remittances
-from macroseries.operators.timeseries import pick_series, select_annual_totals
+from macroseries.operators.timeseries import select_annual_totals, side_by_side
 from macroseries.schemas import (
     CPI_INDEX_CODE,
     CPI_INFLATION_CODE,
@@ -59,11 +59,11 @@ def _staged_source(raw_indicators: DataFrame, source: str) -> DataFrame:
 
 def gdp_trend(raw_indicators: DataFrame) -> DataFrame:
     """Annual GDP level per entity with published growth, per-capita value and computed change."""
-    wb = _staged_source(raw_indicators, "WORLD_BANK")
-    level = pick_series(wb, "WORLD_BANK", GDP_LEVEL_CODE, "gdp_usd")
-    growth = pick_series(wb, "WORLD_BANK", GDP_GROWTH_CODE, "gdp_growth_pct").drop("period_date")
-    per_capita = pick_series(wb, "WORLD_BANK", GDP_PER_CAPITA_CODE, "gdp_per_capita_usd").drop("period_date")
-    wide = level.join(growth, [ENTITY, "period_year"], "left").join(per_capita, [ENTITY, "period_year"], "left")
+    codes = {"level": GDP_LEVEL_CODE, "growth": GDP_GROWTH_CODE, "per_capita": GDP_PER_CAPITA_CODE}
+    wide = side_by_side(_staged_source(raw_indicators, "WORLD_BANK"), "WORLD_BANK", codes, "period_year")
+    wide = wide.where(F.col("level").isNotNull()).select(
+        ENTITY, "period_year", "level.period_date", F.col("level.value").alias("gdp_usd"),
+        F.col("growth.value").alias("gdp_growth_pct"), F.col("per_capita.value").alias("gdp_per_capita_usd"))
     by_year = Window.partitionBy(ENTITY).orderBy("period_year", "period_date", "gdp_growth_pct", "gdp_per_capita_usd")
     with_prev = wide.withColumn("prev_gdp_usd", F.lag("gdp_usd").over(by_year))
     change = F.col("gdp_usd") - F.col("prev_gdp_usd")
@@ -84,12 +84,12 @@ def gdp_trend(raw_indicators: DataFrame) -> DataFrame:
 def cpi_trend(raw_indicators: DataFrame) -> DataFrame:
     """Monthly price index and inflation per entity, with the year's annual inflation and
     month-on-month change of the index."""
-    psa = _staged_source(raw_indicators, "PSA")
-    index = pick_series(psa, "PSA", CPI_INDEX_CODE, "cpi_index").drop("period_year")
-    inflation = pick_series(psa, "PSA", CPI_INFLATION_CODE, "inflation_pct").drop("period_year")
-    wb = _staged_source(raw_indicators, "WORLD_BANK")
-    annual = pick_series(wb, "WORLD_BANK", WB_INFLATION_CODE, "inflation_pct_wb").drop("period_date")
-    monthly = index.join(inflation, [ENTITY, "period_date"], "full").withColumn("period_year", F.year("period_date"))
+    codes = {"index": CPI_INDEX_CODE, "inflation": CPI_INFLATION_CODE}
+    monthly = side_by_side(_staged_source(raw_indicators, "PSA"), "PSA", codes, "period_date").select(
+        ENTITY, "period_date", F.year("period_date").alias("period_year"), F.col("index.value").alias("cpi_index"),
+        F.col("inflation.value").alias("inflation_pct"))
+    annual = _staged_source(raw_indicators, "WORLD_BANK").where(F.col("series_code") == WB_INFLATION_CODE)
+    annual = annual.select(ENTITY, "period_year", F.col("value").alias("inflation_pct_wb"))
     wide = monthly.join(annual, [ENTITY, "period_year"], "left")
     by_month = Window.partitionBy(ENTITY).orderBy("period_date", "cpi_index", "inflation_pct", "inflation_pct_wb")
     with_prev = wide.withColumn("prev_cpi_index", F.lag("cpi_index").over(by_month))

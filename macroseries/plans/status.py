@@ -1,7 +1,8 @@
 """Status, quality and maintenance jobs over the raw tables, staging and marts.
 
 ``tables`` is a folder of stored tables or a ``TableStore``. A store's marts are read as they were last written;
-over a folder they are built first.
+over a folder they are built first. A store also keeps row counts and latest periods per series, which status jobs read
+in place of its rows.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macroseries.operators import quality, staging
+from macroseries.operators.tallies import tally
 from macroseries.plans import marts as marts_plan
 from macroseries.schemas import (
     FREQUENCIES,
@@ -23,6 +25,7 @@ from macroseries.schemas import (
     RAW_INDICATORS,
     RAW_REMITTANCE_COLUMNS,
     RAW_REMITTANCES,
+    RAW_TABLES,
     REMITTANCE_KEY,
     SOURCES,
 )
@@ -44,32 +47,37 @@ def _raw(spark, tables):
     return read_table(spark, tables, RAW_INDICATORS), read_table(spark, tables, RAW_REMITTANCES)
 
 
+def raw_tallies(spark: SparkSession, tables: str | TableStore, name: str) -> DataFrame:
+    """Row count and latest period per series of a raw table: as a store keeps them, else counted."""
+    kept = tables.raw_tables[name].tallies() if isinstance(tables, TableStore) else None
+    if kept is not None:
+        return kept
+    rows = tables.raw(name) if isinstance(tables, TableStore) else read_table(spark, tables, name)
+    return tally(rows, RAW_TABLES[name].series)
+
+
 def table_counts(spark: SparkSession, tables: str | TableStore) -> DataFrame:
     """Row counts of the two raw tables, rows with null measures included."""
-    ind, rem = _raw(spark, tables)
-    return ind.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(RAW_INDICATORS).alias("table_name"), "rows").unionByName(
-        rem.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(RAW_REMITTANCES).alias("table_name"), "rows")
-    )
+    def rows(name: str) -> DataFrame:
+        if isinstance(tables, TableStore):
+            return raw_tallies(spark, tables, name).agg(F.coalesce(F.sum("row_count"), F.lit(0)).alias("rows"))
+        return read_table(spark, tables, name).agg(F.count("*").alias("rows"))
+
+    return quality.union_all([rows(name).select(F.lit(name).alias("table_name"), "rows") for name in RAW_TABLES])
 
 
 def indicator_freshness(spark: SparkSession, tables: str | TableStore) -> DataFrame:
     """Latest period and row count per entity, series code and name, as stored."""
-    ind, _ = _raw(spark, tables)
-    return (
-        ind.groupBy("country_code", "series_code", "series_name")
-        .agg(F.max("period_date").alias("latest_period"), F.count(F.lit(1)).alias("row_count"))
-        .orderBy("country_code", "series_code")
-    )
+    return (raw_tallies(spark, tables, RAW_INDICATORS)
+            .select("country_code", "series_code", "series_name", "latest_period", "row_count")
+            .orderBy("country_code", "series_code"))
 
 
 def remittance_freshness(spark: SparkSession, tables: str | TableStore) -> DataFrame:
     """Latest period and row count per entity, source and frequency, destinations included."""
-    _, rem = _raw(spark, tables)
-    return (
-        rem.groupBy("country_code", "source", "frequency")
-        .agg(F.max("period_date").alias("latest_period"), F.count(F.lit(1)).alias("row_count"))
-        .orderBy("country_code", "source")
-    )
+    return (raw_tallies(spark, tables, RAW_REMITTANCES)
+            .select("country_code", "source", "frequency", "latest_period", "row_count")
+            .orderBy("country_code", "source"))
 
 
 def raw_key_duplicates(spark: SparkSession, tables: str | TableStore) -> DataFrame:

@@ -50,16 +50,20 @@ REMITTANCE_UPDATES = ("remittance_usd", "remittance_pct_gdp", "ofw_count", "note
 
 
 class RawTable(NamedTuple):
-    """Columns of a raw table, its unique key, and the columns that a matched upsert overwrites."""
+    """Columns of a raw table, its unique key, the columns that a matched upsert overwrites, and those that name a
+    series in status reports."""
 
     columns: str
     key: tuple[str, ...]
     updates: tuple[str, ...]
+    series: tuple[str, ...]
 
 
 RAW_TABLES = {
-    RAW_INDICATORS: RawTable(RAW_INDICATOR_COLUMNS, INDICATOR_KEY, INDICATOR_UPDATES),
-    RAW_REMITTANCES: RawTable(RAW_REMITTANCE_COLUMNS, REMITTANCE_KEY, REMITTANCE_UPDATES),
+    RAW_INDICATORS: RawTable(RAW_INDICATOR_COLUMNS, INDICATOR_KEY, INDICATOR_UPDATES,
+                             ("country_code", "series_code", "series_name")),
+    RAW_REMITTANCES: RawTable(RAW_REMITTANCE_COLUMNS, REMITTANCE_KEY, REMITTANCE_UPDATES,
+                              ("country_code", "source", "frequency")),
 }
 
 

@@ -6,6 +6,9 @@ rows over the older ones. Small layers are folded together as they pile up, each
 
 A layer is a folder ``v=<number>-<kind>-<first>-<parts>-<top>`` and counts once its job has committed it, so readers
 never see half a change and a failed write leaves none. One run at a time may write to a table.
+
+A table can keep tallies: row count and latest period per series. Every layer then has a small folder ``t=<number>`` with
+those of the series it touches, as they are from then on.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from macroseries.operators.numbering import numbered
+from macroseries.operators.tallies import carried_on, only_series, tally
 from macroseries.sources.tables import (
     is_committed,
     read_bucketed,
@@ -42,6 +46,10 @@ class Layer(NamedTuple):
     def folder(self) -> str:
         return "v=" + "-".join(map(str, self))
 
+    @property
+    def tallies(self) -> str:
+        return f"t={self.number}"
+
     @classmethod
     def named(cls, folder: str) -> Layer:
         number, kind, *rest = folder.removeprefix("v=").split("-")
@@ -49,10 +57,13 @@ class Layer(NamedTuple):
 
 
 class LayeredTable:
-    """A table of unique ``key`` and ``id`` under ``root``. Before its first full layer, it starts from ``seed``."""
+    """A table of unique ``key`` and ``id`` under ``root``. Before its first full layer, it starts from ``seed``.
 
-    def __init__(self, spark: SparkSession, root: str, key: Sequence[str], seed: Callable[[], DataFrame]):
-        self.spark, self.root, self.key, self.seed = spark, root, list(key), seed
+    With ``series``, columns that name a series of rows, it keeps tallies from its first full layer on."""
+
+    def __init__(self, spark: SparkSession, root: str, key: Sequence[str], seed: Callable[[], DataFrame],
+                 series: Sequence[str] = ()):
+        self.spark, self.root, self.key, self.seed, self.series = spark, root, list(key), seed, list(series)
         self.made: list[str] = []
 
     def live(self, before: int | None = None) -> tuple[Layer | None, list[Layer]]:
@@ -108,23 +119,62 @@ class LayeredTable:
         self.made.append(layer.folder)
         return f"{self.root}/{layer.folder}"
 
-    def append(self, changes: DataFrame) -> DataFrame:
+    # ---- tallies ----
+
+    def _tallies(self, layers: Sequence[Layer]) -> DataFrame | None:
+        """Of every series in ``layers`` the last tally, counts of 0 included; None if a layer has none."""
+        if not self.series or not layers or not all(is_committed(self.spark, f"{self.root}/{x.tallies}") for x in layers):
+            return None
+        schema = tally(self.seed(), self.series).schema
+        parts = [self.spark.read.schema(schema).parquet(f"{self.root}/{x.tallies}").withColumn("_layer", F.lit(x.number))
+                 for x in layers]
+        last = F.max_by(F.struct("row_count", "latest_period"), "_layer").alias("_last")
+        return reduce(DataFrame.unionByName, parts).groupBy(*self.series).agg(last).select(*self.series, "_last.*")
+
+    def tallies(self) -> DataFrame | None:
+        """Row count and latest period of every series, without reading a row of the table. None if they are not known:
+        before the first full layer, and from a write that broke off before its tallies until the next full layer."""
+        full, changes = self.live()
+        known = self._tallies([full, *changes]) if full else None
+        return None if known is None else known.where("row_count > 0")
+
+    def _write_tallies(self, layer: Layer, tallies: DataFrame) -> None:
+        self.made.append(layer.tallies)
+        tallies.hint("rebalance").write.parquet(f"{self.root}/{layer.tallies}")
+
+    def _carry_tallies(self, layer: Layer, known: DataFrame, old: DataFrame, new: DataFrame) -> None:
+        """Write the tallies of the series that ``layer`` touches. Only series that may have lost their latest period
+        are counted from the table's rows."""
+        found = stored(carried_on(known, old, new, self.series), "tallies")
+        sure, unsure = found.where("NOT recount").drop("recount"), found.where("recount")
+        if not unsure.isEmpty():
+            sure = sure.unionByName(tally(only_series(self.read(), unsure, self.series), self.series))
+        self._write_tallies(layer, sure)
+
+    # ---- writing ----
+
+    def append(self, changes: DataFrame, replaced: DataFrame | None = None) -> DataFrame:
         """Write ``changes``, whole rows in their new state, as one layer, and return the table.
 
         Rows without ``id`` are new: they are numbered on from the largest id, in the order of their keys. Rows
-        whose ``_gone`` is true take their key out of the table.
+        whose ``_gone`` is true take their key out of the table. ``replaced`` are the stored rows of the same keys, for
+        callers that have them at hand; tallies need them.
         """
         if GONE not in changes.columns:
             changes = changes.withColumn(GONE, F.lit(False))
         rows = stored(changes.select(*self.seed().columns, GONE), "changes")
         counts = rows.agg(F.count("*"), F.count_if(F.col("id").isNull())).first()
         if counts[0]:
-            top, number = self.top(), self.next_number()
+            top, number, known = self.top(), self.next_number(), self.tallies()
+            old, stay = self.read(only=rows) if replaced is None else replaced, rows.where(~F.col(GONE))
             if counts[1]:
                 new = numbered(rows.where("id IS NULL").withColumn("_all", F.lit(0)), "_all", self.key)
                 new = new.withColumn("id", F.lit(top + 1) + F.col("position")).select(*rows.columns)
                 rows = rows.where("id IS NOT NULL").union(new)
-            rows.hint("rebalance").write.parquet(self._path(Layer(number, "change", number, 0, top + counts[1])))
+            layer = Layer(number, "change", number, 0, top + counts[1])
+            rows.hint("rebalance").write.parquet(self._path(layer))
+            if known is not None:
+                self._carry_tallies(layer, known, old, stay)
             self.fold()
         return self.read()
 
@@ -134,26 +184,32 @@ class LayeredTable:
         while len(last := changes[-FOLD_AFTER:]) == FOLD_AFTER and len({x.parts for x in last}) == 1:
             rows = self._newest(last, self.seed().withColumn(GONE, F.lit(False)).schema)
             folded = Layer(self.next_number(), "change", last[0].first, last[0].parts + 1, last[-1].top)
+            tallies = self._tallies(last)
             rows.hint("rebalance").write.parquet(self._path(folded))
+            if tallies is not None:
+                self._write_tallies(folded, tallies)
             changes = self.live()[1]
 
-    def write(self, table: DataFrame) -> DataFrame:
-        """Write ``table`` in place of all rows, and return it as stored."""
+    def write(self, table: DataFrame, tallies: DataFrame | None = None) -> DataFrame:
+        """Write ``table`` in place of all rows, and return it as stored. Its ``tallies`` are counted if not given."""
         table = table.select(*self.seed().columns)
         top = table.agg(F.max("id")).first()[0] or 0
         buckets, number = int(self.spark.conf.get("spark.sql.shuffle.partitions")), self.next_number()
-        write_bucketed(table.repartition(buckets, *self.key), self._path(Layer(number, "full", 0, buckets, top)), self.key, buckets)
+        layer = Layer(number, "full", 0, buckets, top)
+        write_bucketed(table.repartition(buckets, *self.key), self._path(layer), self.key, buckets)
+        if self.series:
+            self._write_tallies(layer, tally(self.read(), self.series) if tallies is None else tallies)
         return self.read()
 
     def compact(self) -> DataFrame:
         """Fold all changes into a new full layer, unless there are none."""
-        return self.write(self.read()) if self.live()[1] else self.read()
+        return self.write(self.read(), self.tallies()) if self.live()[1] else self.read()
 
     def outdated(self) -> list[str]:
         """Folders under ``root`` that no reader needs any more."""
         full, changes = self.live()
-        needed = {x.folder for x in (full, *changes) if x}
-        return [f for f in subfolders(self.spark, self.root) if f.startswith("v=") and f not in needed]
+        needed = {f for x in (full, *changes) if x for f in (x.folder, x.tallies)}
+        return [f for f in subfolders(self.spark, self.root) if f.startswith(("v=", "t=")) and f not in needed]
 
     def remove_outdated(self) -> None:
         """Remove the outdated layers that this object has written. Tables read before must be read anew."""

@@ -37,7 +37,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str, seed: str | None = None, groups: int = 16):
         self.spark, self.root, self.seed, self.groups = spark, root.rstrip("/"), seed, groups
         self.made: list[str] = []
-        self.raw_tables = {name: LayeredTable(spark, f"{self.root}/{name}", raw.key, lambda name=name: self._seed(name))
+        self.raw_tables = {name: LayeredTable(spark, f"{self.root}/{name}", raw.key, lambda name=name: self._seed(name), raw.series)
                            for name, raw in RAW_TABLES.items()}
 
     def _seed(self, name: str) -> DataFrame:
@@ -66,8 +66,11 @@ class TableStore:
         """Merge ``batch`` (one row per key, without ids) into a raw table and return it. Only the stored rows of the
         batch's keys are looked up, and only the batch's rows are written."""
         raw, table, batch = RAW_TABLES[name], self.raw_tables[name], stored(batch, "batch")
-        merged = upsert(table.read(only=batch), batch, raw.key, raw.updates, column_names(raw.columns))
-        return table.append(merged.drop("_touched"))
+        old = table.read(only=batch)
+        if table.tallies() is not None:
+            old = stored(old, "replaced")  # needed by the merge and by the tallies
+        merged = upsert(old, batch, raw.key, raw.updates, column_names(raw.columns))
+        return table.append(merged.drop("_touched"), replaced=old)
 
     # ---- marts ----
 

@@ -156,3 +156,19 @@ def test_withdrawn_batches_leave_what_would_be_there_without_them(spark, small_t
     old, new = ({tuple(r[c] for c in INDICATOR_KEY): r.value for r in s.raw(RAW_INDICATORS).collect()} for s in (with_all, without))
     want = {(*k, v, new.get(k), k not in new) for k, v in old.items() if k not in new or new[k] != v}
     assert {tuple(r[c] for c in (*INDICATOR_KEY, "old_value", "new_value", "removed")) for r in changed.collect()} == want
+
+
+def test_a_query_for_one_entity_skips_the_other_groups_of_a_mart(spark):
+    """Entities of a group lie together, and Parquet's dictionaries tell which row groups have none of the wanted one."""
+    store = TableStore(spark, new_run_folder(spark, "test_layers"))
+    mart = spark.range(6000).selectExpr("lpad(id % 60, 2, '0') AS country_code", "id AS v")
+    stored = store.write_mart(mart, "m")
+    group = stored.where("country_code = '07'").select(store.group_of(F.col("country_code"))).first()[0]
+    in_group = mart.where(store.group_of(F.col("country_code")) == group).count()
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        one = stored.where("country_code = '07'")
+        plan = one._jdf.queryExecution().executedPlan()
+        assert len(one._jdf.collectToPython()) and plan.collectLeaves().head().metrics().apply("numOutputRows").value() == in_group < 6000
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")

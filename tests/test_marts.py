@@ -7,6 +7,7 @@ from decimal import Decimal
 
 import pytest
 
+from macroseries.operators.timeseries import side_by_side
 from macroseries.plans import marts
 from macroseries.schemas import RAW_INDICATOR_COLUMNS, RAW_REMITTANCE_COLUMNS
 from tests.support import assert_same_rows, duck, rows_of_spark, rows_of_sql
@@ -130,3 +131,15 @@ def test_entities_do_not_affect_each_other(spark):
     assert mixed != alone  # a blank country defaults to PH and joins its history
     separate = [("WORLD_BANK", "NY.GDP.MKTP.CD", dt.date(y, 1, 1), "ANNUAL", "5", "ZZ") for y in (2018, 2020, 2022)]
     assert rows_of_spark(marts.gdp_trend(_indicators(spark, base + separate)).where("country_code = 'PH'")) == alone
+
+
+def test_repeated_and_undated_rows_match_as_in_a_join(spark):
+    """Series are matched within an entity's period: repeated rows in every combination, rows without a date with none."""
+    day = dt.date(2020, 1, 1)
+    rows = [("level", day, 1), ("level", day, 2), ("growth", day, 3), ("growth", day, 4), ("level", None, 5), ("growth", None, 6),
+            ("growth", dt.date(2021, 1, 1), 7), ("other", day, 8)]
+    staged = spark.createDataFrame([("AA", "S", code, date, value) for code, date, value in rows],
+                                   "country_code string, source string, series_code string, period_date date, value int")
+    got = side_by_side(staged, "S", {"a": "level", "b": "growth"}, "period_date").select("period_date", "a.value", "b.value").collect()
+    assert {tuple(r) for r in got} == {(day, 1, 3), (day, 1, 4), (day, 2, 3), (day, 2, 4), (None, 5, None), (None, None, 6),
+                                       (dt.date(2021, 1, 1), None, 7)} and len(got) == 7

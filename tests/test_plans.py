@@ -53,6 +53,12 @@ def test_no_single_partition_and_no_python(spark, small_tables, name):
         assert "PushedFilters: [" in text
 
 
+def test_trends_read_each_source_once(spark, small_tables):
+    jobs = _jobs(spark, small_tables)
+    assert jobs["gdp_trend"].count() and plan_text(jobs["gdp_trend"]).count("Scan parquet") == 2  # in the tree, then in the details
+    assert jobs["cpi_trend"].count() and plan_text(jobs["cpi_trend"]).count("Scan parquet") == 4
+
+
 def test_results_do_not_depend_on_partitioning(spark, small_tables):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     try:
