@@ -55,7 +55,7 @@ def exact_copies(docs: DataFrame, chunk_hash: Callable[[Column], Column] = F.xxh
     """One row per row of ``docs`` (``doc_id``, ``text``; other columns are ignored): ``keep_id``, the
     largest id among the rows of equal text (A to Z in either case; null is empty), ``group_size``,
     ``kept`` and ``text_sha256``. A row without id ranks below all others. Rows that repeat the kept
-    id all say ``kept``."""
+    id all say ``kept``. An empty table gives no row."""
     rows = recipes(docs, chunk_hash)
     key = F.struct("recipe", "variants")
     groups = (rows.groupBy(key.alias("key")).agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))

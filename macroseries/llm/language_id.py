@@ -132,7 +132,10 @@ def learnable(docs: DataFrame) -> DataFrame:
 
 def identify_languages(docs: DataFrame) -> DataFrame:
     """Language of every row of ``docs`` (``doc_id``, ``text``, ``lang``; other columns are ignored), learned
-    from the rows that are not ``held_out`` and have a ``lang``. Rows without id are never learned from."""
+    from the rows that are not ``held_out`` and have a ``lang``. Rows without id are never learned from.
+
+    Null texts and texts without a letter are ``und`` with score 0, as is every text if nothing can be learned. Repeated
+    rows are each judged alike; an empty table gives no row."""
     rows = docs.select("doc_id", "text", "lang")
     model = fit_language_model(learnable(rows))
     return (rows.select("doc_id", F.coalesce(third(F.col("doc_id")) == 1, F.lit(False)).alias("held_out"),

@@ -124,7 +124,9 @@ def fifth(doc_id: Column) -> Column:
 
 def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``score`` and ``predicted`` label of every row of ``docs`` (``doc_id``, ``text``), learned from the rows
-    that are not ``held_out`` and have a ``quality`` in ``labels`` (``doc_id``, ``quality``)."""
+    that are not ``held_out`` and have a ``quality`` in ``labels`` (``doc_id``, ``quality``).
+
+    Null texts count as empty. Repeated rows are each scored alike; an empty table gives no row."""
     rows = docs.select("doc_id", "text")
     known = labels.where(fifth(F.col("doc_id")) != 0).select("doc_id", F.col("quality").alias("label"))
     model = fit_quality_model(known.join(rows.select("doc_id"), "doc_id", "left_semi").distinct(), rows)

@@ -100,7 +100,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
     ``component_id``: the smallest id reachable over fingerprints at most ``max_bits`` apart.
 
     Texts shorter than a shingle count as one shingle; null and empty texts share fingerprint zero and
-    are linked like any other. A row without id gets the smallest id of its component, if any.
+    are linked like any other. A row without id gets the smallest id of its component, if any. Repeated rows are
+    near-duplicates of each other and each is returned; an empty table gives no row.
     """
     rows = stored(fingerprints(docs, shingle_words))
     prints = stored(rows.groupBy("print").agg(F.min("doc_id").alias("least")))

@@ -254,7 +254,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 
     A word goes if a window of twenty words around it also starts earlier: in a document of smaller id, or
     earlier in the same one. Null and empty texts have no words. Rows without id rank first, as one document.
-    Rows that share an id count as one document: they do not remove each other's words.
+    Rows that share an id count as one document: they do not remove each other's words. An empty table gives no row.
     """
     docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), "text")
     letters = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
