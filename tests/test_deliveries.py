@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import unicodedata
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from macroseries.functions.parse import parse_number, parse_period
-from macroseries.functions.text import normalize_code
+from macroseries.functions.text import normalize_code, strip_whitespace
 from macroseries.operators.merge import latest_per_key, upsert
+from macroseries.operators.validate import with_indicator_checks, with_remittance_checks
 from macroseries.plans import deliveries as D
 from macroseries.schemas import INDICATOR_KEY, INDICATOR_UPDATES, RAW_INDICATOR_COLUMNS, column_names
 from tests.support import assert_same_rows, duck, rows_of_spark, rows_of_sql
@@ -77,6 +79,26 @@ def test_number_text(spark):
     assert got["1e-7"] == (Decimal("0"), False)
 
 
+def test_white_space_of_every_kind_is_stripped_and_nothing_else(spark):
+    letters = [chr(n) for n in range(1, 0x10000) if not 0xD800 <= n < 0xE000]
+    df = spark.createDataFrame([(c, f"{c}{c}x{c}x{c}") for c in letters], "c string, t string")
+    got = {r.c for r in df.where(strip_whitespace(F.col("t")) != F.col("t")).collect()}
+    assert got == {c for c in letters if c in "\t\n\x0b\f\r\x85" or unicodedata.category(c).startswith("Z")}
+    mixed = spark.createDataFrame([(" \t\u3000a b\n \u2028",), ("\xa0 \n",), (None,)], "t string")
+    assert [r[0] for r in mixed.select(strip_whitespace(F.col("t"))).collect()] == ["a b", "", None]
+
+
+@pytest.mark.parametrize("checks,columns", [
+    (with_indicator_checks, "source, series_code, series_name, period, frequency, value, country_code"),
+    (with_remittance_checks, "source, period, frequency, remittance_usd, remittance_pct_gdp, ofw_count, country_code"),
+])
+def test_checks_parse_each_period_once(spark, checks, columns):
+    names = columns.split(", ")
+    df = spark.createDataFrame([("2022",) * len(names)], ", ".join(f"{c} string" for c in names))
+    plan = checks(df)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("gettimestamp(") == 1
+
+
 def test_code_normalisation_is_idempotent(spark):
     # Codes padded with tabs, no-break spaces and line breaks, made up for the test.
     texts = ["  ny.gdp.mktp.cd\t", " CPI_ALL_ITEMS\n", " x y　", "   ", None]

@@ -83,6 +83,14 @@ def test_new_rows_are_numbered_on_without_clashes(spark):
     assert got.where("country_code = 'ZZ'").first().id == 42 + len(many)
 
 
+def test_folding_a_table_does_not_give_an_id_twice(spark):
+    table = _table(spark, _rows(spark, {("AA", 2000): 1}))
+    last = table.append(_rows(spark, {("AA", 2001): 2}, None)).where("id = 2")
+    table.append(last.withColumn(layers.GONE, F.lit(True)))
+    table.compact()
+    assert {r.id for r in table.append(_rows(spark, {("AA", 2002): 3}, None)).collect()} == {1, 3}
+
+
 def test_a_small_batch_writes_little_and_shuffles_no_large_table(spark):
     store = TableStore(spark, new_run_folder(spark, "test_layers"))
     store.write_raw(_rows(spark, {(f"{k:03d}", y): k * y for k in range(300) for y in range(1950, 2020)}), RAW_INDICATORS)
